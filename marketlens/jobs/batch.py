@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.jobs.context import Layers
-from marketlens.operators import kpi, model, quality
+from marketlens.operators import approx, geo, kpi, model, profile, quality
 
 
 def _cleaned(name: str):
@@ -191,3 +191,69 @@ def issue_breakdown_by_seller(spark: SparkSession, source_dir: str) -> DataFrame
     layers = Layers(spark, source_dir)
     return quality.issue_breakdown_by_seller(layers.data_quality_issues,
                                              layers.fact_order_items)
+
+
+def _raw(spark: SparkSession, source_dir: str):
+    return Layers(spark, source_dir).raw
+
+
+def file_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profile.file_profile(_raw(spark, source_dir))
+
+
+def column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profile.column_profile(_raw(spark, source_dir))
+
+
+def date_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profile.date_profile(_raw(spark, source_dir))
+
+
+def column_type_inference(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profile.column_type_inference(_raw(spark, source_dir))
+
+
+def numeric_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profile.numeric_profile(_raw(spark, source_dir))
+
+
+def primary_key_checks(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profile.check_primary_keys(_raw(spark, source_dir))
+
+
+def relationship_checks(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profile.check_relationships(_raw(spark, source_dir))
+
+
+def orphan_child_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profile.orphan_child_rows(_raw(spark, source_dir))
+
+
+def geolocation_by_zip(spark: SparkSession, source_dir: str) -> DataFrame:
+    return geo.geolocation_by_zip(Layers(spark, source_dir).cleaned["clean_geolocation"])
+
+
+def order_line_distance(spark: SparkSession, source_dir: str) -> DataFrame:
+    layers = Layers(spark, source_dir)
+    c = layers.cleaned
+    return geo.order_line_distance(layers.fact_order_items, c["clean_customers"],
+                                   c["clean_sellers"],
+                                   geo.geolocation_by_zip(c["clean_geolocation"]))
+
+
+def zip_region_clustering(spark: SparkSession, source_dir: str) -> DataFrame:
+    c = Layers(spark, source_dir).cleaned
+    return geo.zip_region_clustering(geo.geolocation_by_zip(c["clean_geolocation"]))
+
+
+def approx_unique_customers_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx.approx_unique_customers_by_month(Layers(spark, source_dir).fact_orders)
+
+
+def approx_delivery_days_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx.approx_delivery_days_quantiles(
+        Layers(spark, source_dir).cleaned["clean_orders"])
+
+
+def approx_top_sellers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx.heavy_sellers(Layers(spark, source_dir).cleaned["clean_order_items"])
