@@ -9,7 +9,7 @@ top-k followed by a merge of k rows per task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 MONEY_SUM = "decimal(38,2)"
@@ -37,6 +37,13 @@ def ratio(numerator, denominator):
     return F.try_divide(num.cast("double"), den.cast("double"))
 
 
+def exact_mean(c) -> Column:
+    """Mean of a double column summed as decimals, so the result does not
+    depend on the order in which partitions are combined."""
+    col = F.col(c) if isinstance(c, str) else c
+    return F.avg(col.cast("decimal(38,18)")).cast("double")
+
+
 def _order_measures():
     return [
         F.sum("total_revenue").cast(MONEY_SUM).alias("total_revenue"),
@@ -48,7 +55,7 @@ def _order_measures():
         F.countDistinct("order_id").alias("total_orders"),
         F.count_if(F.col("is_delivered")).alias("delivered_orders"),
         F.count_if(F.col("is_late_delivery")).alias("late_delivery_count"),
-        F.avg("delivery_days").alias("avg_delivery_days"),
+        exact_mean("delivery_days").alias("avg_delivery_days"),
         F.countDistinct("customer_unique_id").alias("unique_customers"),
     ]
 
@@ -126,7 +133,7 @@ def executive_kpis(fact_orders: DataFrame, fact_items: DataFrame) -> DataFrame:
         F.countDistinct("order_id").alias("total_orders"),
         F.count_if(F.col("is_delivered")).alias("delivered_orders"),
         F.count_if(F.col("is_late_delivery")).alias("_late"),
-        F.avg("delivery_days").alias("avg_delivery_days"),
+        exact_mean("delivery_days").alias("avg_delivery_days"),
         F.coalesce(F.sum("payment_order_variance"), F.lit(0)).cast(MONEY_SUM).alias(
             "payment_order_variance_total"))
     items = fact_items.agg(F.count_if(F.col("missing_product_category_flag")).alias(
@@ -251,7 +258,7 @@ def customer_state_delivery(delivery: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("order_count"),
         F.count_if("is_delivered").alias("delivered_orders"),
         F.count_if("is_late_delivery").alias("late_orders"),
-        F.avg(F.when(F.col("is_delivered"), F.col("delivery_days"))).alias(
+        exact_mean(F.when(F.col("is_delivered"), F.col("delivery_days"))).alias(
             "avg_delivery_days"),
     ).withColumn("late_delivery_rate", ratio("late_orders", "delivered_orders")).select(
         "customer_state", "purchase_month", "order_count", "delivered_orders",

@@ -105,7 +105,7 @@ WITH by_month AS (
          count(DISTINCT order_id) AS total_orders,
          count_if(is_delivered) AS delivered_orders,
          count_if(is_late_delivery) AS late_delivery_count,
-         avg(delivery_days) AS avg_delivery_days,
+         CAST(avg(CAST(delivery_days AS DECIMAL(38,18))) AS DOUBLE) AS avg_delivery_days,
          count(DISTINCT customer_unique_id) AS unique_customers
   FROM sqlpath_fact_orders GROUP BY purchase_month
 ), sellers AS (
