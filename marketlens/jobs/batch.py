@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.jobs.context import Layers
-from marketlens.operators import approx, geo, kpi, model, profile, quality
+from marketlens.operators import approx, geo, kpi, model, profile, quality, risk_model
+from marketlens.session import new_run_id, output_root
 
 
 def _cleaned(name: str):
@@ -257,3 +258,16 @@ def approx_delivery_days_quantiles(spark: SparkSession, source_dir: str) -> Data
 
 def approx_top_sellers(spark: SparkSession, source_dir: str) -> DataFrame:
     return approx.heavy_sellers(Layers(spark, source_dir).cleaned["clean_order_items"])
+
+
+def late_delivery_risk_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Train on orders before the split date, save the model, score the rest."""
+    layers = Layers(spark, source_dir)
+    c = layers.cleaned
+    distance = geo.order_line_distance(layers.fact_order_items, c["clean_customers"],
+                                       c["clean_sellers"],
+                                       geo.geolocation_by_zip(c["clean_geolocation"]))
+    features = risk_model.order_features(layers.fact_orders, layers.fact_order_items,
+                                         c["clean_products"], distance)
+    path = f"{output_root(spark, 'models')}/late_delivery/{new_run_id()}"
+    return risk_model.train_and_score(features, path)
