@@ -23,8 +23,10 @@ def parse_timestamp(c: Column) -> Column:
     The fields are assembled without any time zone, so a local time that falls
     into a daylight-saving gap is kept as written.
     """
-    part = [F.regexp_extract(c, TIMESTAMP_PATTERN, i).try_cast("int")
-            for i in range(1, 7)]
+    # Fixed positions of year, month, day, hour, minute and second once the
+    # layout is validated; substrings are far cheaper than regex groups.
+    fields = ((1, 4), (6, 2), (9, 2), (12, 2), (15, 2), (18, 2))
+    part = [F.substring(c, start, length).try_cast("int") for start, length in fields]
     return F.when(c.rlike(TIMESTAMP_PATTERN),
                   F.try_make_timestamp_ntz(*part)).otherwise(
         F.lit(None).cast("timestamp_ntz"))
