@@ -131,9 +131,7 @@ def customer_state_delivery(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def review_score_by_delivery_status(spark: SparkSession, source_dir: str) -> DataFrame:
-    layers = Layers(spark, source_dir)
-    return kpi.review_score_by_delivery_status(layers.fact_delivery_performance,
-                                               layers.fact_orders)
+    return kpi.review_score_by_delivery_status(Layers(spark, source_dir).fact_orders)
 
 
 def payment_method_mix_by_month(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -68,5 +68,7 @@ class Layers:
 
     @cached_property
     def control_totals(self) -> DataFrame:
+        c = self.cleaned
         return kpi.control_totals(self.fact_orders, self.fact_order_items,
-                                  quality.issue_count(self.rule_violations))
+                                  clean_products=c["clean_products"],
+                                  clean_geo=c["clean_geolocation"])

@@ -87,15 +87,27 @@ def monthly_revenue_trend(kpis: DataFrame) -> DataFrame:
 
 
 def control_totals(fact_orders: DataFrame, fact_items: DataFrame,
-                   issue_count: DataFrame) -> DataFrame:
+                   issue_count: DataFrame | None = None,
+                   clean_products: DataFrame | None = None,
+                   clean_geo: DataFrame | None = None) -> DataFrame:
     """Fourteen whole-data metrics as (metric, value) rows.
 
-    ``issue_count`` is a one-row frame holding ``data_quality_issue_count``.
-    Three one-row aggregates are combined by a cross join of single rows and
-    unpivoted; sums of empty input are 0 and the order value is null.
+    ``issue_count`` is a one-row frame holding ``data_quality_issue_count``
+    (for a published issue log). Without it the count is derived from the
+    rule inputs: the four order rules are counted in the same aggregate
+    that computes the order totals, so the order fact is read once, and the
+    product and geolocation rules add their own counts. The one-row
+    aggregates are combined by a cross join of single rows and unpivoted;
+    sums of empty input are 0 and the order value is null.
     """
+    from marketlens.operators import quality
+
     zero = F.lit(0)
-    orders = fact_orders.agg(
+    rule_counts = []
+    if issue_count is None:
+        rule_counts = [F.count_if(F.coalesce(c, F.lit(False))).alias(f"_rule_{i}")
+                       for i, c in enumerate(quality.order_rule_conditions().values())]
+    orders = fact_orders.agg(*rule_counts,
         F.countDistinct("order_id").alias("total_orders"),
         F.count_if(F.col("is_delivered")).alias("delivered_orders"),
         F.count_if(F.col("is_late_delivery")).alias("late_delivery_count"),
@@ -112,8 +124,18 @@ def control_totals(fact_orders: DataFrame, fact_items: DataFrame,
         F.count_if(F.col("missing_product_category_flag")).alias(
             "missing_product_category_count"),
         F.countDistinct("seller_id").alias("unique_sellers"))
-    wide = orders.crossJoin(items).crossJoin(
-        issue_count.select("data_quality_issue_count"))
+    wide = orders.crossJoin(items)
+    if issue_count is None:
+        products = quality.dq_missing_category(clean_products).agg(
+            F.count(F.lit(1)).alias("_rule_products"))
+        geo = quality.duplicate_row_count(clean_geo).select(
+            F.when(F.col("duplicate_rows") > 0, 1).otherwise(0).alias("_rule_geo"))
+        rules = [F.col(f"_rule_{i}") for i in range(len(rule_counts))]
+        wide = wide.crossJoin(products).crossJoin(geo).withColumn(
+            "data_quality_issue_count",
+            sum(rules, F.col("_rule_products") + F.col("_rule_geo")))
+    else:
+        wide = wide.crossJoin(issue_count.select("data_quality_issue_count"))
     money = ("item_price_revenue", "freight_revenue", "total_revenue",
              "payment_revenue", "payment_order_variance_total")
     values = {m: F.col(m).cast("double") for m in CONTROL_METRICS}
@@ -265,17 +287,31 @@ def customer_state_delivery(delivery: DataFrame) -> DataFrame:
         "late_orders", "late_delivery_rate", "avg_delivery_days")
 
 
-def review_score_by_delivery_status(delivery: DataFrame, fact_orders: DataFrame) -> DataFrame:
-    reviews = fact_orders.select(F.col("order_id").alias("_oid"), "review_count",
-                                 "avg_review_score", "has_review_comment")
-    joined = delivery.select("order_id", "delivery_risk_status").join(
-        reviews, F.col("order_id") == F.col("_oid"), "inner")
-    return joined.groupBy("delivery_risk_status").agg(
-        F.count(F.lit(1)).alias("order_count"),
-        F.count_if(F.col("review_count") > 0).alias("reviewed_orders"),
-        F.avg("avg_review_score").alias("avg_review_score"),
-        ratio(F.count_if("has_review_comment"), F.count(F.lit(1))).alias(
-            "comment_share"))
+def review_score_by_delivery_status(fact_orders: DataFrame) -> DataFrame:
+    """Review figures per delivery risk status, over delivery x order rows.
+
+    The delivery fact is a projection of the order fact, so pairing the two
+    by ``order_id`` is computed without a join: every order-fact row carries
+    its order's review totals (a window per order, which needs no shuffle
+    because the fact is partitioned by ``order_id``) and is weighted by them.
+    """
+    per_order = Window.partitionBy("order_id")
+    status = (F.when(F.col("is_late_delivery"), F.lit("Delivered Late"))
+              .when(F.col("is_delivered"), F.lit("Delivered On Time"))
+              .otherwise(F.lit("Not Delivered")))
+    rows = fact_orders.select(
+        status.alias("delivery_risk_status"),
+        F.count(F.lit(1)).over(per_order).alias("_m"),
+        F.count_if(F.col("review_count") > 0).over(per_order).alias("_reviewed"),
+        F.sum("avg_review_score").over(per_order).alias("_score_sum"),
+        F.count("avg_review_score").over(per_order).alias("_score_n"),
+        F.count_if("has_review_comment").over(per_order).alias("_comments"))
+    return rows.groupBy("delivery_risk_status").agg(
+        F.sum("_m").alias("order_count"),
+        F.sum("_reviewed").alias("reviewed_orders"),
+        F.try_divide(F.sum("_score_sum"), F.sum("_score_n").cast("double")).alias(
+            "avg_review_score"),
+        ratio(F.sum("_comments"), F.sum("_m")).alias("comment_share"))
 
 
 def payment_method_mix_by_month(fact_pays: DataFrame) -> DataFrame:
