@@ -5,19 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# HyperLogLog++ relative standard deviation: 0.5 % keeps a 2 % bound at
-# four standard deviations; each month holds a 2^16-register sketch.
-DISTINCT_RSD = 0.005
+# HLL sketch size as log2 of its buckets: 2^16 buckets give a relative
+# standard error near 0.4 %, so a 2 % bound holds at about five standard
+# errors; small months are counted exactly by the sketch's list mode.
+DISTINCT_LG_K = 16
 # Rank error of the quantile sketch is at most n / accuracy.
 QUANTILE_ACCURACY = 10000
 
 
 def approx_unique_customers_by_month(fact_orders: DataFrame,
-                                     rsd: float = DISTINCT_RSD) -> DataFrame:
-    """HyperLogLog++ distinct customers per month, capped by the order count."""
+                                     lg_k: int = DISTINCT_LG_K) -> DataFrame:
+    """HLL-sketch distinct customers per month, capped by the order count.
+
+    Sketches merge map-side like any partial aggregate and can be stored and
+    merged later, so months can also be combined incrementally.
+    """
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("customer_unique_id", lg_k))
     return fact_orders.groupBy("purchase_month").agg(
-        F.least(F.approx_count_distinct("customer_unique_id", rsd),
-                F.count("order_id")).cast("double").alias("approx_unique_customers"))
+        F.least(estimate, F.count("order_id")).cast("double").alias("approx_unique_customers"))
 
 
 def approx_delivery_days_quantiles(clean_orders: DataFrame,
