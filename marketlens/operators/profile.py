@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -91,14 +91,15 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     keys = ["table_name", "column_name"]
     values = _union([_long_values(n, df) for n, df in tables.items()])
     # One row per distinct (column, value), the value's multiplicity attached.
+    # Both consumers below read this same frame unfiltered, so Spark reuses
+    # its shuffle instead of scanning the tables twice.
     grouped = values.groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("n"))
     stats = grouped.groupBy(*keys).agg(
         F.sum("n").alias("_rows"),
         F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias(
             "missing_count"),
         F.count("value").alias("unique_count"))
-    present = grouped.filter(F.col("value").isNotNull())
-    samples = _smallest_values(present, keys, 3)
+    samples = _smallest_values(grouped, keys, 3)
     schema = _schema_frame(spark, tables)
     out = schema.join(stats, keys, "left").join(samples, keys, "left")
     rows = F.coalesce("_rows", F.lit(0))
@@ -113,31 +114,22 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def _smallest_values(grouped: DataFrame, keys: list[str], k: int) -> DataFrame:
-    """The ``k`` smallest values per key with repeats, joined by `` | ``.
+    """The ``k`` smallest non-null values per key with repeats, joined by `` | ``.
 
-    Each step takes the minimum (value, count) above the previous one with a
-    grouped ``min``: partial aggregation keeps one row per key and task, and
-    the per-key results joined back are one row per column, so their size is
-    bounded by the schema and they are broadcast.
+    A ``row_number() <= k`` filter over a window is planned as a group limit
+    that first keeps the ``k`` smallest values per key inside every task, so
+    at most ``k`` rows per key and task cross the shuffle and no task sorts a
+    whole column. The final list per key has at most ``k`` entries.
     """
-    picks = []
-    prev = None
-    for i in range(k):
-        rows = grouped
-        if prev is not None:
-            rows = rows.join(F.broadcast(prev), keys).filter(
-                F.col("value") > F.col("_prev"))
-        step = rows.groupBy(*keys).agg(
-            F.min(F.struct("value", "n")).alias(f"_s{i}"))
-        picks.append(step)
-        prev = step.select(*keys, F.col(f"_s{i}.value").alias("_prev"))
-    joined = reduce(lambda a, b: a.join(b, keys, "left"), picks)
-    parts = [F.when(F.col(f"_s{i}").isNotNull(),
-                    F.array_repeat(F.col(f"_s{i}.value"),
-                                   F.least(F.col(f"_s{i}.n"), F.lit(k)).cast("int")))
-             .otherwise(F.array().cast("array<string>")) for i in range(k)]
-    listed = F.slice(F.concat(*parts), 1, k)
-    return joined.select(*keys, F.array_join(listed, " | ").alias("sample_values"))
+    ranked = Window.partitionBy(*keys).orderBy("value")
+    best = (grouped.filter(F.col("value").isNotNull())
+            .withColumn("_r", F.row_number().over(ranked)).filter(F.col("_r") <= k))
+    picked = best.groupBy(*keys).agg(
+        F.array_sort(F.collect_list(F.struct("value", "n"))).alias("_picks"))
+    repeated = F.flatten(F.transform(
+        "_picks", lambda p: F.array_repeat(p["value"], F.least(p["n"], F.lit(k)).cast("int"))))
+    return picked.select(*keys, F.array_join(F.slice(repeated, 1, k), " | ").alias(
+        "sample_values"))
 
 
 def is_date_column(name: str) -> bool:
