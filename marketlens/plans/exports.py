@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.operators import kpi, reconcile
-from marketlens.plans.layers import CURATED, CURATED_TABLES, _root, curated_layer_build
+from marketlens.plans.layers import CURATED, CURATED_TABLES, curated_layer_build, layers_root
 from marketlens.session import new_run_id
-from marketlens.sources.csv import read_csv_table, write_csv
+from marketlens.sources.csv import read_csv_table
 from marketlens.sources.store import RunPublisher, read_published, write_once
 
 EXPORTS = "csv_exports"
@@ -44,7 +44,7 @@ def read_exported(spark: SparkSession, out_root: str, name: str, schema) -> Data
 
 def curated_csv_export_job(spark: SparkSession, source_dir: str,
                            out_root: str | None = None) -> DataFrame:
-    root = _root(spark, out_root)
+    root = layers_root(spark, out_root)
     run = new_run_id()
     curated_layer_build(spark, source_dir, root, run)
     tables = {n: read_published(spark, f"{root}/{CURATED}", n) for n in CURATED_TABLES}
@@ -68,7 +68,7 @@ def reporting_extracts_export(spark: SparkSession, source_dir: str,
                               out_root: str | None = None) -> DataFrame:
     """Build, publish and list the chart extracts as (extract, rows)."""
     from marketlens.plans.layers import RECONCILIATION, dual_path_reconciliation_run
-    root = _root(spark, out_root)
+    root = layers_root(spark, out_root)
     run = new_run_id()
     dual_path_reconciliation_run(spark, source_dir, root, run)
     curated = {n: read_published(spark, f"{root}/{CURATED}", n)

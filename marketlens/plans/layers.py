@@ -28,7 +28,7 @@ CURATED_TABLES = ("dim_customer", "dim_product", "dim_seller", "fact_order_items
                   "monthly_kpi_summary", "data_quality_issues", "control_totals")
 
 
-def _root(spark: SparkSession, out_root: str | None) -> str:
+def layers_root(spark: SparkSession, out_root: str | None) -> str:
     return (out_root or output_root(spark, "layers")).rstrip("/")
 
 
@@ -38,7 +38,7 @@ def raw_profiling_run(spark: SparkSession, source_dir: str, out_root: str | None
 
     Returns the key-check report.
     """
-    pub = RunPublisher(spark, f"{_root(spark, out_root)}/{PROFILING}", run_id or new_run_id())
+    pub = RunPublisher(spark, f"{layers_root(spark, out_root)}/{PROFILING}", run_id or new_run_id())
     raw = load_sources(spark, source_dir, declared=False)
     pub.write("raw_file_profile", profile.file_profile(raw))
     pub.write("raw_column_profile", profile.column_profile(raw))
@@ -53,7 +53,7 @@ def raw_profiling_run(spark: SparkSession, source_dir: str, out_root: str | None
 def cleaned_layer_build(spark: SparkSession, source_dir: str, out_root: str | None = None,
                         run_id: str | None = None) -> DataFrame:
     """Clean eight raw tables (declared schemas), publish them and a manifest."""
-    pub = RunPublisher(spark, f"{_root(spark, out_root)}/{CLEANED}", run_id or new_run_id())
+    pub = RunPublisher(spark, f"{layers_root(spark, out_root)}/{CLEANED}", run_id or new_run_id())
     raw = load_sources(spark, source_dir, RAW_TABLES, declared=True)
     written = {name: pub.write(name, df) for name, df in clean.clean_all(raw).items()}
     manifest = pub.write("manifest", profile.table_manifest(written))
@@ -62,7 +62,7 @@ def cleaned_layer_build(spark: SparkSession, source_dir: str, out_root: str | No
 
 
 def read_cleaned(spark: SparkSession, out_root: str | None = None) -> dict[str, DataFrame]:
-    root = f"{_root(spark, out_root)}/{CLEANED}"
+    root = f"{layers_root(spark, out_root)}/{CLEANED}"
     return {name: read_published(spark, root, name) for name in clean.CLEANED_TABLES}
 
 
@@ -80,7 +80,7 @@ def curated_layer_build(spark: SparkSession, source_dir: str, out_root: str | No
     if cleaned is None:
         cleaned_layer_build(spark, source_dir, out_root, run)
         cleaned = read_cleaned(spark, out_root)
-    pub = RunPublisher(spark, f"{_root(spark, out_root)}/{CURATED}", run)
+    pub = RunPublisher(spark, f"{layers_root(spark, out_root)}/{CURATED}", run)
     c = cleaned
     pub.write("dim_customer", model.dim_customer(c["clean_customers"]))
     pub.write("dim_product", model.dim_product(c["clean_products"]))
@@ -104,20 +104,20 @@ def curated_layer_build(spark: SparkSession, source_dir: str, out_root: str | No
 def sql_curated_layer_build(spark: SparkSession, source_dir: str, out_root: str | None = None,
                             run_id: str | None = None) -> DataFrame:
     """The curated layer through the separately written SQL statements."""
-    pub = RunPublisher(spark, f"{_root(spark, out_root)}/{CURATED_SQL}", run_id or new_run_id())
+    pub = RunPublisher(spark, f"{layers_root(spark, out_root)}/{CURATED_SQL}", run_id or new_run_id())
     raw = load_sources(spark, source_dir, RAW_TABLES, declared=True)
     tables = build_sql_layer(spark, raw)
     for name in CURATED_TABLES:
         pub.write(name, tables[name])
     pub.commit()
-    return read_published(spark, f"{_root(spark, out_root)}/{CURATED_SQL}", "control_totals")
+    return read_published(spark, f"{layers_root(spark, out_root)}/{CURATED_SQL}", "control_totals")
 
 
 def dual_path_reconciliation_run(spark: SparkSession, source_dir: str,
                                  out_root: str | None = None, run_id: str | None = None,
                                  build: bool = True) -> DataFrame:
     """Compare the two builds' totals and months; publish three reports."""
-    root = _root(spark, out_root)
+    root = layers_root(spark, out_root)
     run = run_id or new_run_id()
     if build:
         curated_layer_build(spark, source_dir, out_root, run)

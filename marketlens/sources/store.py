@@ -147,6 +147,3 @@ def read_published(spark: SparkSession, root: str, name: str, schema=None,
         raise FileNotFoundError(f"no committed run under {root}")
     return read_committed(spark, root, f"run-{run}", name, schema, options)
 
-
-def empty_like(df: DataFrame) -> DataFrame:
-    return df.limit(0).select(*[F.col(c) for c in df.columns])
