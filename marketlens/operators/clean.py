@@ -139,16 +139,18 @@ CLEANED_TABLES = ("clean_customers", "clean_sellers", "clean_products",
                   "clean_reviews", "clean_geolocation")
 
 
-def clean_all(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
+CLEANERS = {
+    "clean_customers": lambda raw: clean_customers(raw["customers"]),
+    "clean_sellers": lambda raw: clean_sellers(raw["sellers"]),
+    "clean_products": lambda raw: clean_products(raw["products"], raw["category_translation"]),
+    "clean_orders": lambda raw: clean_orders(raw["order_headers"]),
+    "clean_order_items": lambda raw: clean_order_items(raw["order_items"]),
+    "clean_payments": lambda raw: clean_payments(raw["order_payments"]),
+    "clean_reviews": lambda raw: clean_reviews(raw["order_reviews"]),
+    "clean_geolocation": lambda raw: clean_geolocation(raw["geolocation"]),
+}
+
+
+def clean_all(raw) -> dict[str, DataFrame]:
     """All eight cleaned tables from the raw mapping."""
-    return {
-        "clean_customers": clean_customers(raw["customers"]),
-        "clean_sellers": clean_sellers(raw["sellers"]),
-        "clean_products": clean_products(raw["products"],
-                                         raw["category_translation"]),
-        "clean_orders": clean_orders(raw["order_headers"]),
-        "clean_order_items": clean_order_items(raw["order_items"]),
-        "clean_payments": clean_payments(raw["order_payments"]),
-        "clean_reviews": clean_reviews(raw["order_reviews"]),
-        "clean_geolocation": clean_geolocation(raw["geolocation"]),
-    }
+    return {name: build(raw) for name, build in CLEANERS.items()}
