@@ -269,3 +269,13 @@ def late_delivery_risk_model(spark: SparkSession, source_dir: str) -> DataFrame:
                                          c["clean_products"], distance)
     path = f"{output_root(spark, 'models')}/late_delivery/{new_run_id()}"
     return risk_model.train_and_score(features, path)
+
+
+def delivery_by_distance_band(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Late-delivery share and delivery days by seller-to-customer distance."""
+    layers = Layers(spark, source_dir)
+    c = layers.cleaned
+    distance = geo.order_line_distance(layers.fact_order_items, c["clean_customers"],
+                                       c["clean_sellers"],
+                                       geo.geolocation_by_zip(c["clean_geolocation"]))
+    return geo.delivery_by_distance_band(layers.fact_orders, distance)

@@ -138,3 +138,37 @@ def zip_region_clustering(zip_points: DataFrame, k: int = 27, seed: int = 7,
         "zip_code_prefix", "cluster_id",
         F.element_at(lookup, F.col("cluster_id") + 1)["a"].alias("center_lat"),
         F.element_at(lookup, F.col("cluster_id") + 1)["b"].alias("center_lng"))
+
+
+# Distance bands in km: [0, 100), [100, 500), [500, 1000), [1000, 2000), 2000 and over.
+DISTANCE_BAND_EDGES = (100.0, 500.0, 1000.0, 2000.0)
+
+
+def distance_band(km):
+    expr = F.lit(f"{int(DISTANCE_BAND_EDGES[-1])}+")
+    lows = (0.0, *DISTANCE_BAND_EDGES[:-1])
+    for low, high in reversed(list(zip(lows, DISTANCE_BAND_EDGES))):
+        expr = F.when(km < high, F.lit(f"{int(low)}-{int(high)}")).otherwise(expr)
+    return F.when(km.isNotNull(), expr)
+
+
+def delivery_by_distance_band(fact_orders: DataFrame, line_distance: DataFrame) -> DataFrame:
+    """Delivered orders, late share and mean delivery days per distance band.
+
+    An order's distance is the longest seller-to-customer distance among its
+    lines; orders without a located line form the null band.
+    """
+    from marketlens.operators.kpi import exact_mean, ratio
+
+    far = line_distance.groupBy(F.col("order_id").alias("_oid")).agg(
+        F.max("distance_km").alias("_km"))
+    delivered = fact_orders.filter(F.col("is_delivered"))
+    joined = delivered.join(far, delivered["order_id"] == far["_oid"], "left")
+    return joined.groupBy(distance_band(F.col("_km")).alias("distance_band")).agg(
+        F.count(F.lit(1)).alias("delivered_orders"),
+        F.count_if("is_late_delivery").alias("late_orders"),
+        exact_mean("delivery_days").alias("avg_delivery_days"),
+        exact_mean(F.col("freight_total").cast("double")).alias("avg_freight_total"),
+    ).withColumn("late_delivery_rate", ratio("late_orders", "delivered_orders")).select(
+        "distance_band", "delivered_orders", "late_orders", "late_delivery_rate",
+        "avg_delivery_days", "avg_freight_total")
