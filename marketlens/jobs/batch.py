@@ -279,3 +279,7 @@ def delivery_by_distance_band(spark: SparkSession, source_dir: str) -> DataFrame
                                        c["clean_sellers"],
                                        geo.geolocation_by_zip(c["clean_geolocation"]))
     return geo.delivery_by_distance_band(layers.fact_orders, distance)
+
+
+def review_response_times(spark: SparkSession, source_dir: str) -> DataFrame:
+    return kpi.review_response_times(Layers(spark, source_dir).cleaned["clean_reviews"])

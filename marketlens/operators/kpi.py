@@ -347,3 +347,21 @@ def seller_customer_state_flows(fact_items: DataFrame) -> DataFrame:
         F.countDistinct("order_id").alias("order_count"),
         F.sum("line_revenue").cast(MONEY_SUM).alias("line_revenue"),
         F.avg(F.col("freight_value").cast("double")).alias("avg_freight"))
+
+
+def review_response_times(clean_reviews: DataFrame) -> DataFrame:
+    """Review rows, answered rows and mean answer delay per creation month and score.
+
+    The delay is answer time minus creation time in hours; rows with either
+    time missing are counted but carry no delay.
+    """
+    from marketlens.functions.parse import day_span, month_key
+
+    hours = day_span(F.col("review_answer_timestamp"), F.col("review_creation_date")) * 24
+    return clean_reviews.groupBy(
+        month_key(F.col("review_creation_date").cast("date")).alias("review_month"),
+        "review_score",
+    ).agg(F.count(F.lit(1)).alias("review_count"),
+          F.count(hours).alias("answered_count"),
+          exact_mean(hours).alias("avg_answer_hours"),
+          F.count_if("has_review_comment").alias("commented_count"))
