@@ -283,3 +283,7 @@ def delivery_by_distance_band(spark: SparkSession, source_dir: str) -> DataFrame
 
 def review_response_times(spark: SparkSession, source_dir: str) -> DataFrame:
     return kpi.review_response_times(Layers(spark, source_dir).cleaned["clean_reviews"])
+
+
+def repeat_purchase_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return kpi.repeat_purchase_cohorts(Layers(spark, source_dir).fact_orders)

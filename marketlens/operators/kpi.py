@@ -365,3 +365,30 @@ def review_response_times(clean_reviews: DataFrame) -> DataFrame:
           F.count(hours).alias("answered_count"),
           exact_mean(hours).alias("avg_answer_hours"),
           F.count_if("has_review_comment").alias("commented_count"))
+
+
+REPEAT_WINDOWS_DAYS = (30, 90, 180)
+
+
+def repeat_purchase_cohorts(fact_orders: DataFrame) -> DataFrame:
+    """Per first-purchase month: customers and those buying again within 30/90/180 days.
+
+    A person's first and second distinct purchase times come from a
+    ``dense_rank() <= 2`` window per person, which Spark plans as a group
+    limit that keeps two times per person in every task before the shuffle.
+    """
+    from marketlens.functions.parse import day_span, month_key
+
+    person = Window.partitionBy("customer_unique_id").orderBy("order_purchase_timestamp")
+    times = (fact_orders.filter(F.col("customer_unique_id").isNotNull()
+                                & F.col("order_purchase_timestamp").isNotNull())
+             .select("customer_unique_id", "order_purchase_timestamp")
+             .withColumn("_rank", F.dense_rank().over(person))
+             .filter(F.col("_rank") <= 2))
+    firsts = times.groupBy("customer_unique_id").agg(
+        F.min("order_purchase_timestamp").alias("_first"),
+        F.min(F.when(F.col("_rank") == 2, F.col("order_purchase_timestamp"))).alias("_second"))
+    gap = day_span(F.col("_second"), F.col("_first"))
+    return firsts.groupBy(month_key(F.col("_first").cast("date")).alias("cohort_month")).agg(
+        F.count(F.lit(1)).alias("customers"),
+        *[F.count_if(gap <= days).alias(f"repeat_within_{days}d") for days in REPEAT_WINDOWS_DAYS])
