@@ -127,12 +127,16 @@ class MonthlyKpiStore:
         self.spark = spark
         self.acc = RawAccumulator(spark, f"{root}/raw", static_dir)
         self.log = KeyedLog(spark, root, "monthly_kpi_summary", ["purchase_month"])
+        # Lines whose order has not arrived, kept per order id: only ids named
+        # by a batch are re-checked, so the cost follows the batch size.
+        self.orphans = KeyedLog(spark, root, "orphan_lines", ["order_id"])
 
     def apply(self, batch_id: int, batch: Mapping[str, DataFrame]) -> None:
         if self.acc.applied(batch_id):
             return
         self.acc.add(batch_id, batch)
         touched_ids = _touched_orders(batch)
+        self._update_orphans(batch_id, touched_ids)
         all_orders = clean.clean_orders(self.acc.table("order_headers"))
         months = _semi(all_orders, touched_ids).select("purchase_month").unionByName(
             self.spark.createDataFrame([(None,)], "purchase_month string")).distinct()
@@ -142,20 +146,25 @@ class MonthlyKpiStore:
             all_orders["purchase_month"].eqNullSafe(F.col("_m")), "left_semi")
         forders, fitems = _orders_subset_facts(self.acc, in_months.select("order_id"),
                                                self.STREAMED)
-        orphan_lines = self._orphan_lines(all_orders)
+        orphan_lines = self._orphan_facts()
         fitems = fitems.unionByName(orphan_lines)
         self.log.append(batch_id, months, kpi.monthly_kpi_summary(forders, fitems))
         self.acc.mark_applied(batch_id)
 
-    def _orphan_lines(self, all_orders: DataFrame) -> DataFrame:
-        """Line facts of lines whose order has not arrived (null month)."""
-        lines = self.acc.table("order_items")
-        orphans = lines.join(all_orders.select(F.col("order_id").alias("_o")),
-                             lines["order_id"] == F.col("_o"), "left_anti")
+    def _update_orphans(self, batch_id: int, touched_ids: DataFrame) -> None:
+        lines = _semi(self.acc.table("order_items"), touched_ids)
+        orders = _semi(self.acc.table("order_headers"), touched_ids).select(
+            F.col("order_id").alias("_o"))
+        still_orphan = lines.join(orders, lines["order_id"] == orders["_o"], "left_anti")
+        self.orphans.append(batch_id, touched_ids, still_orphan)
+
+    def _orphan_facts(self) -> DataFrame:
+        """Line facts of the current orphan lines (they fall in the null month)."""
         raw = self.acc
+        lines = self.orphans.current().select(*RAW_SCHEMAS["order_items"].fieldNames())
         no_orders = clean.clean_orders(raw.table("order_headers").limit(0))
         return model.fact_order_items(
-            clean.clean_order_items(orphans), no_orders,
+            clean.clean_order_items(lines), no_orders,
             clean.clean_customers(raw.table("customers", False)),
             clean.clean_products(raw.table("products", False),
                                  raw.table("category_translation", False)),
