@@ -25,9 +25,13 @@ def ascii_lower(text: Column) -> Column:
 
 
 def _name(parts: DataFrame, content: list[str]) -> DataFrame:
-    """Replace the content columns by an integer `name`; rows whose content occurs only once go."""
+    """Replace the content columns by an integer `name`; rows whose content occurs only once go.
+
+    The names number the sorted contents of each partition. They are saved before use, so that a lost
+    executor cannot change them and a content with very many uses can be split in the join.
+    """
     names = (parts.groupBy(*content).agg(F.count(F.lit(1)).alias("uses")).filter("uses > 1")
-             .orderBy(*content).select(*content, F.monotonically_increasing_id().alias("name")))
+             .sortWithinPartitions(*content).select(*content, F.monotonically_increasing_id().alias("name")).checkpoint())
     return parts.join(names, content).drop(*content)
 
 

@@ -99,6 +99,7 @@ def deal_blocks(members: DataFrame, sizes: DataFrame, keys: list[str], block_row
     """Deal groups that have more than `block_rows` rows out as pairs of blocks (`left_block`, `right_block`).
 
     A row of block b takes part in every pair of blocks that names b, so any two rows of a group meet.
+    The column `own` tells a row's block.
     """
     blocks = F.ceil(F.col("group_rows") / block_rows).cast("int")
     own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
@@ -106,7 +107,7 @@ def deal_blocks(members: DataFrame, sizes: DataFrame, keys: list[str], block_row
             .withColumn("own", own)
             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
             .withColumn("left_block", F.least("own", "other")).withColumn("right_block", F.greatest("own", "other"))
-            .drop("own", "other", "blocks", "group_rows"))
+            .drop("other", "blocks", "group_rows"))
 
 
 def _close_members(batches: Iterator[pa.RecordBatch], chunks: int, width: int, errors: int) -> Iterator[pa.RecordBatch]:
