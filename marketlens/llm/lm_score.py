@@ -29,7 +29,7 @@ LEAST_PAIR = 2
 HOT_SHARE = 1e-3
 KNOWN_SHARE = 1e-5
 WORDS_PER_BUCKET = 3_000_000
-PART_CHARS = 16 << 20
+PART_CHARS = 6 << 20
 #: Words are told apart by 40 bits of their hash.
 _KEPT_BYTES, _SHIFT = 5, np.uint64(24)
 _START = np.uint64(1)
