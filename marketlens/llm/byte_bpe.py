@@ -28,7 +28,7 @@ from marketlens.llm.words import text_batches
 VOCABULARY = "byte_bpe_50k.json"
 #: Contractions, then letters, digits or other signs with one space before them, then white space.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-REMEMBERED = 400_000
+REMEMBERED = 150_000
 _END = -1
 _GONE = -2
 

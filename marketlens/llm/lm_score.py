@@ -167,8 +167,9 @@ def _score_pairs(batches: Iterator[pa.RecordBatch], buckets: int, total: int, kn
         yield _rows(out)
 
 
-def _score_words(batches: Iterator[pa.RecordBatch], total: int) -> Iterator[pa.RecordBatch]:
-    """Score what backs off by the word counts of the bucket; sums that are already known pass."""
+def _score_words(batches: Iterator[pa.RecordBatch], buckets: int, total: int) -> Iterator[pa.RecordBatch]:
+    """Score what backs off by the word counts of the bucket; sums that are already known
+    pass. The sums go on packed, by document."""
     for _, rows in _groups(batches):
         sums = [(np.frombuffer(r["docs"], dtype=np.int64), np.frombuffer(r["score"]), np.frombuffer(r["words"], dtype=np.int64)) for r in rows if r["score"] is not None]
         tables = [(_unpack(r["word"]), np.frombuffer(r["counts"], dtype=np.int64)) for r in rows if r["counts"] is not None]
@@ -180,10 +181,22 @@ def _score_words(batches: Iterator[pa.RecordBatch], total: int) -> Iterator[pa.R
             found = _sums(docs, doc, np.log(BACKOFF * _find((word[order], n[order]), words) / total))
             sums.append((np.frombuffer(found["docs"], dtype=np.int64), np.frombuffer(found["score"]), np.frombuffer(found["words"], dtype=np.int64)))
         if sums:
-            docs, score, words = (np.concatenate(x) for x in zip(*sums))
-            ids, place = np.unique(docs, return_inverse=True)
-            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(np.bincount(place, score, len(ids))), pa.array(np.bincount(place, words, len(ids)).astype(np.int64))],
-                                             ["doc", "score", "words"])
+            yield _rows([{"bucket": number, "docs": docs[own].tobytes(), "score": score[own].tobytes(), "words": words[own].tobytes()}
+                         for docs, score, words in [_added(sums)] for number, own in _split((docs % buckets).astype(np.int32))])
+
+
+def _added(sums: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Ids, scores and numbers of words, each document once."""
+    docs, score, words = (np.concatenate(x) for x in zip(*sums))
+    ids, place = np.unique(docs, return_inverse=True)
+    return ids, np.bincount(place, score, len(ids)), np.bincount(place, words, len(ids)).astype(np.int64)
+
+
+def _per_document(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add up what the buckets found for each document."""
+    for _, rows in _groups(batches):
+        sums = [(np.frombuffer(r["docs"], dtype=np.int64), np.frombuffer(r["score"]), np.frombuffer(r["words"], dtype=np.int64)) for r in rows]
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in _added(sums)], ["doc", "score", "words"])
 
 
 def _pack_counts(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
@@ -219,8 +232,9 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
               .mapInArrow(lambda b: _score_pairs(b, buckets, total, known, hot_count), _SCHEMA))
     sums = (scored.union(counts.mapInArrow(lambda b: _pack_counts(b, buckets), _SCHEMA))
             .repartition(buckets, "bucket").sortWithinPartitions("bucket")
-            .mapInArrow(lambda b: _score_words(b, total), "doc long, score double, words long")
-            .groupBy("doc").agg(F.sum("score").alias("score"), F.sum("words").alias("words")))
+            .mapInArrow(lambda b: _score_words(b, buckets, total), _SCHEMA)
+            .repartition(buckets, "bucket").sortWithinPartitions("bucket")
+            .mapInArrow(_per_document, "doc long, score double, words long"))
     ids = docs.select(F.col(id_col).alias("id"))
     known_id = F.col("id").isNotNull()
     return ids.join(sums, F.col("id") == F.col("doc"), "left").select(
