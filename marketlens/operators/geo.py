@@ -88,14 +88,21 @@ def _nearest(centers: list[tuple[float, float]]):
     return F.array_min(dists)["i"]
 
 
-def zip_region_clustering(zip_points: DataFrame, k: int = 27, seed: int = 7,
-                          max_rounds: int = 500) -> DataFrame:
+def _square_distance(centers: list[tuple[float, float]], index):
+    """Squared distance of each point to the center with this index."""
+    arr = F.array(*[F.struct(F.lit(float(a)).alias("a"), F.lit(float(b)).alias("b")) for a, b in centers])
+    center = F.get(arr, index)
+    return F.pow(F.col("_x") - center["a"], 2) + F.pow(F.col("_y") - center["b"], 2)
+
+
+def zip_region_clustering(zip_points: DataFrame, k: int = 27, seed: int = 7) -> DataFrame:
     """Cluster prefix centroids into ``k`` regions until assignments are stable.
 
     Spark ML's k-means|| gives the starting centers; Lloyd steps then run as
-    DataFrame passes until a step changes no assignment, which makes the
-    result a fixed point: every center is the mean of its members and every
-    member is nearest to its own center. The centers (``k`` rows) are the
+    DataFrame passes until no point has a center that is strictly nearer than
+    its own, which makes the result a fixed point: every center is the mean of
+    its members and every member is nearest to its own center. Fewer than
+    ``k`` distinct points raise a ``ValueError``. The centers (``k`` rows) are the
     only data brought to the driver between passes; the assignment of a
     point to its nearest center is a projection, not a join.
     """
@@ -108,12 +115,15 @@ def zip_region_clustering(zip_points: DataFrame, k: int = 27, seed: int = 7,
     points = (zip_points.filter(F.col("lat").isNotNull() & F.col("lng").isNotNull())
               .select("zip_code_prefix", F.col("lat").alias("_x"), F.col("lng").alias("_y"))
               .checkpoint(eager=True))
+    distinct = points.select("_x", "_y").distinct().limit(k).count()
+    if distinct < k:
+        raise ValueError(f"{k} regions need as many distinct points; there are {distinct}")
     vectors = VectorAssembler(inputCols=["_x", "_y"], outputCol="features").transform(points)
     model = KMeans(k=k, seed=seed, maxIter=100, tol=0.0).fit(vectors)
     centers = [(float(c[0]), float(c[1])) for c in model.clusterCenters()]
     while len(centers) < k:
         centers.append(centers[-1])
-    for _ in range(max_rounds):
+    while True:
         assigned = points.withColumn("_c", _nearest(centers))
         means = {r["_c"]: (r["mx"], r["my"]) for r in assigned.groupBy("_c").agg(
             F.avg("_x").alias("mx"), F.avg("_y").alias("my")).collect()}
@@ -128,12 +138,13 @@ def zip_region_clustering(zip_points: DataFrame, k: int = 27, seed: int = 7,
             for i, row in zip(empty, far):
                 means[i] = (row["_x"], row["_y"])
         new_centers = [means.get(i, centers[i]) for i in range(k)]
-        changed = points.filter(_nearest(centers) != _nearest(new_centers)).limit(1).count()
-        centers = new_centers
-        if changed == 0 and not empty:
+        nearer = (_square_distance(new_centers, _nearest(new_centers))
+                  < _square_distance(new_centers, _nearest(centers)) * (1 - 1e-12))
+        if not empty and points.filter(nearer).limit(1).count() == 0:
             break
+        centers = new_centers
     assigned = points.withColumn("cluster_id", _nearest(centers).cast("int"))
-    lookup = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b")) for a, b in centers])
+    lookup = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b")) for a, b in new_centers])
     return assigned.select(
         "zip_code_prefix", "cluster_id",
         F.element_at(lookup, F.col("cluster_id") + 1)["a"].alias("center_lat"),
