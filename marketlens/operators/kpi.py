@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlens.functions.numbers import rounded_quotient
+
 MONEY_SUM = "decimal(38,2)"
 
 MONTHLY_KPI_COLUMNS = (
@@ -141,9 +143,8 @@ def control_totals(fact_orders: DataFrame, fact_items: DataFrame,
     values = {m: F.col(m).cast("double") for m in CONTROL_METRICS}
     for m in money:
         values[m] = F.round(F.col(m), 2).cast("double")
-    values["average_order_value"] = F.round(
-        F.try_divide(F.col("total_revenue").cast("decimal(38,2)"),
-                     F.col("total_orders").cast("decimal(20,0)")), 2).cast("double")
+    values["average_order_value"] = rounded_quotient(
+        F.round(F.col("total_revenue") * 100).cast("decimal(30,0)"), F.col("total_orders"), 0) / 100
     typed = wide.select(*[values[m].alias(m) for m in CONTROL_METRICS])
     return typed.unpivot([], list(CONTROL_METRICS), "metric", "value")
 

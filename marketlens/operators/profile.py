@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from marketlens.functions.numbers import rounded_quotient
 from marketlens.functions.parse import parse_timestamp
 
 # Text values a type-inferring loader reads as missing (exact case).
@@ -104,8 +105,7 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     out = schema.join(stats, keys, "left").join(samples, keys, "left")
     rows = F.coalesce("_rows", F.lit(0))
     missing = F.coalesce("missing_count", F.lit(0)).cast("bigint")
-    share = F.when(rows > 0, F.round(missing.cast("decimal(38,0)")
-                                     / rows.cast("decimal(38,0)"), 4)).otherwise(0)
+    share = F.coalesce(rounded_quotient(missing, rows, 4), F.lit(0))
     return out.select(
         "table_name", "column_name", "dtype", missing.alias("missing_count"),
         share.cast("double").alias("missing_pct"),

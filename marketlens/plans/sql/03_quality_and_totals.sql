@@ -62,8 +62,8 @@ SELECT stack(14,
   'payment_revenue', CAST(round(payment_revenue, 2) AS DOUBLE),
   'payment_order_variance_total', CAST(round(payment_order_variance_total, 2) AS DOUBLE),
   'payment_variance_order_count', CAST(payment_variance_order_count AS DOUBLE),
-  'average_order_value', CAST(round(try_divide(CAST(total_revenue AS DECIMAL(38,2)),
-                                               CAST(total_orders AS DECIMAL(20,0))), 2) AS DOUBLE),
+  'average_order_value', CASE WHEN total_orders > 0 THEN
+    sign(total_revenue) * CAST((2 * CAST(abs(total_revenue) * 100 AS DECIMAL(30,0)) + total_orders) DIV (2 * total_orders) AS DOUBLE) / 100 END,
   'missing_product_category_count', CAST(missing_product_category_count AS DOUBLE),
   'unique_sellers', CAST(unique_sellers AS DOUBLE),
   'data_quality_issue_count', CAST(data_quality_issue_count AS DOUBLE)) AS (metric, value)
