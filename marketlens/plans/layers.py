@@ -61,9 +61,10 @@ def cleaned_layer_build(spark: SparkSession, source_dir: str, out_root: str | No
     return manifest
 
 
-def read_cleaned(spark: SparkSession, out_root: str | None = None) -> dict[str, DataFrame]:
+def read_cleaned(spark: SparkSession, out_root: str | None = None, run: str | None = None) -> dict[str, DataFrame]:
+    """The cleaned tables of one run, or else of the latest."""
     root = f"{layers_root(spark, out_root)}/{CLEANED}"
-    return {name: read_published(spark, root, name) for name in clean.CLEANED_TABLES}
+    return {name: read_published(spark, root, name, run=run) for name in clean.CLEANED_TABLES}
 
 
 def curated_layer_build(spark: SparkSession, source_dir: str, out_root: str | None = None,
@@ -79,7 +80,7 @@ def curated_layer_build(spark: SparkSession, source_dir: str, out_root: str | No
     run = run_id or new_run_id()
     if cleaned is None:
         cleaned_layer_build(spark, source_dir, out_root, run)
-        cleaned = read_cleaned(spark, out_root)
+        cleaned = read_cleaned(spark, out_root, run)
     pub = RunPublisher(spark, f"{layers_root(spark, out_root)}/{CURATED}", run)
     c = cleaned
     pub.write("dim_customer", model.dim_customer(c["clean_customers"]))
@@ -104,13 +105,14 @@ def curated_layer_build(spark: SparkSession, source_dir: str, out_root: str | No
 def sql_curated_layer_build(spark: SparkSession, source_dir: str, out_root: str | None = None,
                             run_id: str | None = None) -> DataFrame:
     """The curated layer through the separately written SQL statements."""
-    pub = RunPublisher(spark, f"{layers_root(spark, out_root)}/{CURATED_SQL}", run_id or new_run_id())
+    run = run_id or new_run_id()
+    pub = RunPublisher(spark, f"{layers_root(spark, out_root)}/{CURATED_SQL}", run)
     raw = load_sources(spark, source_dir, RAW_TABLES, declared=True)
     tables = build_sql_layer(spark, raw)
     for name in CURATED_TABLES:
         pub.write(name, tables[name])
     pub.commit()
-    return read_published(spark, f"{layers_root(spark, out_root)}/{CURATED_SQL}", "control_totals")
+    return read_published(spark, f"{layers_root(spark, out_root)}/{CURATED_SQL}", "control_totals", run=run)
 
 
 def dual_path_reconciliation_run(spark: SparkSession, source_dir: str,
@@ -122,9 +124,9 @@ def dual_path_reconciliation_run(spark: SparkSession, source_dir: str,
     if build:
         curated_layer_build(spark, source_dir, out_root, run)
         sql_curated_layer_build(spark, source_dir, out_root, run)
-    left = {n: read_published(spark, f"{root}/{CURATED}", n)
+    left = {n: read_published(spark, f"{root}/{CURATED}", n, run=run if run_id or build else None)
             for n in ("control_totals", "monthly_kpi_summary")}
-    right = {n: read_published(spark, f"{root}/{CURATED_SQL}", n)
+    right = {n: read_published(spark, f"{root}/{CURATED_SQL}", n, run=run if run_id or build else None)
              for n in ("control_totals", "monthly_kpi_summary")}
     pub = RunPublisher(spark, f"{root}/{RECONCILIATION}", run)
     metrics = pub.write("metric_comparison", reconcile.compare_metrics(
@@ -148,6 +150,6 @@ def end_to_end_refresh(spark: SparkSession, source_dir: str, out_root: str | Non
     run = run_id or new_run_id()
     raw_profiling_run(spark, source_dir, out_root, run)
     cleaned_layer_build(spark, source_dir, out_root, run)
-    curated_layer_build(spark, source_dir, out_root, run, cleaned=read_cleaned(spark, out_root))
+    curated_layer_build(spark, source_dir, out_root, run, cleaned=read_cleaned(spark, out_root, run))
     sql_curated_layer_build(spark, source_dir, out_root, run)
     return dual_path_reconciliation_run(spark, source_dir, out_root, run, build=False)

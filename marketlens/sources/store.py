@@ -24,16 +24,14 @@ def _markers_path(root: str, group: str) -> str:
     return f"{root.rstrip('/')}/_markers/{group}"
 
 
-def read_markers(spark: SparkSession, root: str, group: str) -> dict[str, tuple[str, str]]:
-    """Committed keys of a marker group: key -> (path, format).
-
-    A key committed twice (a retried write) resolves to its latest marker.
-    The marker listing is one row per committed table, so it is small.
-    """
+def _latest_markers(spark: SparkSession, root: str, group: str) -> dict[str, tuple[str, str, str]]:
+    """Committed keys of a marker group: key -> (path, format, time of the commit)."""
     try:
         rows = (spark.read.schema(MARKER_SCHEMA).option("recursiveFileLookup", "true")
                 .json(_markers_path(root, group)).collect())
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return {}
     latest: dict[str, tuple[str, str, str]] = {}
     for r in rows:
@@ -41,7 +39,16 @@ def read_markers(spark: SparkSession, root: str, group: str) -> dict[str, tuple[
             continue
         if r["key"] not in latest or r["written_at"] > latest[r["key"]][2]:
             latest[r["key"]] = (r["path"], r["format"], r["written_at"])
-    return {k: (p, f) for k, (p, f, _) in latest.items()}
+    return latest
+
+
+def read_markers(spark: SparkSession, root: str, group: str) -> dict[str, tuple[str, str]]:
+    """Committed keys of a marker group: key -> (path, format).
+
+    A key committed twice (a retried write) resolves to its latest marker.
+    The marker listing is one row per committed table, so it is small.
+    """
+    return {k: (p, f) for k, (p, f, _) in _latest_markers(spark, root, group).items()}
 
 
 def write_marker(spark: SparkSession, root: str, group: str, key: str, path: str,
@@ -135,14 +142,15 @@ class RunPublisher:
 
 
 def latest_run(spark: SparkSession, root: str) -> str | None:
-    runs = read_markers(spark, root, "runs")
-    return max(runs) if runs else None
+    """The run that was committed last, whatever its id."""
+    runs = _latest_markers(spark, root, "runs")
+    return max(runs, key=lambda run: runs[run][2]) if runs else None
 
 
 def read_published(spark: SparkSession, root: str, name: str, schema=None,
-                   options: dict[str, str] | None = None) -> DataFrame:
-    """A table of the latest committed run under ``root``."""
-    run = latest_run(spark, root)
+                   options: dict[str, str] | None = None, run: str | None = None) -> DataFrame:
+    """A table of the run with this id, or else of the latest committed run under ``root``."""
+    run = run or latest_run(spark, root)
     if run is None:
         raise FileNotFoundError(f"no committed run under {root}")
     return read_committed(spark, root, f"run-{run}", name, schema, options)

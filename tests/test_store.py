@@ -25,6 +25,15 @@ def test_readers_follow_the_latest_committed_run(spark, scratch):
     assert read_published(spark, scratch, "t").count() == 5
 
 
+def test_latest_run_is_the_one_committed_last(spark, scratch):
+    for run, rows in (("run-9", 2), ("run-10", 5)):
+        pub = RunPublisher(spark, scratch, run)
+        pub.write("t", spark.range(rows))
+        pub.commit()
+    assert read_published(spark, scratch, "t").count() == 5
+    assert read_published(spark, scratch, "t", run="run-9").count() == 2
+
+
 def test_restarted_run_resumes(spark, scratch):
     run = "20270103T000000-c"
     first = RunPublisher(spark, scratch, run)
