@@ -14,8 +14,9 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from marketlens.operators import clean, kpi, model, quality
 from marketlens.sources.store import read_markers, write_marker, write_once
@@ -40,9 +41,10 @@ class KeyedLog:
 
     def append(self, batch_id: int, touched: DataFrame, rows: DataFrame) -> None:
         key = batch_key(batch_id)
+        # Rows first: a reader between the two writes still sees the rows of the batch before.
+        write_once(rows.withColumn(EPOCH, F.lit(key)), self.root, f"{self.name}-rows", key)
         write_once(touched.select(*self.keys).distinct().withColumn(EPOCH, F.lit(key)),
                    self.root, f"{self.name}-touched", key)
-        write_once(rows.withColumn(EPOCH, F.lit(key)), self.root, f"{self.name}-rows", key)
 
     def _union(self, group: str) -> DataFrame | None:
         paths = [p for p, _ in read_markers(self.spark, self.root, group).values()]
@@ -63,6 +65,13 @@ class KeyedLog:
         return joined.drop(*[f"_k_{k}" for k in self.keys], "_latest", EPOCH)
 
 
+#: A later batch replaces earlier rows with the same key. Reviews repeat on purpose and only add up.
+ROW_KEYS = {
+    "order_headers": ["order_id"], "order_items": ["order_id", "order_item_id"],
+    "order_payments": ["order_id", "payment_sequential"], "products": ["product_id"],
+}
+
+
 class RawAccumulator:
     """Raw rows received so far, one write-once folder per table and batch."""
 
@@ -71,16 +80,28 @@ class RawAccumulator:
 
     def add(self, batch_id: int, tables: Mapping[str, DataFrame]) -> None:
         for name, df in tables.items():
-            write_once(df.select(*RAW_SCHEMAS[name].fieldNames()), self.root,
-                       f"raw-{name}", batch_key(batch_id))
+            key = batch_key(batch_id)
+            write_once(df.select(*RAW_SCHEMAS[name].fieldNames()).withColumn(EPOCH, F.lit(key)),
+                       self.root, f"raw-{name}", key)
 
-    def table(self, name: str, streamed: bool = True) -> DataFrame:
-        if not streamed:
-            return read_raw_table(self.spark, self.static_dir, name)
+    def versions(self, name: str) -> DataFrame:
+        """Every row received, with the batch that brought it."""
         paths = [p for p, _ in read_markers(self.spark, self.root, f"raw-{name}").values()]
         if not paths:
-            return self.spark.createDataFrame([], RAW_SCHEMAS[name])
-        return self.spark.read.schema(RAW_SCHEMAS[name]).parquet(*paths)
+            return self.spark.createDataFrame([], RAW_SCHEMAS[name]).withColumn(EPOCH, F.lit(""))
+        schema = StructType([*RAW_SCHEMAS[name].fields, StructField(EPOCH, StringType())])
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def table(self, name: str, streamed: bool = True, ids: DataFrame | None = None,
+              id_col: str = "order_id") -> DataFrame:
+        """The current rows, of the records in ``ids`` alone if they are given."""
+        rows = self.versions(name) if streamed else read_raw_table(self.spark, self.static_dir, name)
+        if ids is not None:
+            rows = _semi(rows, ids, id_col)
+        if streamed and name in ROW_KEYS:
+            newest = F.max(EPOCH).over(Window.partitionBy(*ROW_KEYS[name]))
+            rows = rows.withColumn("_newest", newest).filter(F.col(EPOCH) == F.col("_newest")).drop("_newest")
+        return rows.drop(EPOCH)
 
     def applied(self, batch_id: int) -> bool:
         return batch_key(batch_id) in read_markers(self.spark, self.root, "applied")
@@ -104,12 +125,12 @@ def _semi(df: DataFrame, ids: DataFrame, key: str = "order_id") -> DataFrame:
 def _orders_subset_facts(acc: RawAccumulator, order_ids: DataFrame,
                          streamed: frozenset[str]) -> tuple[DataFrame, DataFrame]:
     """fact_orders and fact_order_items restricted to ``order_ids``."""
-    def raw(name):
-        return acc.table(name, name in streamed)
-    orders = clean.clean_orders(_semi(raw("order_headers"), order_ids))
-    items = clean.clean_order_items(_semi(raw("order_items"), order_ids))
-    pays = clean.clean_payments(_semi(raw("order_payments"), order_ids))
-    revs = clean.clean_reviews(_semi(raw("order_reviews"), order_ids))
+    def raw(name, ids=None):
+        return acc.table(name, name in streamed, ids)
+    orders = clean.clean_orders(raw("order_headers", order_ids))
+    items = clean.clean_order_items(raw("order_items", order_ids))
+    pays = clean.clean_payments(raw("order_payments", order_ids))
+    revs = clean.clean_reviews(raw("order_reviews", order_ids))
     customers = clean.clean_customers(raw("customers"))
     products = clean.clean_products(raw("products"), raw("category_translation"))
     sellers = clean.clean_sellers(raw("sellers"))
@@ -138,7 +159,9 @@ class MonthlyKpiStore:
         touched_ids = _touched_orders(batch)
         self._update_orphans(batch_id, touched_ids)
         all_orders = clean.clean_orders(self.acc.table("order_headers"))
-        months = _semi(all_orders, touched_ids).select("purchase_month").unionByName(
+        # An order that moved to another month touches the month it left as well.
+        months = clean.clean_orders(_semi(self.acc.versions("order_headers"), touched_ids)).select(
+            "purchase_month").unionByName(
             self.spark.createDataFrame([(None,)], "purchase_month string")).distinct()
         # Months are few (one per calendar month), so the touched set is small.
         in_months = all_orders.join(
@@ -152,8 +175,8 @@ class MonthlyKpiStore:
         self.acc.mark_applied(batch_id)
 
     def _update_orphans(self, batch_id: int, touched_ids: DataFrame) -> None:
-        lines = _semi(self.acc.table("order_items"), touched_ids)
-        orders = _semi(self.acc.table("order_headers"), touched_ids).select(
+        lines = self.acc.table("order_items", ids=touched_ids)
+        orders = self.acc.table("order_headers", ids=touched_ids).select(
             F.col("order_id").alias("_o"))
         still_orphan = lines.join(orders, lines["order_id"] == orders["_o"], "left_anti")
         self.orphans.append(batch_id, touched_ids, still_orphan)
@@ -229,7 +252,7 @@ class IssueLogStore:
                                       F.col("order_id").alias("record_id")))
         if "products" in batch:
             pids = batch["products"].select("product_id").distinct()
-            prods = clean.clean_products(_semi(acc.table("products"), pids, "product_id"),
+            prods = clean.clean_products(acc.table("products", ids=pids, id_col="product_id"),
                                          acc.table("category_translation", False))
             frames.append(quality.dq_missing_category(prods))
             touched.append(pids.select(F.lit("products").alias("source_table"),

@@ -2,7 +2,9 @@
 
 import os
 
-from marketlens.plans.incremental import IssueLogStore, PaymentReconciliationStore
+from pyspark.sql import functions as F
+
+from marketlens.plans.incremental import FactOrdersStore, IssueLogStore, KeyedLog, PaymentReconciliationStore
 from tests.cases import PRODUCT, TRANSLATION, frames, line, order, payment
 
 
@@ -39,3 +41,31 @@ def test_payment_gap_appears_and_clears(spark, scratch):
     b1 = frames(spark, order_payments=[payment("o1", 1, "boleto", "10.00")])
     store.apply(1, {k: b1[k] for k in names})
     assert store.current().count() == 0
+
+
+def test_changed_order_replaces_its_row(spark, scratch):
+    store = FactOrdersStore(spark, os.path.join(scratch, "orders"), _static(spark, scratch))
+    names = ("order_headers", "order_items", "order_payments", "order_reviews")
+    for batch, status in enumerate(("shipped", "delivered")):
+        rows = frames(spark, order_headers=[order("o1")], order_items=[line("o1", 1, "10.00", "2.00")],
+                      order_payments=[payment("o1", 1, "boleto", "12.00")])
+        rows["order_headers"] = rows["order_headers"].withColumn("order_status", F.lit(status))
+        store.apply(batch, {name: rows[name] for name in names})
+    got = store.current().collect()
+    assert [(r.order_status, float(r.total_revenue), float(r.payment_total)) for r in got] == [("delivered", 12.0, 12.0)]
+
+
+def test_reader_between_two_writes_sees_the_batch_before(spark, scratch, monkeypatch):
+    log = KeyedLog(spark, scratch, "t", ["k"])
+    log.append(0, spark.createDataFrame([(1,)], "k int"), spark.createDataFrame([(1, "a")], "k int, v string"))
+    from marketlens.plans import incremental
+    write, seen = incremental.write_once, []
+
+    def watched(*args, **kwargs):
+        path = write(*args, **kwargs)
+        seen.append([r.v for r in log.current().collect()])
+        return path
+
+    monkeypatch.setattr(incremental, "write_once", watched)
+    log.append(1, spark.createDataFrame([(1,)], "k int"), spark.createDataFrame([(1, "b")], "k int, v string"))
+    assert seen == [["a"], ["b"]]
