@@ -56,7 +56,7 @@ def fact_delivery_performance(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def order_item_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
-    return model.order_item_rollup(Layers(spark, source_dir).fact_order_items)
+    return model.order_item_rollup(Layers(spark, source_dir).lines(*model.ROLLUP_INPUTS))
 
 
 def order_payment_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -68,7 +68,9 @@ def order_review_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def order_payment_variance(spark: SparkSession, source_dir: str) -> DataFrame:
-    return model.order_payment_variance(Layers(spark, source_dir).fact_orders)
+    return model.order_payment_variance(Layers(spark, source_dir).orders(
+        "order_id", "total_revenue", "payment_total", "payment_order_variance",
+        "payment_variance_abs", "has_payment_variance_flag"))
 
 
 def monthly_kpi_summary(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -85,45 +87,56 @@ def control_totals(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def executive_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
     layers = Layers(spark, source_dir)
-    return kpi.executive_kpis(layers.fact_orders, layers.fact_order_items)
+    return kpi.executive_kpis(layers.orders(*kpi.MONTHLY_ORDER_INPUTS),
+                              layers.lines("missing_product_category_flag"))
 
 
 def top_categories_by_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
-    return kpi.top_categories(Layers(spark, source_dir).fact_order_items)
+    return kpi.top_categories(Layers(spark, source_dir).lines(
+        "product_category_label", "line_revenue"))
 
 
 def top_customer_states_by_orders(spark: SparkSession, source_dir: str) -> DataFrame:
-    return kpi.top_customer_states(Layers(spark, source_dir).fact_orders, "order_count")
+    return kpi.top_customer_states(Layers(spark, source_dir).orders(
+        "order_id", "customer_state", "total_revenue"), "order_count")
 
 
 def top_customer_states_by_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
-    return kpi.top_customer_states(Layers(spark, source_dir).fact_orders, "total_revenue")
+    return kpi.top_customer_states(Layers(spark, source_dir).orders(
+        "order_id", "customer_state", "total_revenue"), "total_revenue")
 
 
 def top_sellers_by_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
-    return kpi.top_sellers(Layers(spark, source_dir).fact_order_items)
+    return kpi.top_sellers(Layers(spark, source_dir).lines("seller_id", "line_revenue"))
 
 
 def category_revenue_mix(spark: SparkSession, source_dir: str) -> DataFrame:
-    return kpi.category_revenue_mix(Layers(spark, source_dir).fact_order_items)
+    return kpi.category_revenue_mix(Layers(spark, source_dir).lines(
+        "product_category_label", "line_revenue"))
 
 
 def category_monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
-    return kpi.category_monthly_revenue(Layers(spark, source_dir).fact_order_items)
+    return kpi.category_monthly_revenue(Layers(spark, source_dir).lines(
+        "order_id", "purchase_month", "product_category_label", "line_revenue"))
 
 
 def delivery_risk_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
-    return kpi.delivery_risk(Layers(spark, source_dir).fact_order_items,
-                             "product_category_label")
+    return kpi.delivery_risk(Layers(spark, source_dir).lines(
+        "order_id", "product_category_label", "is_delivered", "is_late_delivery"),
+        "product_category_label")
 
 
 def delivery_risk_by_seller(spark: SparkSession, source_dir: str) -> DataFrame:
-    return kpi.delivery_risk(Layers(spark, source_dir).fact_order_items, "seller_id")
+    return kpi.delivery_risk(Layers(spark, source_dir).lines(
+        "order_id", "seller_id", "is_delivered", "is_late_delivery"), "seller_id")
 
 
 def seller_monthly_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
     layers = Layers(spark, source_dir)
-    return kpi.seller_monthly_scorecard(layers.fact_order_items, layers.fact_orders)
+    return kpi.seller_monthly_scorecard(
+        layers.lines("order_id", "seller_id", "purchase_month", "line_revenue", "is_delivered",
+                     "is_late_delivery"),
+        layers.orders("order_id", "avg_review_score"))
 
 
 def customer_state_delivery(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -131,7 +144,9 @@ def customer_state_delivery(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def review_score_by_delivery_status(spark: SparkSession, source_dir: str) -> DataFrame:
-    return kpi.review_score_by_delivery_status(Layers(spark, source_dir).fact_orders)
+    return kpi.review_score_by_delivery_status(Layers(spark, source_dir).orders(
+        "order_id", "is_delivered", "is_late_delivery", "review_count", "avg_review_score",
+        "has_review_comment"))
 
 
 def payment_method_mix_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -139,16 +154,19 @@ def payment_method_mix_by_month(spark: SparkSession, source_dir: str) -> DataFra
 
 
 def customer_order_history(spark: SparkSession, source_dir: str) -> DataFrame:
-    return kpi.customer_order_history(Layers(spark, source_dir).fact_orders)
+    return kpi.customer_order_history(Layers(spark, source_dir).orders(
+        "order_id", "customer_unique_id", "customer_state", "order_purchase_timestamp",
+        "total_revenue"))
 
 
 def seller_customer_state_flows(spark: SparkSession, source_dir: str) -> DataFrame:
-    return kpi.seller_customer_state_flows(Layers(spark, source_dir).fact_order_items)
+    return kpi.seller_customer_state_flows(Layers(spark, source_dir).lines(
+        "order_id", "seller_state", "customer_state", "line_revenue", "freight_value"))
 
 
 def _order_rule(rule: quality.Rule):
     def job(spark: SparkSession, source_dir: str) -> DataFrame:
-        return quality.order_rule(Layers(spark, source_dir).fact_orders, rule)
+        return quality.order_rule(Layers(spark, source_dir).orders(*quality.ORDER_RULE_INPUTS), rule)
     job.__name__ = rule.name
     job.__doc__ = f"Issue rows of the rule '{rule.issue_type}'."
     return job
@@ -183,13 +201,21 @@ def issue_counts_by_rule(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def issue_breakdown_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     layers = Layers(spark, source_dir)
-    return quality.issue_breakdown_by_month(layers.data_quality_issues, layers.fact_orders)
+    return quality.issue_breakdown_by_month(layers.data_quality_issues,
+                                            layers.orders("order_id", "purchase_month"))
 
 
 def issue_breakdown_by_seller(spark: SparkSession, source_dir: str) -> DataFrame:
     layers = Layers(spark, source_dir)
-    return quality.issue_breakdown_by_seller(layers.data_quality_issues,
-                                             layers.fact_order_items)
+    return quality.issue_breakdown_by_seller(
+        layers.data_quality_issues, layers.lines("order_id", "product_id", "seller_id"))
+
+
+def issue_breakdown_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    layers = Layers(spark, source_dir)
+    return quality.issue_breakdown_by_category(
+        layers.data_quality_issues, layers.lines("order_id", "product_category_label"),
+        layers.cleaned["clean_products"])
 
 
 def _raw(spark: SparkSession, source_dir: str):
@@ -232,12 +258,15 @@ def geolocation_by_zip(spark: SparkSession, source_dir: str) -> DataFrame:
     return geo.geolocation_by_zip(Layers(spark, source_dir).cleaned["clean_geolocation"])
 
 
-def order_line_distance(spark: SparkSession, source_dir: str) -> DataFrame:
-    layers = Layers(spark, source_dir)
+def _line_distance(layers: Layers) -> DataFrame:
     c = layers.cleaned
-    return geo.order_line_distance(layers.fact_order_items, c["clean_customers"],
-                                   c["clean_sellers"],
-                                   geo.geolocation_by_zip(c["clean_geolocation"]))
+    return geo.order_line_distance(c["clean_order_items"], c["clean_orders"],
+                                   c["clean_customers"], c["clean_sellers"],
+                                   geo.zip_centroids(c["clean_geolocation"]))
+
+
+def order_line_distance(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _line_distance(Layers(spark, source_dir))
 
 
 def zip_region_clustering(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -246,7 +275,8 @@ def zip_region_clustering(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def approx_unique_customers_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
-    return approx.approx_unique_customers_by_month(Layers(spark, source_dir).fact_orders)
+    return approx.approx_unique_customers_by_month(Layers(spark, source_dir).orders(
+        "customer_unique_id", "purchase_month"))
 
 
 def approx_delivery_days_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -261,24 +291,21 @@ def approx_top_sellers(spark: SparkSession, source_dir: str) -> DataFrame:
 def late_delivery_risk_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """Train on orders before the split date, save the model, score the rest."""
     layers = Layers(spark, source_dir)
-    c = layers.cleaned
-    distance = geo.order_line_distance(layers.fact_order_items, c["clean_customers"],
-                                       c["clean_sellers"],
-                                       geo.geolocation_by_zip(c["clean_geolocation"]))
-    features = risk_model.order_features(layers.fact_orders, layers.fact_order_items,
-                                         c["clean_products"], distance)
-    path = f"{output_root(spark, 'models')}/late_delivery/{new_run_id()}"
-    return risk_model.train_and_score(features, path)
+    features = risk_model.order_features(
+        layers.orders(*risk_model.ORDER_INPUTS), layers.lines("order_id", "product_id", "seller_state"),
+        layers.cleaned["clean_products"], _line_distance(layers))
+    root, run = f"{output_root(spark, 'models')}/late_delivery", new_run_id()
+    # Every fitting pass and the scoring read the features, so they are computed once.
+    features.write.parquet(f"{root}/features-{run}")
+    return risk_model.train_and_score(spark.read.parquet(f"{root}/features-{run}"), f"{root}/{run}")
 
 
 def delivery_by_distance_band(spark: SparkSession, source_dir: str) -> DataFrame:
     """Late-delivery share and delivery days by seller-to-customer distance."""
     layers = Layers(spark, source_dir)
-    c = layers.cleaned
-    distance = geo.order_line_distance(layers.fact_order_items, c["clean_customers"],
-                                       c["clean_sellers"],
-                                       geo.geolocation_by_zip(c["clean_geolocation"]))
-    return geo.delivery_by_distance_band(layers.fact_orders, distance)
+    return geo.delivery_by_distance_band(
+        layers.orders("order_id", "is_delivered", "is_late_delivery", "delivery_days", "freight_total"),
+        _line_distance(layers))
 
 
 def review_response_times(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -286,4 +313,5 @@ def review_response_times(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def repeat_purchase_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
-    return kpi.repeat_purchase_cohorts(Layers(spark, source_dir).fact_orders)
+    return kpi.repeat_purchase_cohorts(Layers(spark, source_dir).orders(
+        "customer_unique_id", "order_purchase_timestamp"))

@@ -52,19 +52,29 @@ class Layers:
     def cleaned(self) -> Mapping[str, DataFrame]:
         return LazyTables(clean.CLEANED_TABLES, lambda n: clean.CLEANERS[n](self.raw))
 
-    @cached_property
-    def fact_order_items(self) -> DataFrame:
+    def lines(self, *columns: str) -> DataFrame:
+        """These columns of the line fact, joining only the parents that hold them."""
         c = self.cleaned
         return model.fact_order_items(c["clean_order_items"], c["clean_orders"],
                                       c["clean_customers"], c["clean_products"],
-                                      c["clean_sellers"])
+                                      c["clean_sellers"], columns)
 
-    @cached_property
-    def fact_orders(self) -> DataFrame:
+    def orders(self, *columns: str) -> DataFrame:
+        """These columns of the order fact, joining only the tables that they need."""
         c = self.cleaned
+        inputs = [i for i in model.ROLLUP_INPUTS if i != "missing_product_category_flag"
+                  or "missing_product_category_count" in columns]
         return model.fact_orders(c["clean_orders"], c["clean_customers"],
-                                 self.fact_order_items, c["clean_payments"],
-                                 c["clean_reviews"])
+                                 self.lines(*inputs), c["clean_payments"],
+                                 c["clean_reviews"], columns)
+
+    @cached_property
+    def fact_order_items(self) -> DataFrame:
+        return self.lines(*model.FACT_ORDER_ITEMS_COLUMNS)
+
+    @cached_property
+    def fact_orders(self) -> DataFrame:
+        return self.orders(*model.FACT_ORDERS_COLUMNS)
 
     @cached_property
     def fact_payments(self) -> DataFrame:
@@ -73,16 +83,18 @@ class Layers:
 
     @cached_property
     def fact_delivery_performance(self) -> DataFrame:
-        return model.fact_delivery_performance(self.fact_orders)
+        return model.fact_delivery_performance(self.orders(*model.DELIVERY_COLUMNS))
 
     @cached_property
     def monthly_kpi_summary(self) -> DataFrame:
-        return kpi.monthly_kpi_summary(self.fact_orders, self.fact_order_items)
+        return kpi.monthly_kpi_summary(self.orders(*kpi.MONTHLY_ORDER_INPUTS),
+                                       self.lines("purchase_month", "seller_id"))
 
     @cached_property
     def rule_violations(self) -> DataFrame:
         c = self.cleaned
-        return quality.rule_violations(c["clean_products"], self.fact_orders,
+        return quality.rule_violations(c["clean_products"],
+                                       self.orders(*quality.ORDER_RULE_INPUTS),
                                        c["clean_geolocation"])
 
     @cached_property
@@ -92,6 +104,8 @@ class Layers:
     @cached_property
     def control_totals(self) -> DataFrame:
         c = self.cleaned
-        return kpi.control_totals(self.fact_orders, self.fact_order_items,
+        columns = dict.fromkeys((*kpi.MONTHLY_ORDER_INPUTS, *quality.ORDER_RULE_INPUTS))
+        return kpi.control_totals(self.orders(*columns),
+                                  self.lines("missing_product_category_flag", "seller_id"),
                                   clean_products=c["clean_products"],
                                   clean_geo=c["clean_geolocation"])

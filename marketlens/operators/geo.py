@@ -8,6 +8,18 @@ from pyspark.sql import functions as F
 EARTH_RADIUS_KM = 6371.0
 
 
+def zip_centroids(clean_geo: DataFrame) -> DataFrame:
+    """Mean of the distinct points of each prefix that has any."""
+    prefix = "geolocation_zip_code_prefix"
+    return (clean_geo.filter(F.col("geolocation_lat").isNotNull()
+                             & F.col("geolocation_lng").isNotNull())
+            .select(prefix, "geolocation_lat", "geolocation_lng").distinct()
+            .groupBy(F.col(prefix).alias("zip_code_prefix")).agg(
+                F.count(F.lit(1)).alias("point_count"),
+                F.avg("geolocation_lat").alias("lat"),
+                F.avg("geolocation_lng").alias("lng")))
+
+
 def geolocation_by_zip(clean_geo: DataFrame) -> DataFrame:
     """One row per prefix: mean of distinct points and commonest city/state.
 
@@ -16,13 +28,7 @@ def geolocation_by_zip(clean_geo: DataFrame) -> DataFrame:
     of distinct (city, state) and (lat, lng) rows.
     """
     prefix = "geolocation_zip_code_prefix"
-    points = (clean_geo.filter(F.col("geolocation_lat").isNotNull()
-                               & F.col("geolocation_lng").isNotNull())
-              .select(prefix, "geolocation_lat", "geolocation_lng").distinct()
-              .groupBy(F.col(prefix).alias("_p")).agg(
-                  F.count(F.lit(1)).alias("point_count"),
-                  F.avg("geolocation_lat").alias("lat"),
-                  F.avg("geolocation_lng").alias("lng")))
+    points = zip_centroids(clean_geo).withColumnRenamed("zip_code_prefix", "_p")
     names = clean_geo.groupBy(prefix, "geolocation_city", "geolocation_state").agg(
         F.count(F.lit(1)).alias("_n"))
     pick = Window.partitionBy(prefix).orderBy(
@@ -49,27 +55,31 @@ def haversine_km(lat1, lng1, lat2, lng2):
     return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.sqrt(a))
 
 
-def order_line_distance(fact_items: DataFrame, clean_customers: DataFrame,
-                        clean_sellers: DataFrame, zip_points: DataFrame) -> DataFrame:
+def order_line_distance(clean_items: DataFrame, clean_orders: DataFrame,
+                        clean_customers: DataFrame, clean_sellers: DataFrame,
+                        zip_points: DataFrame) -> DataFrame:
     """Seller-to-customer distance of every order line via prefix centroids.
 
-    ``zip_points`` has one row per prefix, so both lookups keep the line
-    count; Spark broadcasts it while it is under the broadcast threshold.
+    Sellers and customers get their points first, so the much longer line
+    table is joined only by its order and its seller. ``zip_points`` has one
+    row per prefix, so no lookup changes the number of rows.
     """
-    cust = clean_customers.select(F.col("customer_id").alias("_cid"),
-                                  "customer_zip_code_prefix")
-    sell = clean_sellers.select(F.col("seller_id").alias("_sid"),
-                                "seller_zip_code_prefix")
-    cpt = zip_points.select(F.col("zip_code_prefix").alias("_cz"),
-                            F.col("lat").alias("_clat"), F.col("lng").alias("_clng"))
-    spt = zip_points.select(F.col("zip_code_prefix").alias("_sz"),
-                            F.col("lat").alias("_slat"), F.col("lng").alias("_slng"))
-    lines = (fact_items.select("order_id", "order_item_id", "seller_id", "customer_id",
-                               "freight_value")
-             .join(cust, F.col("customer_id") == F.col("_cid"), "left")
-             .join(sell, F.col("seller_id") == F.col("_sid"), "left")
-             .join(cpt, F.col("customer_zip_code_prefix") == F.col("_cz"), "left")
-             .join(spt, F.col("seller_zip_code_prefix") == F.col("_sz"), "left"))
+    def placed(people: DataFrame, prefix: str, lat: str, lng: str) -> DataFrame:
+        points = zip_points.select(F.col("zip_code_prefix").alias("_zip"),
+                                   F.col("lat").alias(lat), F.col("lng").alias(lng))
+        return people.join(points, F.col(prefix) == F.col("_zip"), "left").drop("_zip")
+
+    customers = placed(clean_customers.select(F.col("customer_id").alias("_cid"),
+                                              "customer_zip_code_prefix"),
+                       "customer_zip_code_prefix", "_clat", "_clng")
+    sellers = placed(clean_sellers.select(F.col("seller_id").alias("_sid"),
+                                          "seller_zip_code_prefix"),
+                     "seller_zip_code_prefix", "_slat", "_slng")
+    orders = clean_orders.select(F.col("order_id").alias("_oid"), "customer_id").join(
+        customers, F.col("customer_id") == F.col("_cid"), "left")
+    lines = (clean_items.select("order_id", "order_item_id", "seller_id", "freight_value")
+             .join(sellers, F.col("seller_id") == F.col("_sid"), "left")
+             .join(orders, F.col("order_id") == F.col("_oid"), "left"))
     return lines.select(
         "order_id", "order_item_id", "seller_id", "customer_zip_code_prefix",
         "seller_zip_code_prefix",

@@ -3,6 +3,7 @@
 Aggregations are grouped aggregates with map-side partial aggregation, so a
 hot month, seller or state is pre-combined in every task before the shuffle.
 Ratios divide doubles with ``try_divide`` (null instead of an error on 0).
+Order ids are unique in the order fact, so orders are counted without DISTINCT.
 Top-k reports use ``orderBy().limit()``, which Spark runs as a per-partition
 top-k followed by a merge of k rows per task.
 """
@@ -23,6 +24,12 @@ MONTHLY_KPI_COLUMNS = (
     "avg_delivery_days", "unique_customers", "unique_sellers",
     "average_order_value", "late_delivery_rate")
 
+# Columns of the order fact behind the monthly figures and the control totals.
+MONTHLY_ORDER_INPUTS = (
+    "order_id", "customer_unique_id", "purchase_month", "is_delivered",
+    "is_late_delivery", "delivery_days", "item_price_total", "freight_total",
+    "total_revenue", "payment_total", "payment_order_variance")
+
 CONTROL_METRICS = (
     "total_orders", "delivered_orders", "late_delivery_count",
     "unique_customers", "item_price_revenue", "freight_revenue",
@@ -54,7 +61,7 @@ def _order_measures():
         F.sum("payment_total").cast(MONEY_SUM).alias("payment_revenue"),
         F.sum("payment_order_variance").cast(MONEY_SUM).alias(
             "payment_order_variance"),
-        F.countDistinct("order_id").alias("total_orders"),
+        F.count("order_id").alias("total_orders"),
         F.count_if(F.col("is_delivered")).alias("delivered_orders"),
         F.count_if(F.col("is_late_delivery")).alias("late_delivery_count"),
         exact_mean("delivery_days").alias("avg_delivery_days"),
@@ -110,7 +117,7 @@ def control_totals(fact_orders: DataFrame, fact_items: DataFrame,
         rule_counts = [F.count_if(F.coalesce(c, F.lit(False))).alias(f"_rule_{i}")
                        for i, c in enumerate(quality.order_rule_conditions().values())]
     orders = fact_orders.agg(*rule_counts,
-        F.countDistinct("order_id").alias("total_orders"),
+        F.count("order_id").alias("total_orders"),
         F.count_if(F.col("is_delivered")).alias("delivered_orders"),
         F.count_if(F.col("is_late_delivery")).alias("late_delivery_count"),
         F.countDistinct("customer_unique_id").alias("unique_customers"),
@@ -153,7 +160,7 @@ def executive_kpis(fact_orders: DataFrame, fact_items: DataFrame) -> DataFrame:
     """One row of headline figures computed from the facts."""
     orders = fact_orders.agg(
         F.coalesce(F.sum("total_revenue"), F.lit(0)).cast(MONEY_SUM).alias("total_revenue"),
-        F.countDistinct("order_id").alias("total_orders"),
+        F.count("order_id").alias("total_orders"),
         F.count_if(F.col("is_delivered")).alias("delivered_orders"),
         F.count_if(F.col("is_late_delivery")).alias("_late"),
         exact_mean("delivery_days").alias("avg_delivery_days"),
@@ -187,7 +194,7 @@ def top_categories(fact_items: DataFrame, k: int = 10) -> DataFrame:
 
 def customer_state_totals(fact_orders: DataFrame) -> DataFrame:
     return fact_orders.groupBy("customer_state").agg(
-        F.countDistinct("order_id").alias("order_count"),
+        F.count("order_id").alias("order_count"),
         F.coalesce(F.sum("total_revenue"), F.lit(0)).cast(MONEY_SUM).alias("total_revenue"))
 
 
@@ -332,7 +339,7 @@ def payment_method_mix_by_month(fact_pays: DataFrame) -> DataFrame:
 
 def customer_order_history(fact_orders: DataFrame) -> DataFrame:
     return fact_orders.groupBy("customer_unique_id").agg(
-        F.countDistinct("order_id").alias("order_count"),
+        F.count("order_id").alias("order_count"),
         F.coalesce(F.sum("total_revenue"), F.lit(0)).cast(MONEY_SUM).alias("total_revenue"),
         F.min("order_purchase_timestamp").alias("first_purchase"),
         F.max("order_purchase_timestamp").alias("last_purchase"),

@@ -8,6 +8,8 @@ on ``order_id`` instead of shuffling again.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -61,6 +63,19 @@ DELIVERY_COLUMNS = (
 
 MONEY_TOTAL = "decimal(28,2)"
 
+# Columns of the facts that come from a parent table. Parent ids are unique, so
+# leaving out a parent whose columns nobody reads changes no row.
+FROM_PRODUCTS = frozenset({"product_category_name", "product_category_name_english",
+                           "product_category_label", "missing_product_category_flag"})
+FROM_SELLERS = frozenset({"seller_state", "seller_city"})
+FROM_CUSTOMERS = frozenset({"customer_unique_id", "customer_city", "customer_state"})
+FROM_ORDERS = frozenset({"customer_id", "order_status", "order_purchase_timestamp",
+                         "purchase_month", "is_delivered", "is_late_delivery"})
+
+# Columns of the line fact that the per-order rollup reads.
+ROLLUP_INPUTS = ("order_id", "order_item_id", "product_id", "seller_id", "price",
+                 "freight_value", "line_revenue", "missing_product_category_flag")
+
 
 def dim_customer(clean_customers: DataFrame) -> DataFrame:
     """Distinct cleaned customer records over all five columns."""
@@ -75,8 +90,11 @@ def dim_seller(clean_sellers: DataFrame) -> DataFrame:
     return clean_sellers.select(*DIM_SELLER_COLUMNS).distinct()
 
 
-def _orders_with_customer(clean_orders: DataFrame,
-                          clean_customers: DataFrame) -> DataFrame:
+def _orders_with_customer(clean_orders: DataFrame, clean_customers: DataFrame,
+                          columns: Sequence[str]) -> DataFrame:
+    """Orders, joined to their customers only if ``columns`` names customer columns."""
+    if FROM_CUSTOMERS.isdisjoint(columns):
+        return clean_orders
     customers = clean_customers.select(
         F.col("customer_id").alias("_customer_id"), "customer_unique_id",
         "customer_city", "customer_state")
@@ -87,34 +105,36 @@ def _orders_with_customer(clean_orders: DataFrame,
 
 def fact_order_items(clean_items: DataFrame, clean_orders: DataFrame,
                      clean_customers: DataFrame, clean_products: DataFrame,
-                     clean_sellers: DataFrame) -> DataFrame:
+                     clean_sellers: DataFrame,
+                     columns: Sequence[str] = FACT_ORDER_ITEMS_COLUMNS) -> DataFrame:
     """Every cleaned line with its product, seller, order and customer context.
 
-    Lines whose parents are absent are kept with nulls. Product and seller
+    With fewer ``columns``, only the parents that hold them are joined. Lines whose parents are absent are kept with nulls. Product and seller
     tables grow with the data, so no broadcast is forced: Spark broadcasts
     them only while their measured size is below the threshold, and AQE
     splits the partitions of hot sellers or products in a sort-merge join.
     """
-    products = clean_products.select(
-        F.col("product_id").alias("_product_id"), "product_category_name",
-        "product_category_name_english", "product_category_label")
-    sellers = clean_sellers.select(F.col("seller_id").alias("_seller_id"),
-                                   "seller_state", "seller_city")
-    orders = _orders_with_customer(clean_orders, clean_customers).select(
-        F.col("order_id").alias("_order_id"), "customer_id",
-        "customer_unique_id", "order_status", "order_purchase_timestamp",
-        "purchase_month", "customer_state", "is_delivered",
-        "is_late_delivery")
-    lines = (clean_items
-             .join(products, clean_items["product_id"] == products["_product_id"], "left")
-             .join(sellers, F.col("seller_id") == sellers["_seller_id"], "left")
-             .join(orders, F.col("order_id") == orders["_order_id"], "left"))
-    missing = (F.col("product_category_name").isNull()
-               | F.col("product_category_name_english").isNull()
-               | (F.col("product_category_name_english") == F.lit("unknown")))
-    return lines.withColumn(
-        "missing_product_category_flag", F.coalesce(missing, F.lit(True))
-    ).select(*FACT_ORDER_ITEMS_COLUMNS)
+    lines = clean_items
+    if not FROM_PRODUCTS.isdisjoint(columns):
+        products = clean_products.select(
+            F.col("product_id").alias("_product_id"), "product_category_name",
+            "product_category_name_english", "product_category_label")
+        missing = (F.col("product_category_name").isNull()
+                   | F.col("product_category_name_english").isNull()
+                   | (F.col("product_category_name_english") == F.lit("unknown")))
+        lines = lines.join(
+            products, F.col("product_id") == F.col("_product_id"), "left").withColumn(
+            "missing_product_category_flag", F.coalesce(missing, F.lit(True)))
+    if not FROM_SELLERS.isdisjoint(columns):
+        sellers = clean_sellers.select(F.col("seller_id").alias("_seller_id"),
+                                       "seller_state", "seller_city")
+        lines = lines.join(sellers, F.col("seller_id") == F.col("_seller_id"), "left")
+    wanted = (FROM_ORDERS | FROM_CUSTOMERS).intersection(columns)
+    if wanted:
+        orders = _orders_with_customer(clean_orders, clean_customers, columns).select(
+            F.col("order_id").alias("_order_id"), *sorted(wanted))
+        lines = lines.join(orders, F.col("order_id") == F.col("_order_id"), "left")
+    return lines.select(*columns)
 
 
 def fact_payments(clean_payments: DataFrame, clean_orders: DataFrame) -> DataFrame:
@@ -127,16 +147,21 @@ def fact_payments(clean_payments: DataFrame, clean_orders: DataFrame) -> DataFra
 
 
 def order_item_rollup(fact_items: DataFrame) -> DataFrame:
-    """Per-order sums and counts of the line fact (also for unknown orders)."""
-    return fact_items.groupBy("order_id").agg(
+    """Per-order sums and counts of the line fact (also for unknown orders).
+
+    Lines without the missing-category flag give no count of flagged lines.
+    """
+    figures = [
         F.sum("price").cast(MONEY_TOTAL).alias("item_price_total"),
         F.sum("freight_value").cast(MONEY_TOTAL).alias("freight_total"),
         F.sum("line_revenue").cast(MONEY_TOTAL).alias("total_revenue"),
         F.count("order_item_id").alias("order_item_count"),
         F.countDistinct("product_id").alias("unique_product_count"),
-        F.countDistinct("seller_id").alias("unique_seller_count"),
-        F.count_if(F.col("missing_product_category_flag")).alias(
+        F.countDistinct("seller_id").alias("unique_seller_count")]
+    if "missing_product_category_flag" in fact_items.columns:
+        figures.append(F.count_if(F.col("missing_product_category_flag")).alias(
             "missing_product_category_count"))
+    return fact_items.groupBy("order_id").agg(*figures)
 
 
 def order_payment_rollup(clean_payments: DataFrame) -> DataFrame:
@@ -179,22 +204,25 @@ def payment_variance(df: DataFrame, tolerance: str = VARIANCE_TOLERANCE) -> Data
 
 def fact_orders(clean_orders: DataFrame, clean_customers: DataFrame,
                 fact_items: DataFrame, clean_payments: DataFrame,
-                clean_reviews: DataFrame) -> DataFrame:
+                clean_reviews: DataFrame,
+                columns: Sequence[str] = FACT_ORDERS_COLUMNS) -> DataFrame:
     """Each order with its customer, rollups and payment variance.
 
+    With fewer ``columns``, customers are joined only where they are read, and
+    Spark drops the rollups that no column needs.
     Lines, payments and reviews of unknown orders never appear: they are
     aggregated per order and then left-joined to the orders.
     """
     items = order_item_rollup(fact_items).withColumnRenamed("order_id", "_i")
     pays = order_payment_rollup(clean_payments).withColumnRenamed("order_id", "_p")
     revs = order_review_rollup(clean_reviews).withColumnRenamed("order_id", "_r")
-    orders = _orders_with_customer(clean_orders, clean_customers)
+    orders = _orders_with_customer(clean_orders, clean_customers, columns)
     joined = (orders
               .join(items, orders["order_id"] == items["_i"], "left")
               .join(pays, orders["order_id"] == pays["_p"], "left")
               .join(revs, orders["order_id"] == revs["_r"], "left"))
     zero_money = F.lit(0).cast(MONEY_TOTAL)
-    filled = joined.withColumns({
+    defaults = {
         "item_price_total": F.coalesce("item_price_total", zero_money),
         "freight_total": F.coalesce("freight_total", zero_money),
         "total_revenue": F.coalesce("total_revenue", zero_money),
@@ -208,10 +236,11 @@ def fact_orders(clean_orders: DataFrame, clean_customers: DataFrame,
         "max_payment_installments": F.coalesce("max_payment_installments", F.lit(0)),
         "review_count": F.coalesce("review_count", F.lit(0).cast("bigint")),
         "has_review_comment": F.coalesce("has_review_comment", F.lit(False)),
-    })
+    }
+    filled = joined.withColumns({c: v for c, v in defaults.items() if c in joined.columns})
     return payment_variance(filled).withColumn(
         "average_order_value", F.col("total_revenue").cast("double")
-    ).select(*FACT_ORDERS_COLUMNS)
+    ).select(*columns)
 
 
 def fact_delivery_performance(fact_orders_df: DataFrame) -> DataFrame:

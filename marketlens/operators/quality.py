@@ -74,6 +74,11 @@ RULES = (MISSING_CATEGORY, DELIVERED_MISSING_RECEIPT, NEGATIVE_DELIVERY_DAYS,
 SEVERITY_RANK = {"Critical": 1, "High": 2, "Medium": 3}
 
 
+# Columns of the order fact that the order rules read.
+ORDER_RULE_INPUTS = ("order_id", "is_delivered", "order_delivered_customer_date",
+                     "delivery_days", "has_payment_variance_flag", "order_item_count")
+
+
 def order_rule_conditions() -> dict[str, Column]:
     return {
         DELIVERED_MISSING_RECEIPT.name:
@@ -200,6 +205,26 @@ def issue_breakdown_by_month(issues: DataFrame, fact_orders: DataFrame) -> DataF
         F.countDistinct("issue_id").alias("issue_count"))
 
 
+def issue_breakdown_by_category(issues: DataFrame, fact_items: DataFrame,
+                                clean_products: DataFrame) -> DataFrame:
+    """Issues per type and product category label of the affected record.
+
+    An order issue counts once for every label among the order's lines, a
+    product issue for the product's own label, sold or not. Issues without a
+    label (no lines, unknown product, the geolocation table) form the null group.
+    """
+    by_order = fact_items.select(F.lit("orders").alias("_table"), F.col("order_id").alias("_rid"),
+                                 "product_category_label").distinct()
+    by_product = clean_products.select(F.lit("products").alias("_table"),
+                                       F.col("product_id").alias("_rid"), "product_category_label")
+    links = by_order.unionByName(by_product)
+    joined = issues.join(
+        links, (issues["source_table"] == links["_table"])
+        & (issues["record_id"] == links["_rid"]), "left")
+    return joined.groupBy("issue_type", "product_category_label").agg(
+        F.countDistinct("issue_id").alias("issue_count"))
+
+
 def issue_breakdown_by_seller(issues: DataFrame, fact_items: DataFrame) -> DataFrame:
     """Issues per type and seller whose lines touch the affected record.
 

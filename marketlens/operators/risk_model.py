@@ -20,6 +20,11 @@ NUMERIC_FEATURES = ("estimated_delivery_days", "purchase_month_of_year", "purcha
                     "unique_product_count", "unique_seller_count", "total_weight_g",
                     "max_volume_cm3", "mean_distance_km", "max_distance_km",
                     "seller_state_count")
+# Columns of the order fact behind the features and the label.
+ORDER_INPUTS = ("order_id", "order_purchase_timestamp", "order_delivered_customer_date",
+                "is_delivered", "is_late_delivery", "estimated_delivery_days", "customer_state",
+                "item_price_total", "freight_total", "order_item_count", "unique_product_count",
+                "unique_seller_count")
 CATEGORICAL_FEATURES = ("customer_state", "seller_state")
 
 

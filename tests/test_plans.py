@@ -33,3 +33,21 @@ def test_scans_read_only_needed_columns(spark, data_root):
 def test_unused_rollups_are_not_computed(spark, data_root):
     plan = _plan(batch.review_score_by_delivery_status(spark, os.path.join(data_root, "sf0.001")))
     assert "payment_value" not in plan and "freight_value" not in plan
+
+
+#: Joins of each report when no side is small enough to broadcast.
+MOST_JOINS = {"top_sellers_by_revenue": 0, "top_categories_by_revenue": 2, "order_line_distance": 5,
+              "monthly_kpi_summary": 5, "fact_orders": 6, "control_totals": 9}
+
+
+@pytest.mark.parametrize("name", sorted(MOST_JOINS))
+def test_reports_join_only_what_they_read(spark, data_root, name):
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")
+    try:
+        plan = getattr(batch, name)(spark, os.path.join(data_root, "sf0.001"))._jdf.queryExecution()
+        joins = plan.optimizedPlan().toString().count("Join ")
+    finally:
+        spark.conf.set(setting, before)
+    assert joins <= MOST_JOINS[name]
