@@ -276,7 +276,7 @@ def zip_region_clustering(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def approx_unique_customers_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     return approx.approx_unique_customers_by_month(Layers(spark, source_dir).orders(
-        "customer_unique_id", "purchase_month"))
+        "order_id", "customer_unique_id", "purchase_month"))
 
 
 def approx_delivery_days_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
