@@ -149,6 +149,8 @@ def _confirmed(batches: Iterator[pa.RecordBatch], length: int, percent: int) ->
             for part in text_batches(texts):
                 words, at = hasher(texts[part])
                 sets += [shingle_set(words[a:b], length) for a, b in zip(at, at[1:])]
+            # An id that comes with several texts may bring one without words.
+            ids, sets = [i for i, s in zip(ids, sets) if len(s)], [s for s in sets if len(s)]
             root = join_similar(sets, percent)
             least: dict[int, object] = {}
             for r, i in zip(root, ids):

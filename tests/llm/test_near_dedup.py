@@ -70,6 +70,14 @@ def test_nulls_repeats_and_empty_table(spark):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_id_with_a_text_and_an_empty_one(spark):
+    base = [f"w{i}" for i in range(60)]
+    rows = [(1, " ".join(base)), (2, " ".join(base[:-1])), (2, None), (1, " "), (3, "other words")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates(docs).collect()}
+    assert got == {1: (56, 1), 2: (55, 1), 3: (1, 3)}
+
+
 def test_join_similar_links_through_others():
     sets = [np.arange(i, i + 20, dtype=np.uint64) for i in (0, 1, 2, 50)]
     assert len(set(join_similar(sets, 90))) == 2
