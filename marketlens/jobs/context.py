@@ -2,35 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.operators import clean, kpi, model, quality
-from marketlens.sources.tables import RAW_TABLES, read_raw_table
-
-
-class LazyTables(Mapping):
-    """A name-to-DataFrame mapping that builds each plan on first use."""
-
-    def __init__(self, names, build: Callable[[str], DataFrame]):
-        self._names = tuple(names)
-        self._build = build
-        self._built: dict[str, DataFrame] = {}
-
-    def __getitem__(self, name: str) -> DataFrame:
-        if name not in self._names:
-            raise KeyError(name)
-        if name not in self._built:
-            self._built[name] = self._build(name)
-        return self._built[name]
-
-    def __iter__(self):
-        return iter(self._names)
-
-    def __len__(self) -> int:
-        return len(self._names)
+from marketlens.sources.tables import RAW_TABLES, LazyTables, read_raw_table
 
 
 class Layers:

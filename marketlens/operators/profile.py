@@ -288,28 +288,23 @@ def check_primary_keys(tables: Mapping[str, DataFrame],
     return _union(frames)
 
 
-def _orphan_keys(tables: Mapping[str, DataFrame], child: str, ckey: str,
-                 parent: str, pkey: str) -> DataFrame:
-    """(key, rows) for child key values that no parent holds.
-
-    Child keys are counted per value before the anti-join, so a key value
-    repeated on a third of the child rows is one row in the shuffle.
-    """
-    parents = tables[parent].select(F.col(pkey).alias("_parent_key")).distinct()
-    keys = (tables[child].filter(F.col(ckey).isNotNull())
-            .groupBy(F.col(ckey).alias("_key")).agg(F.count(F.lit(1)).alias("_rows")))
-    return keys.join(parents, keys["_key"] == parents["_parent_key"], "left_anti")
-
-
 def check_relationships(tables: Mapping[str, DataFrame],
                         relations=RELATIONSHIPS) -> DataFrame:
-    """Non-null child keys and orphan child rows per relationship."""
+    """Non-null child keys and orphan child rows per relationship.
+
+    Child keys are counted per value before they meet the parents, so a key
+    value repeated on a third of the child rows is one row in the shuffle.
+    """
     frames = []
     for child, ckey, parent, pkey in relations:
-        non_null = tables[child].agg(F.count(ckey).alias("child_non_null_keys"))
-        orphans = _orphan_keys(tables, child, ckey, parent, pkey).agg(
-            F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("orphan_key_count"))
-        frames.append(non_null.crossJoin(orphans).select(
+        parents = tables[parent].select(F.col(pkey).alias("_parent_key")).distinct()
+        keys = (tables[child].filter(F.col(ckey).isNotNull())
+                .groupBy(F.col(ckey).alias("_key")).agg(F.count(F.lit(1)).alias("_rows")))
+        orphan_rows = F.when(F.col("_parent_key").isNull(), F.col("_rows"))
+        counts = keys.join(parents, keys["_key"] == parents["_parent_key"], "left").agg(
+            F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("child_non_null_keys"),
+            F.coalesce(F.sum(orphan_rows), F.lit(0)).cast("bigint").alias("orphan_key_count"))
+        frames.append(counts.select(
             F.lit(child).alias("child_table"), F.lit(ckey).alias("child_key"),
             F.lit(parent).alias("parent_table"), F.lit(pkey).alias("parent_key"),
             "child_non_null_keys", "orphan_key_count",
@@ -319,19 +314,15 @@ def check_relationships(tables: Mapping[str, DataFrame],
 
 
 def orphan_child_rows(tables: Mapping[str, DataFrame], relations=RELATIONSHIPS) -> DataFrame:
-    """Every child row whose non-null key has no parent, with the key value.
-
-    Child rows are matched to the pre-counted orphan values with a semi-join,
-    so each orphan row is listed by the task that reads it.
-    """
+    """Every child row whose non-null key has no parent, with the key value."""
     frames = []
     for child, ckey, parent, pkey in relations:
-        orphan_values = _orphan_keys(tables, child, ckey, parent, pkey).select("_key")
-        rows = tables[child].filter(F.col(ckey).isNotNull())
-        frames.append(rows.join(orphan_values, rows[ckey] == orphan_values["_key"], "left_semi")
+        rows = tables[child].filter(F.col(ckey).isNotNull()).select(F.col(ckey).alias("_key"))
+        parents = tables[parent].select(F.col(pkey).alias("_parent_key"))
+        frames.append(rows.join(parents, rows["_key"] == parents["_parent_key"], "left_anti")
                       .select(F.lit(child).alias("child_table"), F.lit(ckey).alias("child_key"),
                               F.lit(parent).alias("parent_table"),
-                              F.col(ckey).cast("string").alias("key_value")))
+                              F.col("_key").cast("string").alias("key_value")))
     return _union(frames)
 
 

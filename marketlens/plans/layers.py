@@ -108,9 +108,8 @@ def sql_curated_layer_build(spark: SparkSession, source_dir: str, out_root: str
     run = run_id or new_run_id()
     pub = RunPublisher(spark, f"{layers_root(spark, out_root)}/{CURATED_SQL}", run)
     raw = load_sources(spark, source_dir, RAW_TABLES, declared=True)
-    tables = build_sql_layer(spark, raw)
-    for name in CURATED_TABLES:
-        pub.write(name, tables[name])
+    tables = build_sql_layer(spark, raw, save=pub.write)
+    pub.write("data_quality_issues", tables["data_quality_issues"])
     pub.commit()
     return read_published(spark, f"{layers_root(spark, out_root)}/{CURATED_SQL}", "control_totals", run=run)
 

@@ -10,13 +10,13 @@ gap-free numbering of the issue log reuses the shared distributed helper.
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.operators.quality import data_quality_issues
-from marketlens.sources.tables import register_views
+from marketlens.sources.tables import LazyTables, register_views
 
 SQL_DIR = Path(__file__).parent / "sql"
 VIEW_PREFIX = "sqlpath_"
@@ -38,15 +38,24 @@ def statements() -> list[str]:
 
 
 def build_sql_layer(spark: SparkSession, raw: Mapping[str, DataFrame],
-                    issue_prefix: str = SQL_ISSUE_PREFIX) -> dict[str, DataFrame]:
+                    issue_prefix: str = SQL_ISSUE_PREFIX,
+                    save: Callable[[str, DataFrame], DataFrame] | None = None
+                    ) -> Mapping[str, DataFrame]:
     """Run the statements over ``raw`` and return the curated tables (lazy).
 
-    The views are session-scoped; the returned DataFrames keep their plans,
-    so a later build in the same session does not change them.
+    ``save`` writes a curated table and returns it read back; later
+    statements then start from the written table, so each fact is computed
+    once. The issue log is numbered only when it is asked for. The views are
+    session-scoped; the returned DataFrames keep their plans, so a later
+    build in the same session does not change them.
     """
     register_views(raw, prefix="raw_")
     for statement in statements():
         spark.sql(statement)
+        view = re.search(r"VIEW (\w+)", statement)[1]
+        name = view.removeprefix(VIEW_PREFIX)
+        if save and name in CURATED_VIEWS:
+            save(name, spark.table(view)).createOrReplaceTempView(view)
     tables = {name: spark.table(VIEW_PREFIX + name) for name in CURATED_VIEWS}
-    tables["data_quality_issues"] = data_quality_issues(tables["rule_violations"], issue_prefix)
-    return tables
+    return LazyTables((*CURATED_VIEWS, "data_quality_issues"), lambda name: tables[name] if name in tables
+                      else data_quality_issues(tables["rule_violations"], issue_prefix))

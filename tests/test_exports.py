@@ -2,9 +2,13 @@
 
 import os
 
+import pytest
+
 from marketlens.jobs.context import Layers
 from marketlens.operators import model
-from marketlens.plans.exports import curated_csv_export, read_exported
+from marketlens.plans import layers as builds
+from marketlens.plans.exports import curated_csv_export, read_exported, reporting_extracts_export
+from marketlens.sources.store import read_markers, read_published
 
 
 def test_export_round_trip_and_replace(spark, data_root, scratch):
@@ -20,3 +24,32 @@ def test_export_round_trip_and_replace(spark, data_root, scratch):
     curated_csv_export(spark, tables, scratch)
     again = read_exported(spark, scratch, "fact_orders", tables["fact_orders"].schema)
     assert again.count() == tables["fact_orders"].count()
+
+
+def test_report_extracts_are_published_and_listed(spark, data_root, scratch):
+    listed = {r.extract_name: r.row_count
+              for r in reporting_extracts_export(spark, os.path.join(data_root, "odd"), scratch).collect()}
+    assert set(listed) == {"revenue_trend", "top_categories", "validation_summary", "revenue_checks"}
+    for name, rows in listed.items():
+        assert rows == read_published(spark, f"{scratch}/report_extracts", name).count() > 0
+    summary = read_published(spark, f"{scratch}/report_extracts", "validation_summary")
+    assert summary.columns == read_published(spark, f"{scratch}/{builds.RECONCILIATION}", "reconciliation_summary").columns
+
+
+def test_stopped_build_resumes_under_its_id(spark, data_root, scratch, monkeypatch):
+    source, root = os.path.join(data_root, "odd"), f"{scratch}/{builds.CURATED_SQL}"
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr("marketlens.plans.sql_path.data_quality_issues", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            builds.sql_curated_layer_build(spark, source, scratch, "first")
+    with pytest.raises(FileNotFoundError):
+        read_published(spark, root, "fact_orders")
+    before = read_markers(spark, root, "run-first")
+    totals = builds.sql_curated_layer_build(spark, source, scratch, "first")
+    after = read_markers(spark, root, "run-first")
+    assert totals.count() > 0 and set(builds.CURATED_TABLES) <= set(after)
+    assert before and all(after[name] == place for name, place in before.items())

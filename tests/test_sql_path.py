@@ -44,3 +44,20 @@ def test_issue_ids_use_their_own_prefix(builds):
     _, right = builds
     ids = right["data_quality_issues"].select(F.min("issue_id"), F.count("issue_id")).first()
     assert ids[0] == "DQ-SQL-000001" and ids[1] > 0
+
+
+def test_saved_facts_feed_later_tables_and_issues_wait(spark, data_root, scratch, monkeypatch):
+    def no_numbering(*_):
+        raise AssertionError("the issue log was numbered without need")
+
+    def save(name, df):
+        df.write.parquet(f"{scratch}/{name}")
+        return spark.read.parquet(f"{scratch}/{name}")
+
+    monkeypatch.setattr("marketlens.plans.sql_path.data_quality_issues", no_numbering)
+    raw = Layers(spark, os.path.join(data_root, "odd")).raw
+    tables = build_sql_layer(spark, raw, save=save)
+    assert all(f.startswith(f"file://{scratch}/monthly_kpi_summary/") or f.startswith(f"file:{scratch}/monthly_kpi_summary/")
+               for f in tables["monthly_kpi_summary"].inputFiles())
+    plain = build_sql_layer(spark, raw)["control_totals"]
+    assert tables["control_totals"].exceptAll(plain).count() == 0
