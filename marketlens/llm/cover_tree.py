@@ -12,6 +12,8 @@ from dataclasses import dataclass
 import numpy as np
 
 MARGIN = 1e-9
+#: Covers the rounding of products in single precision; pairs are decided in double precision.
+ROUNDING = 1e-4
 CHUNK = 200_000
 
 
@@ -29,17 +31,21 @@ class Level:
 def _cover(points: np.ndarray, radius: float) -> np.ndarray:
     """The ball of each point, when every point that no ball holds yet begins a new one."""
     near, ball, count = 1 - radius * radius / 2, np.full(len(points), -1), 0
+    points = points.astype(np.float32)
     while True:
         open_ = np.flatnonzero(ball < 0)
         if not len(open_):
             return ball
         first = open_[:256]
-        cosines = points[first] @ points[open_].T
-        for row, point in enumerate(first):
-            if ball[point] < 0:
-                own = open_[cosines[row] >= near]
+        held = points[first] @ points[open_].T >= near
+        alone = np.count_nonzero(held, axis=1) <= 1
+        ball[first[alone]] = count + np.arange(alone.sum())
+        count += int(alone.sum())
+        for row in np.flatnonzero(~alone):
+            if ball[first[row]] < 0:
+                own = open_[held[row]]
                 ball[own[ball[own] < 0]] = count
-                ball[point] = count
+                ball[first[row]] = count
                 count += 1
 
 
@@ -119,16 +125,21 @@ def close_pairs(a: CoverTree, b: CoverTree, threshold: float):
 
 
 def _wide(a: CoverTree, b: CoverTree, depth: int, left: int, right: int, radius: float, same: bool):
-    """The children of two very wide nodes: a matrix product leaves only pairs that may be close."""
+    """The children of two very wide nodes: a matrix product leaves only pairs that may be close.
+
+    Members may be close if cosine + (radius + reach + other reach)^2 / 2 >= 1. With the terms of the
+    square as further coordinates this is one product of rows, rounded to single precision.
+    """
     x, y, u, v = a.levels[depth], b.levels[depth], a.levels[depth + 1], b.levels[depth + 1]
     two = np.arange(y.child_begin[right], y.child_end[right])
+    reach = v.reach[two]
+    others = np.column_stack([b.points[v.begin[two]], reach, np.ones(len(two)), reach**2 / 2]).astype(np.float32)
     for begin in range(x.child_begin[left], x.child_end[left], 512):
         one = np.arange(begin, min(begin + 512, x.child_end[left]))
-        reach = radius + MARGIN + u.reach[one][:, None] + v.reach[two][None, :]
-        cosine = a.points[u.begin[one]] @ b.points[v.begin[two]].T
-        near = cosine >= np.where(reach < 2, 1 - reach * reach / 2, -2) - MARGIN
+        reach = radius + u.reach[one]
+        rows = np.column_stack([a.points[u.begin[one]], reach, reach**2 / 2, np.ones(len(one))]).astype(np.float32)
+        i, j = np.nonzero(rows @ others.T >= 1 - ROUNDING)
         if same:
-            near &= one[:, None] <= two[None, :]
-        i, j = np.nonzero(near)
+            i, j = i[one[i] <= two[j]], j[one[i] <= two[j]]
         if len(i):
             yield one[i], two[j]

@@ -11,6 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
@@ -27,8 +28,8 @@ _TASK = ["left", "right", "left_block", "right_block"]
 
 
 def _unit(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
-    vectors = np.array(column.to_pylist(), dtype=float)
-    vectors /= np.abs(vectors).max(axis=1, keepdims=True)
+    vectors = np.asarray(pc.list_flatten(column), dtype=float).reshape(len(column), -1)
+    vectors = vectors / np.abs(vectors).max(axis=1, keepdims=True)
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
