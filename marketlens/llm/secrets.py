@@ -1,7 +1,7 @@
 """Secrets in texts: a wide search for candidates, and a random forest that removes false findings.
 
-A candidate is a long run of letters, digits and key signs with at least one digit. The forest judges its
-length, how characters of different kinds follow each other, how much of it dictionary words cover, where
+A candidate is what a key word such as "password" is given with "=" or ":", or anywhere a long run of letters,
+digits and key signs with at least one digit. Every occurrence counts by itself. The forest judges its length, how characters of different kinds follow each other, how much of it dictionary words cover, where
 the text comes from and which words stand before it. It learns from labelled findings.
 """
 
@@ -11,17 +11,24 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.session import ensure_checkpoint_dir
 
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])[A-Za-z0-9+/_=-]{16,}+"
 CONTEXT = 40
 #: Labelled findings that the forest learns from at most, those with the lowest checksums.
 MOST_FINDINGS = 50_000
 TREES, DEPTH, SEED = 40, 8, 11
-KEY_WORDS = r"(?i)(token|secret|passw(or)?d|passphrase|api.?key|access.?key|private.?key|credential|auth|bearer)"
+KEY_WORDS = r"(?i)(?:token|secret|passw(?:or)?d|passphrase|api.?key|access.?key|private.?key|credential|auth|bearer)"
+#: What stands between a key word and its value: the rest of the name, the sign, and the scheme of an authorization header.
+ASSIGNMENT = r"[\w.-]{0,40}+[\"']?+\s{0,4}+(?::=|=>|={1,3}|:)[ \t]{0,4}+(?:(?i:bearer|basic) {1,4}+)?+[\"']?+"
+#: A quoted value ends at its quote; another one ends at a space, bracket or comma, without the sentence's last sign.
+VALUE = r"""(?<=")[^"\n]{4,}+(?=")|(?<=')[^'\n]{4,}+(?=')|(?<![\"'])[^\s\"'`,;<>(){}\[\]]{4,}(?<![.:!?])"""
+#: A run that "=" and more text follow is the name of a value.
+LONG_RUN = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{16,}+=*+(?![A-Za-z0-9+/_-])"
+#: The text from the end of the last candidate to the end of the next one and its quote.
+PIECE = rf"\G(?s:.*?)(?:{KEY_WORDS.replace('(?i)(?:', '(?i:')}{ASSIGNMENT}({VALUE})|({LONG_RUN}))[\"']?+"
 #: Short common words and word parts of the corpus languages.
 DICTIONARY = ("the and ing tion ent for that with this from ver ter der die und ein ich sch ung que los las del con por est les des une "
               "pas ment ion data test user name file key code page time date text example sample").split()
@@ -30,14 +37,19 @@ FEATURES = ["length", "digit_share", "upper_share", "letter_digit", "digit_lette
 
 
 def find_candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", path_col: str = "source") -> DataFrame:
-    """One row per document and different candidate: id, path, candidate, position, and the text before and after it."""
-    found = docs.select(F.col(id_col).alias("id"), F.col(path_col).cast("string").alias("path"), F.col(text_col).alias("body"),
-                        F.array_distinct(F.regexp_extract_all(F.col(text_col), F.lit(CANDIDATE), 0)).alias("found"))
-    at = F.instr(F.col("body"), F.col("candidate"))
-    return (found.filter("size(found) > 0").select("id", "path", "body", F.explode("found").alias("candidate"))
-            .withColumn("position", at)
-            .withColumn("before", F.substring("body", F.greatest(F.col("position") - CONTEXT, F.lit(1)), F.least(F.col("position") - 1, F.lit(CONTEXT))))
-            .withColumn("after", F.substring("body", F.col("position") + F.char_length("candidate"), F.lit(1))).drop("body"))
+    """One row per occurrence of a candidate: id, path, candidate, position, the text before it (back to the last candidate at most) and the quote after it."""
+    part = lambda group: F.regexp_extract_all(F.col(text_col), F.lit(PIECE), F.lit(group))
+    found = docs.select(F.col(id_col).alias("id"), F.col(path_col).cast("string").alias("path"), F.monotonically_increasing_id().alias("row"),
+                        F.arrays_zip(part(0).alias("piece"), part(1).alias("value"), part(2).alias("run")).alias("found"))
+    pieces = (found.filter("size(found) > 0").select("id", "path", "row", F.posexplode("found").alias("number", "at"))
+              .select("id", "path", "row", "number", "at.piece", F.concat("at.value", "at.run").alias("candidate")))
+    size, length = F.char_length("piece"), F.char_length("candidate")
+    quote = F.when(F.substring("piece", -length, length) == F.col("candidate"), 0).otherwise(1)
+    begin = size - quote - length
+    pieces = pieces.select("id", "path", "row", "number", "candidate", size.alias("size"), begin.alias("begin"), F.substring("piece", size - quote + 1, quote).alias("after"),
+                           F.substring("piece", F.greatest(begin - CONTEXT + 1, F.lit(1)), F.least(begin, F.lit(CONTEXT))).alias("before"))
+    ended = F.sum(F.col("size").cast("long")).over(Window.partitionBy("row").orderBy("number").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return pieces.select("id", "path", "candidate", (ended - F.col("size") + F.col("begin") + 1).cast("int").alias("position"), "before", "after")
 
 
 def describe(candidates: DataFrame) -> DataFrame:
@@ -50,7 +62,7 @@ def describe(candidates: DataFrame) -> DataFrame:
         "distinct_share": F.size(F.array_distinct(F.split(text, ""))) / length,
         "dictionary_share": 1 - F.char_length(F.regexp_replace(F.lower(text), "|".join(DICTIONARY), "")) / length,
         "path_is_example": F.coalesce(F.col("path"), F.lit("")).rlike("(?i)test|example|sample|fixture|docs?/"),
-        "key_word_before": F.col("before").rlike(KEY_WORDS), "assigned": F.col("before").rlike("[=:]>? *[\"']?$"),
+        "key_word_before": F.col("before").rlike(KEY_WORDS), "assigned": F.col("before").rlike("(?i)[=:]>?\\s*(bearer +|basic +)?[\"']?$"),
         "quoted": F.col("before").rlike("[\"']$") & F.col("after").rlike("^[\"']"),
         "word_before_length": F.char_length(F.regexp_extract("before", r"(\w*)\W*$", 1)),
     }
@@ -58,11 +70,11 @@ def describe(candidates: DataFrame) -> DataFrame:
 
 
 def label_by_form(described: DataFrame) -> DataFrame:
-    """Findings whose form leaves no doubt: `label` 1 for a random value that is assigned to a key, 0 for plain
+    """Findings whose form leaves no doubt: `label` 1 for a random or quoted value that is assigned to a key, 0 for plain
     numbers, placeholders and words; all others are left out."""
     random = (F.col("letter_digit") + F.col("digit_letter") > 0.2) & (F.col("distinct_share") > 0.15)
     plain = (F.col("digit_share") == 1) | (F.col("dictionary_share") > 0.4) | F.lower("candidate").rlike(r"example|xxxx|0000|12345|(.)\1{5}")
-    label = F.when(plain, 0.0).when(random & (F.col("key_word_before") == 1) & (F.col("assigned") == 1), 1.0)
+    label = F.when(plain, 0.0).when((random | (F.col("quoted") == 1)) & (F.col("key_word_before") == 1) & (F.col("assigned") == 1), 1.0)
     return described.withColumn("label", label).filter("label is not null")
 
 
@@ -82,8 +94,8 @@ def scan_secrets(docs: DataFrame, findings: DataFrame | None = None, id_col: str
     """Judge every candidate of every whole text.
 
     `findings` are labelled findings, described as by `describe`; without them the candidates whose form
-    leaves no doubt teach the forest. Returns the id, `position` (of the first occurrence, from 1),
-    `length`, `secret_sha256`, `score` and `is_secret`, one row per document and different candidate.
+    leaves no doubt teach the forest. Returns the id, `position` (from 1), `length`,
+    `secret_sha256`, `score` and `is_secret`, one row per occurrence of a candidate.
 
     Null and empty texts have no candidates; a null path counts as an ordinary one. Repeated rows are
     answered one by one. Where no labels of both kinds exist, a key word before the candidate decides and
