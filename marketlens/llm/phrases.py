@@ -9,8 +9,10 @@ Every count that is reported is exact.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections import Counter
+from collections.abc import Iterable, Iterator
 from itertools import groupby
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -19,17 +21,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.llm import counting_filter as cf
-from marketlens.operators.numbering import number_rows
 from marketlens.session import new_run_id, output_root
 
 LONGEST = 5
-#: Words that a task gathers before it hands a section on, and keys that a shard holds on average at most.
+#: Words that a task gathers before it hands a section on; n-grams and words that a shard holds on average at most.
 SECTION_WORDS = 1 << 21
-SHARD_KEYS = 1 << 21
+SHARD_KEYS, SHARD_WORDS = 1 << 21, 1 << 19
 _PART_BYTES = 1 << 20
 _BREAK = b"\xff"  # occurs in no UTF-8 text
 _FOLD = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t.,;:!?\n\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz " + _BREAK * 10)
 _FILTERS = "shard int, section long, size int, filter binary"
+_WORDS = "shard int, section long, places array<int>, words array<binary>, times array<long>"
 
 
 class _Numbers(dict):
@@ -59,8 +61,9 @@ class _Section:
         sequence = np.concatenate(self.runs)
         times = np.bincount(sequence[self.seen:], minlength=len(self.numbers))
         times[0] = 0
+        named = lang.encode() + b"\t"  # no word holds a tab
         return {"section": section, "lang": lang, "seen": self.seen, "sequence": sequence.tobytes(),
-                "total": int(times.sum()), "words": [b"", *list(self.numbers)[1:]], "times": times}
+                "total": int(times.sum()), "words": [named + word for word in self.numbers], "times": times}
 
 
 _SECTION = {"section": pa.int64(), "lang": pa.string(), "seen": pa.int32(), "sequence": pa.binary(), "total": pa.int64(),
@@ -109,13 +112,56 @@ def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
             yield {name: batch.column(name)[i] for name in batch.schema.names}
 
 
+def _word_shards(batches: Iterable[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
+    """Deal the word list of each section out by hash."""
+    for row in _rows(batches):
+        words = row["words"].values
+        shard = np.fromiter((crc32(word) % shards for word in row["words"].as_py()), np.int32, len(words))
+        order = np.argsort(shard, kind="stable")
+        starts = np.flatnonzero(np.append(True, np.diff(shard[order]) > 0))
+        ends = pa.array(np.append(starts, len(order)).astype(np.int32))
+        columns = [order.astype(np.int32), words.take(pa.array(order)), row["times"].values.take(pa.array(order))]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(shard[order][starts]), pa.array(np.full(len(starts), row["section"].as_py())),
+             *(pa.ListArray.from_arrays(ends, pa.array(column)) for column in columns)],
+            ["shard", "section", "places", "words", "times"])
+
+
+def _frequent_words(batches: Iterable[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
+    """Add up the word lists of each shard, which come one after another; keep words counted `least` times."""
+    kinds = {"shard": pa.int32(), "section": pa.int64(), "places": pa.list_(pa.int32()), "words": pa.list_(pa.binary()),
+             "times": pa.list_(pa.int64())}
+    for shard, rows in groupby(_rows(batches), lambda row: row["shard"].as_py()):
+        total: Counter[bytes] = Counter()
+        for row in rows:
+            for word, times in zip(row["words"].as_py(), row["times"].as_py()):
+                total[word] += times
+        kept = {word: times for word, times in total.items() if times >= least}
+        if kept:
+            yield _batch([{"shard": shard, "section": -1, "places": range(len(kept)), "words": list(kept), "times": list(kept.values())}], kinds)
+
+
+def _known_words(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    """Tell each section the numbers of its frequent words. A shard's frequent words come before its sections."""
+    shard, numbers = -1, {}
+    for row in _rows(batches):
+        if row["section"].as_py() < 0:
+            shard = row["shard"].as_py()
+            numbers = {word: shard * width + place for place, word in enumerate(row["words"].as_py(), 1)}
+        elif row["shard"].as_py() == shard:
+            found = np.array([numbers.get(word, 0) for word in row["words"].as_py()], dtype=np.int32)
+            places = row["places"].values.to_numpy()
+            yield _batch([{"section": row["section"].as_py(), "places": places[found > 0].tobytes(), "ids": found[found > 0].tobytes()}],
+                         {"section": pa.int64(), "places": pa.binary(), "ids": pa.binary()})
+
+
 def _numbered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace a section's own word numbers by those of the vocabulary; rare words become 0."""
     for row in _rows(batches):
         sequence = np.frombuffer(row["sequence"].as_py(), np.int32)
-        known = row["known"].values
         table = np.zeros(int(sequence.max(initial=0)) + 1, dtype=np.int32)
-        table[known.field("place").to_numpy()] = known.field("word_id").to_numpy()
+        places, ids = (np.frombuffer(b"".join(row[name].as_py()), np.int32) for name in ("places", "ids"))
+        table[places] = ids
         yield _batch([{"section": row["section"].as_py(), "seen": row["seen"].as_py(),
                        "sequence": table[sequence].tobytes()}],
                      {"section": pa.int64(), "seen": pa.int32(), "sequence": pa.binary()})
@@ -204,9 +250,13 @@ def _saved(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.parquet(path)
 
 
+def _by_shard(rows: DataFrame) -> DataFrame:
+    return rows.repartition("shard").sortWithinPartitions("shard", "section")
+
+
 def _frequent(filters: DataFrame, least: int, shard_bits: int, parts: int) -> DataFrame:
     """Filters of the keys that occur `least` times in all sections together."""
-    return filters.repartition("shard").sortWithinPartitions("shard").mapInArrow(
+    return _by_shard(filters).mapInArrow(
         lambda batches: _merged(batches, least, shard_bits, parts), _FILTERS)
 
 
@@ -227,22 +277,27 @@ def count_phrases(docs: DataFrame, least: int, lang_col: str = "lang", text_col:
     totals = sections.groupBy("lang").agg(F.sum("total").alias("n"))
     ngrams = totals.agg(F.sum("n")).first()[0] or 0
 
-    words = sections.select("section", "lang", F.posexplode(F.arrays_zip("words", "times")).alias("place", "entry")).select(
-        "section", "lang", "place", F.col("entry.words").cast("string").alias("word"), F.col("entry.times").alias("times"))
-    vocabulary = number_rows(words.groupBy("lang", "word").agg(F.sum("times").alias("uses")).filter(F.col("uses") >= least),
-                             [F.col("lang"), F.col("word")], "word_id")
-    vocabulary = vocabulary.select("lang", "word", "uses", F.col("word_id").cast("int"))
-    bits = max(vocabulary.count().bit_length(), 1)
-    known = words.join(vocabulary.drop("uses"), ["lang", "word"]).groupBy("section").agg(
-        F.collect_list(F.struct("place", "word_id")).alias("known"))
+    entries = sections.agg(F.sum(F.size("words"))).first()[0] or 0
+    word_lists = _saved(sections.select("section", "words", "times").mapInArrow(
+        lambda batches: _word_shards(batches, entries // SHARD_WORDS + 1), _WORDS), f"{root}/words")
+    frequent = _saved(_by_shard(word_lists).mapInArrow(lambda batches: _frequent_words(batches, least), _WORDS), f"{root}/frequent_words")
+    largest = frequent.agg(F.max("shard"), F.max(F.size("words"))).first()
+    width = (largest[1] or 0) + 1
+    bits = max(((largest[0] or 0) * width + width).bit_length(), 1)
+    word = F.col("entry.words").cast("string")
+    vocabulary = frequent.select("shard", F.posexplode(F.arrays_zip("words", "times")).alias("place", "entry")).select(
+        (F.col("shard") * width + F.col("place") + 1).alias("word_id"), F.substring_index(word, "\t", -1).alias("word"),
+        F.regexp_replace(word, r"\t[^\t]*\z", "").alias("lang"), F.col("entry.times").alias("uses"))
+    known = (_by_shard(frequent.union(word_lists)).mapInArrow(
+        lambda batches: _known_words(batches, width), "section long, places binary, ids binary")
+        .groupBy("section").agg(F.collect_list("places").alias("places"), F.collect_list("ids").alias("ids")))
     numbered = _saved(sections.select("section", "seen", "sequence").join(known, "section").mapInArrow(
         _numbered, "section long, seen int, sequence binary"), f"{root}/numbered")
 
     shard_bits = _shard_bits(ngrams)
     filters = _saved(numbered.mapInArrow(lambda batches: _pair_filters(batches, bits, shard_bits), _FILTERS), f"{root}/pairs")
     pairs = _saved(_frequent(filters, least, shard_bits, 1), f"{root}/frequent_pairs")
-    shared = (pairs.union(filters).repartition("shard").sortWithinPartitions("shard", "section")
-              .mapInArrow(lambda batches: _shared_pairs(batches, shard_bits), "section long, pairs binary")
+    shared = (_by_shard(pairs.union(filters)).mapInArrow(lambda batches: _shared_pairs(batches, shard_bits), "section long, pairs binary")
               .groupBy("section").agg(F.collect_list("pairs").alias("pairs")))
     long_bits, long_parts = _shard_bits(ngrams * (LONGEST - 2)), -(-LONGEST * bits // 64)
     longer = _frequent(numbered.join(shared, "section").mapInArrow(
