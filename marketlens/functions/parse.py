@@ -32,29 +32,20 @@ def parse_timestamp(c: Column) -> Column:
         F.lit(None).cast("timestamp_ntz"))
 
 
-def parse_decimal(c: Column) -> Column:
-    """Plain decimal text to ``decimal(38,18)``, anything else to null."""
-    return F.when(c.rlike(DECIMAL_PATTERN), c.try_cast("decimal(38,18)"))
+def parse_money(c: Column) -> Column:
+    """Plain decimal text to ``decimal(18,2)``, rounded half-up to cents; anything else to null.
 
+    Digits after the third decimal cannot change the result. They are cut off first, as a cast of the whole
+    text to a fixed scale would round once more.
+    """
+    point = F.instr(c, ".")
+    digits = F.when(point > 0, F.substring(c, F.lit(1), point + 3)).otherwise(c)
+    return F.when(c.rlike(DECIMAL_PATTERN), F.round(digits.try_cast("decimal(38,3)"), 2).try_cast("decimal(18,2)"))
 
-def parse_money(c: Column, default: float | None = 0) -> Column:
-    """Money text to ``decimal(18,2)``, rounded half-up to cents.
 
-    Null, blank and junk (``12abc``, ``NaN``, ``1.234,50``, ``-``) give the
-    default.
-    """
-    amount = F.round(parse_decimal(c), 2).try_cast("decimal(18,2)")
-    if default is None:
-        return amount
-    return F.coalesce(amount, F.lit(default).cast("decimal(18,2)"))
-
-
-def parse_truncated_int(c: Column, default: int | None = None) -> Column:
-    """Decimal-number text truncated toward zero (``2.7`` gives 2)."""
-    value = parse_decimal(c).try_cast("int")
-    if default is None:
-        return value
-    return F.coalesce(value, F.lit(default))
+def parse_truncated_int(c: Column) -> Column:
+    """Plain decimal text truncated toward zero (``2.7`` gives 2); anything else to null."""
+    return F.when(c.rlike(DECIMAL_PATTERN), F.substring_index(c, ".", 1).try_cast("int"))
 
 
 def day_span(end: Column, start: Column) -> Column:

@@ -22,7 +22,7 @@ def strip_text(c: Column) -> Column:
 
 def has_visible_text(c: Column) -> Column:
     """True when the text holds a character that is not Unicode whitespace."""
-    return F.coalesce(strip_text(c) != F.lit(""), F.lit(False))
+    return F.coalesce(c.rlike("[^" + WHITESPACE_CLASS[1:]), F.lit(False))
 
 
 def category_label(english_name: Column) -> Column:

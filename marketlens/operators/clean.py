@@ -7,7 +7,10 @@ so each table is cleaned inside one whole-stage-codegen span of its scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions.parse import (day_span, month_key, parse_money,
@@ -20,12 +23,26 @@ ORDER_TIMESTAMPS = ("order_purchase_timestamp", "order_approved_at",
                     "order_delivered_customer_date",
                     "order_estimated_delivery_date")
 
+#: How each raw text column is read. Text that a parser turns into null is unreadable: cleaning puts null or
+#: zero in its place, and the log of discarded values lists it.
+PARSERS = {
+    "order_headers": dict.fromkeys(ORDER_TIMESTAMPS, parse_timestamp),
+    "order_items": {"shipping_limit_date": parse_timestamp, "price": parse_money, "freight_value": parse_money},
+    "order_payments": {"payment_installments": parse_truncated_int, "payment_value": parse_money},
+    "order_reviews": {"review_score": parse_truncated_int, "review_creation_date": parse_timestamp,
+                      "review_answer_timestamp": parse_timestamp},
+}
+
 PRODUCT_MEASURES = ("product_name_lenght", "product_description_lenght",
                     "product_photos_qty", "product_weight_g",
                     "product_length_cm", "product_height_cm",
                     "product_width_cm")
 
 
+def _parsed(table: str, column: str) -> Column:
+    return PARSERS[table][column](F.col(column)).alias(column)
+
+
 def normalize_place(df: DataFrame, city: str, state: str) -> DataFrame:
     """Strip city and state of Unicode whitespace; city lower, state upper."""
     return df.withColumns({
@@ -79,7 +96,7 @@ def clean_products(products: DataFrame, translation: DataFrame) -> DataFrame:
 def clean_orders(orders: DataFrame) -> DataFrame:
     """Parse the five timestamps and derive dates, flags and day spans."""
     parsed = orders.withColumns(
-        {c: parse_timestamp(F.col(c)) for c in ORDER_TIMESTAMPS})
+        {c: _parsed("order_headers", c) for c in ORDER_TIMESTAMPS})
     purchase = F.col("order_purchase_timestamp")
     receipt = F.col("order_delivered_customer_date")
     estimate = F.col("order_estimated_delivery_date")
@@ -100,13 +117,12 @@ def clean_orders(orders: DataFrame) -> DataFrame:
 
 
 def clean_order_items(items: DataFrame) -> DataFrame:
-    price = parse_money(F.col("price"))
-    freight = parse_money(F.col("freight_value"))
+    zero = F.lit(0).cast("decimal(18,2)")
+    price, freight = (F.coalesce(_parsed("order_items", c), zero) for c in ("price", "freight_value"))
     return items.select(
         "order_id", F.col("order_item_id").cast("int").alias("order_item_id"),
         "product_id", "seller_id",
-        parse_timestamp(F.col("shipping_limit_date")).alias(
-            "shipping_limit_date"),
+        _parsed("order_items", "shipping_limit_date"),
         price.alias("price"), freight.alias("freight_value"),
         (price + freight).cast("decimal(18,2)").alias("line_revenue"))
 
@@ -116,24 +132,42 @@ def clean_payments(payments: DataFrame) -> DataFrame:
         "order_id",
         F.col("payment_sequential").cast("int").alias("payment_sequential"),
         "payment_type",
-        parse_truncated_int(F.col("payment_installments"), 0).alias(
-            "payment_installments"),
-        parse_money(F.col("payment_value")).alias("payment_value"))
+        F.coalesce(_parsed("order_payments", "payment_installments"), F.lit(0)).alias("payment_installments"),
+        F.coalesce(_parsed("order_payments", "payment_value"), F.lit(0).cast("decimal(18,2)")).alias("payment_value"))
 
 
 def clean_reviews(reviews: DataFrame) -> DataFrame:
     return reviews.select(
         "review_id", "order_id",
-        parse_truncated_int(F.col("review_score")).alias("review_score"),
+        _parsed("order_reviews", "review_score"),
         "review_comment_title", "review_comment_message",
-        parse_timestamp(F.col("review_creation_date")).alias(
-            "review_creation_date"),
-        parse_timestamp(F.col("review_answer_timestamp")).alias(
-            "review_answer_timestamp"),
+        _parsed("order_reviews", "review_creation_date"),
+        _parsed("order_reviews", "review_answer_timestamp"),
         has_visible_text(F.col("review_comment_message")).alias(
             "has_review_comment"))
 
 
+def discarded_values(raw: Mapping[str, DataFrame]) -> DataFrame:
+    """Every raw value that is present but unreadable, once per row and column.
+
+    Blank text is unreadable too. `record_part` tells the rows of one `record_id` apart: the line or payment
+    number, for reviews the order; orders have none.
+    """
+    keys = {"order_headers": ("order_id", None), "order_items": ("order_id", "order_item_id"),
+            "order_payments": ("order_id", "payment_sequential"), "order_reviews": ("review_id", "order_id")}
+    logs = []
+    for table, parsers in PARSERS.items():
+        record, part = keys[table]
+        values = F.array(*(F.when(F.col(c).isNotNull() & parse(F.col(c)).isNull(),
+                                  F.struct(F.lit(c).alias("field_name"), F.col(c).alias("raw_value")))
+                           for c, parse in parsers.items()))
+        logs.append(raw[table].select(
+            F.lit(table).alias("source_table"), F.col(record).alias("record_id"),
+            (F.col(part) if part else F.lit(None)).cast("string").alias("record_part"),
+            F.explode(F.array_compact(values)).alias("value")).select("source_table", "record_id", "record_part", "value.*"))
+    return reduce(DataFrame.unionByName, logs)
+
+
 CLEANED_TABLES = ("clean_customers", "clean_sellers", "clean_products",
                   "clean_orders", "clean_order_items", "clean_payments",
                   "clean_reviews", "clean_geolocation")

@@ -1,5 +1,5 @@
 SELECT review_id, order_id,
-       CASE WHEN regexp_full_match(review_score, '[+-]?\d+(\.\d+)?') THEN try_cast(trunc(try_cast(review_score AS DECIMAL(38,18))) AS INTEGER) END AS review_score,
+       CASE WHEN regexp_full_match(review_score, '[+-]?\d+(\.\d+)?') THEN try_cast(regexp_extract(review_score, '-?\d+') AS INTEGER) END AS review_score,
        review_comment_title, review_comment_message,
        CASE WHEN regexp_full_match(review_creation_date, '\d{4}-\d{2}-\d{2} \d{2}:[0-5]\d:[0-5]\d') THEN try_strptime(review_creation_date, '%Y-%m-%d %H:%M:%S') END AS review_creation_date,
        CASE WHEN regexp_full_match(review_answer_timestamp, '\d{4}-\d{2}-\d{2} \d{2}:[0-5]\d:[0-5]\d') THEN try_strptime(review_answer_timestamp, '%Y-%m-%d %H:%M:%S') END AS review_answer_timestamp,

@@ -238,18 +238,18 @@ def numeric_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
 def infer_types(df: DataFrame) -> DataFrame:
     """Cast the text columns of ``df`` to their inferred numeric types.
 
-    The inference is one aggregate over the table whose result has one row
-    per column, so collecting it is bounded by the schema width.
+    A column stays text if one of its numbers does not fit the type, as whole
+    numbers beyond ``bigint`` do. Both passes give one value per column, so
+    collecting them is bounded by the schema width.
     """
     kinds = {r["column_name"]: r["inferred_type"]
              for r in _column_stats("t", df).select("column_name", "inferred_type").collect()}
-    out = []
-    for f in df.schema.fields:
-        c = F.col(f.name)
-        if isinstance(f.dataType, T.StringType) and kinds[f.name] != "string":
-            c = F.when(~_missing(c), c.try_cast(kinds[f.name]))
-        out.append(c.alias(f.name))
-    return df.select(*out)
+    cast = {f.name: F.when(~_missing(F.col(f.name)), F.col(f.name).try_cast(kinds[f.name]))
+            for f in df.schema.fields if isinstance(f.dataType, T.StringType) and kinds[f.name] != "string"}
+    if cast:
+        lost = df.agg(*(F.count_if(~_missing(F.col(c)) & number.isNull()).alias(c) for c, number in cast.items())).first()
+        cast = {c: number for c, number in cast.items() if not lost[c]}
+    return df.withColumns(cast)
 
 
 def check_primary_keys(tables: Mapping[str, DataFrame],

@@ -47,7 +47,7 @@ def curated_csv_export_job(spark: SparkSession, source_dir: str,
     root = layers_root(spark, out_root)
     run = new_run_id()
     curated_layer_build(spark, source_dir, root, run)
-    tables = {n: read_published(spark, f"{root}/{CURATED}", n) for n in CURATED_TABLES}
+    tables = {n: read_published(spark, f"{root}/{CURATED}", n, run=run) for n in CURATED_TABLES}
     return curated_csv_export(spark, tables, root, run)
 
 
@@ -71,11 +71,11 @@ def reporting_extracts_export(spark: SparkSession, source_dir: str,
     root = layers_root(spark, out_root)
     run = new_run_id()
     dual_path_reconciliation_run(spark, source_dir, root, run)
-    curated = {n: read_published(spark, f"{root}/{CURATED}", n)
+    curated = {n: read_published(spark, f"{root}/{CURATED}", n, run=run)
                for n in ("monthly_kpi_summary", "fact_order_items")}
     extracts = reporting_extracts(
-        curated, read_published(spark, f"{root}/{RECONCILIATION}", "metric_comparison"),
-        read_published(spark, f"{root}/{RECONCILIATION}", "monthly_comparison"))
+        curated, read_published(spark, f"{root}/{RECONCILIATION}", "metric_comparison", run=run),
+        read_published(spark, f"{root}/{RECONCILIATION}", "monthly_comparison", run=run))
     pub = RunPublisher(spark, f"{root}/report_extracts", run)
     listed = []
     for name, df in extracts.items():

@@ -9,6 +9,8 @@ the same ``run_id`` skip what is already written.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.operators import clean, kpi, model, profile, quality, reconcile
@@ -22,6 +24,7 @@ CLEANED = "cleaned"
 CURATED = "curated"
 CURATED_SQL = "curated_sql"
 RECONCILIATION = "reconciliation"
+ROW_RECONCILIATION = "row_reconciliation"
 
 CURATED_TABLES = ("dim_customer", "dim_product", "dim_seller", "fact_order_items",
                   "fact_payments", "fact_orders", "fact_delivery_performance",
@@ -138,6 +141,26 @@ def dual_path_reconciliation_run(spark: SparkSession, source_dir: str,
     return summary
 
 
+def row_level_reconciliation(spark: SparkSession, source_dir: str, out_root: str | None = None,
+                             run_id: str | None = None) -> DataFrame:
+    """Build every curated table twice and compare the builds row by row.
+
+    Publishes `unmatched_rows` (each row without a partner, with its table and side) and `row_comparison`,
+    which it returns. A difference is reported, not raised.
+    """
+    root, run = layers_root(spark, out_root), run_id or new_run_id()
+    curated_layer_build(spark, source_dir, out_root, run)
+    sql_curated_layer_build(spark, source_dir, out_root, run)
+    left, right = ({n: read_published(spark, f"{root}/{layer}", n, run=run) for n in CURATED_TABLES}
+                   for layer in (CURATED, CURATED_SQL))
+    pub = RunPublisher(spark, f"{root}/{ROW_RECONCILIATION}", run)
+    unmatched = pub.write("unmatched_rows", reduce(DataFrame.unionByName, (
+        reconcile.unmatched_rows(n, left[n], right[n]) for n in CURATED_TABLES)))
+    report = pub.write("row_comparison", reconcile.compare_rows(left, right, unmatched))
+    pub.commit()
+    return report
+
+
 def end_to_end_refresh(spark: SparkSession, source_dir: str, out_root: str | None = None,
                        run_id: str | None = None) -> DataFrame:
     """Profiling, cleaning, both builds and reconciliation as one run.

@@ -1,21 +1,21 @@
 -- Cleaning views over the raw tables (registered as raw_<name>). One row out per row in.
 CREATE OR REPLACE TEMPORARY VIEW sqlpath_clean_customers AS
 SELECT customer_id, customer_unique_id, customer_zip_code_prefix,
-       lower(regexp_replace(customer_city, r'\A[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+\z', '')) AS customer_city,
-       upper(regexp_replace(customer_state, r'\A[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+\z', '')) AS customer_state
+       lower(sqlpath_strip(customer_city)) AS customer_city,
+       upper(sqlpath_strip(customer_state)) AS customer_state
 FROM raw_customers;
 
 CREATE OR REPLACE TEMPORARY VIEW sqlpath_clean_sellers AS
 SELECT seller_id, seller_zip_code_prefix,
-       lower(regexp_replace(seller_city, r'\A[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+\z', '')) AS seller_city,
-       upper(regexp_replace(seller_state, r'\A[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+\z', '')) AS seller_state
+       lower(sqlpath_strip(seller_city)) AS seller_city,
+       upper(sqlpath_strip(seller_state)) AS seller_state
 FROM raw_sellers;
 
 CREATE OR REPLACE TEMPORARY VIEW sqlpath_clean_geolocation AS
 SELECT geolocation_zip_code_prefix, CAST(geolocation_lat AS DOUBLE) AS geolocation_lat,
        CAST(geolocation_lng AS DOUBLE) AS geolocation_lng,
-       lower(regexp_replace(geolocation_city, r'\A[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+\z', '')) AS geolocation_city,
-       upper(regexp_replace(geolocation_state, r'\A[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+\z', '')) AS geolocation_state
+       lower(sqlpath_strip(geolocation_city)) AS geolocation_city,
+       upper(sqlpath_strip(geolocation_state)) AS geolocation_state
 FROM raw_geolocation;
 
 CREATE OR REPLACE TEMPORARY VIEW sqlpath_clean_products AS
@@ -25,7 +25,7 @@ WITH t AS (
     ON p.product_category_name = c.product_category_name
 )
 SELECT product_id, product_category_name, english AS product_category_name_english,
-       CASE WHEN regexp_replace(initcap(replace(english, '_', ' ')), r'\A[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+\z', '') = '' THEN 'Unknown'
+       CASE WHEN sqlpath_strip(initcap(replace(english, '_', ' '))) = '' THEN 'Unknown'
             ELSE initcap(replace(english, '_', ' ')) END AS product_category_label,
        CAST(product_name_lenght AS DOUBLE) AS product_name_lenght,
        CAST(product_description_lenght AS DOUBLE) AS product_description_lenght,
@@ -39,11 +39,11 @@ FROM t;
 CREATE OR REPLACE TEMPORARY VIEW sqlpath_clean_orders AS
 WITH p AS (
   SELECT order_id, customer_id, order_status,
-         CASE WHEN order_purchase_timestamp RLIKE r'\A(\d{4})-(\d{2})-(\d{2}) (\d{2}):([0-5]\d):([0-5]\d)\z' THEN try_make_timestamp_ntz(try_cast(regexp_extract(order_purchase_timestamp, r'\A(\d{4})-(\d{2})-(\d{2}) (\d{2}):([0-5]\d):([0-5]\d)\z', 1) AS INT), try_cast(regexp_extract(order_purchase_timestamp, r'\A(\d{4})-(\d{2})-(\d{2}) (\d{2}):([0-5]\d):([0-5]\d)\z', 2) AS INT), try_cast(regexp_extract(order_purchase_timestamp, r'\A(\d{4})-(\d{2})-(\d{2}) (\d{2}):([0-5]\d):([0-5]\d)\z', 3) AS INT), try_cast(regexp_extract(order_purchase_timestamp, r'\A(\d{4})-(\d{2})-(\d{2}) (\d{2}):([0-5]\d):([0-5]\d)\z', 4) AS INT), try_cast(regexp_extract(order_purchase_timestamp, r'\A(\d{4})-(\d{2})-(\d{2}) (\d{2}):([0-5]\d):([0-5]\d)\z', 5) AS INT), try_cast(regexp_extract(order_purchase_timestamp, r'\A(\d{4})-(\d{2})-(\d{2}) (\d{2}):([0-5]\d):([0-5]\d)\z', 6) AS INT)) END AS order_purchase_timestamp,
-         CASE WHEN order_approved_at RLIKE r'\A(\d{4})-(\d{2})-(\d{2}) (\d{2}):([0-5]\d):([0-5]\d)\z' THEN try_make_timestamp_ntz(try_cast(regexp_extract(order_approved_at, r'\A(\d{4})-(\d{2})-(\d{2}) (\d{2}):([0-5]\d):([0-5]\d)\z', 1) AS INT), try_cast(regexp_extract(order_approved_at, r'\A(\d{4})-(\d{2})-(\d{2}) (\d{2}):([0-5]\d):([0-5]\d)\z', 2) AS INT), try_cast(regexp_extract(order_approved_at, r'\A(\d{4})-(\d{2})-(\d{2}) (\d{2}):([0-5]\d):([0-5]\d)\z', 3) AS INT), try_cast(regexp_extract(order_approved_at, r'\A(\d{4})-(\d{2})-(\d{2}) (\d{2}):([0-5]\d):([0-5]\d)\z', 4) AS INT), try_cast(regexp_extract(order_approved_at, r'\A(\d{4})-(\d{2})-(\d{2}) (\d{2}):([0-5]\d):([0-5]\d)\z', 5) AS INT), try_cast(regexp_extract(order_approved_at, r'\A(\d{4})-(\d{2})-(\d{2}) (\d{2}):([0-5]\d):([0-5]\d)\z', 6) AS INT)) END AS order_approved_at,
-         CASE WHEN order_delivered_carrier_date RLIKE r'\A(\d{4})-(\d{2})-(\d{2}) (\d{2}):([0-5]\d):([0-5]\d)\z' THEN try_make_timestamp_ntz(try_cast(regexp_extract(order_delivered_carrier_date, r'\A(\d{4})-(\d{2})-(\d{2}) (\d{2}):([0-5]\d):([0-5]\d)\z', 1) AS INT), try_cast(regexp_extract(order_delivered_carrier_date, r'\A(\d{4})-(\d{2})-(\d{2}) (\d{2}):([0-5]\d):([0-5]\d)\z', 2) AS INT), try_cast(regexp_extract(order_delivered_carrier_date, r'\A(\d{4})-(\d{2})-(\d{2}) (\d{2}):([0-5]\d):([0-5]\d)\z', 3) AS INT), try_cast(regexp_extract(order_delivered_carrier_date, r'\A(\d{4})-(\d{2})-(\d{2}) (\d{2}):([0-5]\d):([0-5]\d)\z', 4) AS INT), try_cast(regexp_extract(order_delivered_carrier_date, r'\A(\d{4})-(\d{2})-(\d{2}) (\d{2}):([0-5]\d):([0-5]\d)\z', 5) AS INT), try_cast(regexp_extract(order_delivered_carrier_date, r'\A(\d{4})-(\d{2})-(\d{2}) (\d{2}):([0-5]\d):([0-5]\d)\z', 6) AS INT)) END AS order_delivered_carrier_date,
-         CASE WHEN order_delivered_customer_date RLIKE r'\A(\d{4})-(\d{2})-(\d{2}) (\d{2}):([0-5]\d):([0-5]\d)\z' THEN try_make_timestamp_ntz(try_cast(regexp_extract(order_delivered_customer_date, r'\A(\d{4})-(\d{2})-(\d{2}) (\d{2}):([0-5]\d):([0-5]\d)\z', 1) AS INT), try_cast(regexp_extract(order_delivered_customer_date, r'\A(\d{4})-(\d{2})-(\d{2}) (\d{2}):([0-5]\d):([0-5]\d)\z', 2) AS INT), try_cast(regexp_extract(order_delivered_customer_date, r'\A(\d{4})-(\d{2})-(\d{2}) (\d{2}):([0-5]\d):([0-5]\d)\z', 3) AS INT), try_cast(regexp_extract(order_delivered_customer_date, r'\A(\d{4})-(\d{2})-(\d{2}) (\d{2}):([0-5]\d):([0-5]\d)\z', 4) AS INT), try_cast(regexp_extract(order_delivered_customer_date, r'\A(\d{4})-(\d{2})-(\d{2}) (\d{2}):([0-5]\d):([0-5]\d)\z', 5) AS INT), try_cast(regexp_extract(order_delivered_customer_date, r'\A(\d{4})-(\d{2})-(\d{2}) (\d{2}):([0-5]\d):([0-5]\d)\z', 6) AS INT)) END AS order_delivered_customer_date,
-         CASE WHEN order_estimated_delivery_date RLIKE r'\A(\d{4})-(\d{2})-(\d{2}) (\d{2}):([0-5]\d):([0-5]\d)\z' THEN try_make_timestamp_ntz(try_cast(regexp_extract(order_estimated_delivery_date, r'\A(\d{4})-(\d{2})-(\d{2}) (\d{2}):([0-5]\d):([0-5]\d)\z', 1) AS INT), try_cast(regexp_extract(order_estimated_delivery_date, r'\A(\d{4})-(\d{2})-(\d{2}) (\d{2}):([0-5]\d):([0-5]\d)\z', 2) AS INT), try_cast(regexp_extract(order_estimated_delivery_date, r'\A(\d{4})-(\d{2})-(\d{2}) (\d{2}):([0-5]\d):([0-5]\d)\z', 3) AS INT), try_cast(regexp_extract(order_estimated_delivery_date, r'\A(\d{4})-(\d{2})-(\d{2}) (\d{2}):([0-5]\d):([0-5]\d)\z', 4) AS INT), try_cast(regexp_extract(order_estimated_delivery_date, r'\A(\d{4})-(\d{2})-(\d{2}) (\d{2}):([0-5]\d):([0-5]\d)\z', 5) AS INT), try_cast(regexp_extract(order_estimated_delivery_date, r'\A(\d{4})-(\d{2})-(\d{2}) (\d{2}):([0-5]\d):([0-5]\d)\z', 6) AS INT)) END AS order_estimated_delivery_date
+         sqlpath_time(order_purchase_timestamp) AS order_purchase_timestamp,
+         sqlpath_time(order_approved_at) AS order_approved_at,
+         sqlpath_time(order_delivered_carrier_date) AS order_delivered_carrier_date,
+         sqlpath_time(order_delivered_customer_date) AS order_delivered_customer_date,
+         sqlpath_time(order_estimated_delivery_date) AS order_estimated_delivery_date
   FROM raw_order_headers
 )
 SELECT order_id, customer_id, order_status, order_purchase_timestamp, order_approved_at,
@@ -62,22 +62,21 @@ FROM p;
 
 CREATE OR REPLACE TEMPORARY VIEW sqlpath_clean_order_items AS
 SELECT order_id, CAST(order_item_id AS INT) AS order_item_id, product_id, seller_id,
-       CASE WHEN shipping_limit_date RLIKE r'\A(\d{4})-(\d{2})-(\d{2}) (\d{2}):([0-5]\d):([0-5]\d)\z' THEN try_make_timestamp_ntz(try_cast(regexp_extract(shipping_limit_date, r'\A(\d{4})-(\d{2})-(\d{2}) (\d{2}):([0-5]\d):([0-5]\d)\z', 1) AS INT), try_cast(regexp_extract(shipping_limit_date, r'\A(\d{4})-(\d{2})-(\d{2}) (\d{2}):([0-5]\d):([0-5]\d)\z', 2) AS INT), try_cast(regexp_extract(shipping_limit_date, r'\A(\d{4})-(\d{2})-(\d{2}) (\d{2}):([0-5]\d):([0-5]\d)\z', 3) AS INT), try_cast(regexp_extract(shipping_limit_date, r'\A(\d{4})-(\d{2})-(\d{2}) (\d{2}):([0-5]\d):([0-5]\d)\z', 4) AS INT), try_cast(regexp_extract(shipping_limit_date, r'\A(\d{4})-(\d{2})-(\d{2}) (\d{2}):([0-5]\d):([0-5]\d)\z', 5) AS INT), try_cast(regexp_extract(shipping_limit_date, r'\A(\d{4})-(\d{2})-(\d{2}) (\d{2}):([0-5]\d):([0-5]\d)\z', 6) AS INT)) END AS shipping_limit_date,
-       coalesce(try_cast(round(CASE WHEN price RLIKE r'\A[+-]?\d+(\.\d+)?\z' THEN try_cast(price AS DECIMAL(38,18)) END, 2) AS DECIMAL(18,2)), CAST(0 AS DECIMAL(18,2))) AS price,
-       coalesce(try_cast(round(CASE WHEN freight_value RLIKE r'\A[+-]?\d+(\.\d+)?\z' THEN try_cast(freight_value AS DECIMAL(38,18)) END, 2) AS DECIMAL(18,2)), CAST(0 AS DECIMAL(18,2))) AS freight_value,
-       CAST(coalesce(try_cast(round(CASE WHEN price RLIKE r'\A[+-]?\d+(\.\d+)?\z' THEN try_cast(price AS DECIMAL(38,18)) END, 2) AS DECIMAL(18,2)), CAST(0 AS DECIMAL(18,2))) + coalesce(try_cast(round(CASE WHEN freight_value RLIKE r'\A[+-]?\d+(\.\d+)?\z' THEN try_cast(freight_value AS DECIMAL(38,18)) END, 2) AS DECIMAL(18,2)), CAST(0 AS DECIMAL(18,2))) AS DECIMAL(18,2)) AS line_revenue
+       sqlpath_time(shipping_limit_date) AS shipping_limit_date,
+       sqlpath_money(price) AS price, sqlpath_money(freight_value) AS freight_value,
+       CAST(sqlpath_money(price) + sqlpath_money(freight_value) AS DECIMAL(18,2)) AS line_revenue
 FROM raw_order_items;
 
 CREATE OR REPLACE TEMPORARY VIEW sqlpath_clean_payments AS
 SELECT order_id, CAST(payment_sequential AS INT) AS payment_sequential, payment_type,
-       coalesce(try_cast(CASE WHEN payment_installments RLIKE r'\A[+-]?\d+(\.\d+)?\z' THEN try_cast(payment_installments AS DECIMAL(38,18)) END AS INT), 0) AS payment_installments,
-       coalesce(try_cast(round(CASE WHEN payment_value RLIKE r'\A[+-]?\d+(\.\d+)?\z' THEN try_cast(payment_value AS DECIMAL(38,18)) END, 2) AS DECIMAL(18,2)), CAST(0 AS DECIMAL(18,2))) AS payment_value
+       coalesce(sqlpath_whole(payment_installments), 0) AS payment_installments,
+       sqlpath_money(payment_value) AS payment_value
 FROM raw_order_payments;
 
 CREATE OR REPLACE TEMPORARY VIEW sqlpath_clean_reviews AS
-SELECT review_id, order_id, try_cast(CASE WHEN review_score RLIKE r'\A[+-]?\d+(\.\d+)?\z' THEN try_cast(review_score AS DECIMAL(38,18)) END AS INT) AS review_score,
+SELECT review_id, order_id, sqlpath_whole(review_score) AS review_score,
        review_comment_title, review_comment_message,
-       CASE WHEN review_creation_date RLIKE r'\A(\d{4})-(\d{2})-(\d{2}) (\d{2}):([0-5]\d):([0-5]\d)\z' THEN try_make_timestamp_ntz(try_cast(regexp_extract(review_creation_date, r'\A(\d{4})-(\d{2})-(\d{2}) (\d{2}):([0-5]\d):([0-5]\d)\z', 1) AS INT), try_cast(regexp_extract(review_creation_date, r'\A(\d{4})-(\d{2})-(\d{2}) (\d{2}):([0-5]\d):([0-5]\d)\z', 2) AS INT), try_cast(regexp_extract(review_creation_date, r'\A(\d{4})-(\d{2})-(\d{2}) (\d{2}):([0-5]\d):([0-5]\d)\z', 3) AS INT), try_cast(regexp_extract(review_creation_date, r'\A(\d{4})-(\d{2})-(\d{2}) (\d{2}):([0-5]\d):([0-5]\d)\z', 4) AS INT), try_cast(regexp_extract(review_creation_date, r'\A(\d{4})-(\d{2})-(\d{2}) (\d{2}):([0-5]\d):([0-5]\d)\z', 5) AS INT), try_cast(regexp_extract(review_creation_date, r'\A(\d{4})-(\d{2})-(\d{2}) (\d{2}):([0-5]\d):([0-5]\d)\z', 6) AS INT)) END AS review_creation_date,
-       CASE WHEN review_answer_timestamp RLIKE r'\A(\d{4})-(\d{2})-(\d{2}) (\d{2}):([0-5]\d):([0-5]\d)\z' THEN try_make_timestamp_ntz(try_cast(regexp_extract(review_answer_timestamp, r'\A(\d{4})-(\d{2})-(\d{2}) (\d{2}):([0-5]\d):([0-5]\d)\z', 1) AS INT), try_cast(regexp_extract(review_answer_timestamp, r'\A(\d{4})-(\d{2})-(\d{2}) (\d{2}):([0-5]\d):([0-5]\d)\z', 2) AS INT), try_cast(regexp_extract(review_answer_timestamp, r'\A(\d{4})-(\d{2})-(\d{2}) (\d{2}):([0-5]\d):([0-5]\d)\z', 3) AS INT), try_cast(regexp_extract(review_answer_timestamp, r'\A(\d{4})-(\d{2})-(\d{2}) (\d{2}):([0-5]\d):([0-5]\d)\z', 4) AS INT), try_cast(regexp_extract(review_answer_timestamp, r'\A(\d{4})-(\d{2})-(\d{2}) (\d{2}):([0-5]\d):([0-5]\d)\z', 5) AS INT), try_cast(regexp_extract(review_answer_timestamp, r'\A(\d{4})-(\d{2})-(\d{2}) (\d{2}):([0-5]\d):([0-5]\d)\z', 6) AS INT)) END AS review_answer_timestamp,
-       coalesce(regexp_replace(review_comment_message, r'\A[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+\z', '') <> '', false) AS has_review_comment
+       sqlpath_time(review_creation_date) AS review_creation_date,
+       sqlpath_time(review_answer_timestamp) AS review_answer_timestamp,
+       coalesce(sqlpath_strip(review_comment_message) <> '', false) AS has_review_comment
 FROM raw_order_reviews;

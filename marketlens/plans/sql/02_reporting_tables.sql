@@ -31,59 +31,49 @@ SELECT p.order_id, p.payment_sequential, p.payment_type, p.payment_installments,
        o.order_status, o.order_purchase_timestamp, o.purchase_month
 FROM sqlpath_clean_payments p LEFT JOIN sqlpath_clean_orders o ON p.order_id = o.order_id;
 
+-- Lines, payments and reviews of an order are gathered in one grouping; each row carries one of the three.
 CREATE OR REPLACE TEMPORARY VIEW sqlpath_fact_orders AS
-WITH item_totals AS (
-  SELECT order_id,
-         CAST(sum(price) AS DECIMAL(28,2)) AS item_price_total,
-         CAST(sum(freight_value) AS DECIMAL(28,2)) AS freight_total,
-         CAST(sum(line_revenue) AS DECIMAL(28,2)) AS total_revenue,
-         count(order_item_id) AS order_item_count,
-         count(DISTINCT product_id) AS unique_product_count,
-         count(DISTINCT seller_id) AS unique_seller_count,
-         count_if(missing_product_category_flag) AS missing_product_category_count
-  FROM sqlpath_fact_order_items GROUP BY order_id
-), payment_totals AS (
-  SELECT order_id, CAST(sum(payment_value) AS DECIMAL(28,2)) AS payment_total,
-         count(payment_sequential) AS payment_count,
-         max(payment_installments) AS max_payment_installments,
-         listagg(DISTINCT payment_type, ', ') WITHIN GROUP (ORDER BY payment_type) AS payment_methods
-  FROM sqlpath_clean_payments GROUP BY order_id
-), review_totals AS (
-  SELECT order_id, CAST(avg(review_score) AS DOUBLE) AS avg_review_score, count(*) AS review_count,
-         coalesce(bool_or(has_review_comment), false) AS has_review_comment
-  FROM sqlpath_clean_reviews GROUP BY order_id
-), joined AS (
-  SELECT o.*, c.customer_unique_id, c.customer_city, c.customer_state,
-         coalesce(i.item_price_total, CAST(0 AS DECIMAL(28,2))) AS item_price_total,
-         coalesce(i.freight_total, CAST(0 AS DECIMAL(28,2))) AS freight_total,
-         coalesce(i.total_revenue, CAST(0 AS DECIMAL(28,2))) AS total_revenue,
-         coalesce(pt.payment_total, CAST(0 AS DECIMAL(28,2))) AS payment_total,
-         coalesce(i.order_item_count, 0) AS order_item_count,
-         coalesce(i.unique_product_count, 0) AS unique_product_count,
-         coalesce(i.unique_seller_count, 0) AS unique_seller_count,
-         coalesce(i.missing_product_category_count, 0) AS missing_product_category_count,
-         coalesce(pt.payment_count, 0) AS payment_count, pt.payment_methods,
-         coalesce(pt.max_payment_installments, 0) AS max_payment_installments,
-         r.avg_review_score, coalesce(r.review_count, 0) AS review_count,
-         coalesce(r.has_review_comment, false) AS has_review_comment
-  FROM sqlpath_clean_orders o
-  LEFT JOIN sqlpath_clean_customers c ON o.customer_id = c.customer_id
-  LEFT JOIN item_totals i ON o.order_id = i.order_id
-  LEFT JOIN payment_totals pt ON o.order_id = pt.order_id
-  LEFT JOIN review_totals r ON o.order_id = r.order_id
+WITH activity AS (
+  SELECT order_id, struct(order_item_id, product_id, seller_id, price, freight_value, line_revenue,
+                          missing_product_category_flag) AS line, NULL AS payment, NULL AS review
+  FROM sqlpath_fact_order_items
+  UNION ALL
+  SELECT order_id, NULL, struct(payment_sequential, payment_type, payment_installments, payment_value), NULL
+  FROM sqlpath_clean_payments
+  UNION ALL
+  SELECT order_id, NULL, NULL, struct(review_score, has_review_comment) FROM sqlpath_clean_reviews
+), totals AS (
+  SELECT order_id AS total_of,
+         sum(line.price) AS prices, sum(line.freight_value) AS freights, sum(line.line_revenue) AS revenue,
+         count(line.order_item_id) AS lines, size(collect_set(line.product_id)) AS products,
+         size(collect_set(line.seller_id)) AS sellers, count_if(line.missing_product_category_flag) AS unnamed,
+         sum(payment.payment_value) AS paid, count(payment.payment_sequential) AS payments,
+         max(payment.payment_installments) AS installments,
+         CASE WHEN count(payment.payment_type) > 0
+              THEN array_join(sort_array(collect_set(payment.payment_type)), ', ') END AS methods,
+         avg(review.review_score) AS score, count(review) AS reviews, bool_or(review.has_review_comment) AS commented
+  FROM activity GROUP BY order_id
 )
-SELECT order_id, customer_id, customer_unique_id, customer_city, customer_state, order_status,
-       order_purchase_timestamp, purchase_date, purchase_month, order_approved_at,
-       order_delivered_carrier_date, order_delivered_customer_date, order_estimated_delivery_date,
-       is_delivered, delivery_days, estimated_delivery_days, days_late, is_late_delivery,
-       item_price_total, freight_total, total_revenue, payment_total,
-       CAST(payment_total - total_revenue AS DECIMAL(28,2)) AS payment_order_variance,
-       CAST(abs(payment_total - total_revenue) AS DECIMAL(28,2)) AS payment_variance_abs,
-       abs(payment_total - total_revenue) > CAST(0.05 AS DECIMAL(10,2)) AS has_payment_variance_flag,
-       order_item_count, unique_product_count, unique_seller_count, missing_product_category_count,
-       payment_count, payment_methods, max_payment_installments, avg_review_score, review_count,
-       has_review_comment, CAST(total_revenue AS DOUBLE) AS average_order_value
-FROM joined;
+SELECT o.order_id, o.customer_id, c.customer_unique_id, c.customer_city, c.customer_state, o.order_status,
+       o.order_purchase_timestamp, o.purchase_date, o.purchase_month, o.order_approved_at,
+       o.order_delivered_carrier_date, o.order_delivered_customer_date, o.order_estimated_delivery_date,
+       o.is_delivered, o.delivery_days, o.estimated_delivery_days, o.days_late, o.is_late_delivery,
+       CAST(coalesce(prices, 0) AS DECIMAL(28,2)) AS item_price_total,
+       CAST(coalesce(freights, 0) AS DECIMAL(28,2)) AS freight_total,
+       CAST(coalesce(revenue, 0) AS DECIMAL(28,2)) AS total_revenue,
+       CAST(coalesce(paid, 0) AS DECIMAL(28,2)) AS payment_total,
+       CAST(coalesce(paid, 0) - coalesce(revenue, 0) AS DECIMAL(28,2)) AS payment_order_variance,
+       CAST(abs(coalesce(paid, 0) - coalesce(revenue, 0)) AS DECIMAL(28,2)) AS payment_variance_abs,
+       abs(coalesce(paid, 0) - coalesce(revenue, 0)) > 0.05 AS has_payment_variance_flag,
+       coalesce(lines, 0) AS order_item_count, CAST(coalesce(products, 0) AS BIGINT) AS unique_product_count,
+       CAST(coalesce(sellers, 0) AS BIGINT) AS unique_seller_count, coalesce(unnamed, 0) AS missing_product_category_count,
+       coalesce(payments, 0) AS payment_count, methods AS payment_methods,
+       coalesce(installments, 0) AS max_payment_installments, score AS avg_review_score,
+       coalesce(reviews, 0) AS review_count, coalesce(commented, false) AS has_review_comment,
+       CAST(coalesce(revenue, 0) AS DOUBLE) AS average_order_value
+FROM sqlpath_clean_orders o
+LEFT JOIN totals ON order_id = total_of
+LEFT JOIN sqlpath_clean_customers c ON o.customer_id = c.customer_id;
 
 CREATE OR REPLACE TEMPORARY VIEW sqlpath_fact_delivery_performance AS
 SELECT order_id, customer_id, customer_state, order_status, purchase_month, order_purchase_timestamp,

@@ -52,10 +52,10 @@ def build_sql_layer(spark: SparkSession, raw: Mapping[str, DataFrame],
     register_views(raw, prefix="raw_")
     for statement in statements():
         spark.sql(statement)
-        view = re.search(r"VIEW (\w+)", statement)[1]
-        name = view.removeprefix(VIEW_PREFIX)
+        view = re.match(r"CREATE OR REPLACE TEMPORARY VIEW (\w+)", statement)
+        name = view and view[1].removeprefix(VIEW_PREFIX)
         if save and name in CURATED_VIEWS:
-            save(name, spark.table(view)).createOrReplaceTempView(view)
+            save(name, spark.table(view[1])).createOrReplaceTempView(view[1])
     tables = {name: spark.table(VIEW_PREFIX + name) for name in CURATED_VIEWS}
     return LazyTables((*CURATED_VIEWS, "data_quality_issues"), lambda name: tables[name] if name in tables
                       else data_quality_issues(tables["rule_violations"], issue_prefix))

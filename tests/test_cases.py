@@ -157,3 +157,52 @@ def test_empty_tables_give_zero_totals(spark):
     assert totals["average_order_value"] is None
     assert totals["data_quality_issue_count"] == 0
     assert kpi.monthly_kpi_summary(orders, items).count() == 0
+
+
+def test_numbers_are_rounded_and_truncated_once(spark):
+    nines = "0.99999999999999999999999"
+    raw = frames(spark, order_items=[line("o1", 1, "0.00499999999999999999999", "-0.005"), line("o1", 2, "+7", "1.2345e3")],
+                 order_payments=[payment("o1", 1, "card", "9" * 30, nines), payment("o1", 2, "card", "0.995", "-2.7")],
+                 order_reviews=[review("r1", "o1", nines)])
+    c = clean.clean_all(raw)
+    lines = sorted((r.price, r.freight_value) for r in c["clean_order_items"].collect())
+    assert lines == [(Decimal("0.00"), Decimal("-0.01")), (Decimal("7.00"), Decimal("0.00"))]
+    pays = [(r.payment_installments, r.payment_value) for r in c["clean_payments"].orderBy("payment_sequential").collect()]
+    assert pays == [(0, Decimal("0.00")), (-2, Decimal("1.00"))]
+    assert c["clean_reviews"].first().review_score == 0
+    listed = {(r.source_table, r.record_part, r.field_name, r.raw_value) for r in clean.discarded_values(raw).collect()}
+    assert listed == {("order_items", "2", "freight_value", "1.2345e3"), ("order_payments", "1", "payment_value", "9" * 30)}
+
+
+def test_discarded_values_keep_their_text(spark):
+    raw = frames(spark, order_headers=[order("o1", purchase=" ", receipt=None, estimate="2017-02-30 00:00:00")],
+                 order_items=[line("o1", 1, "0.00", "")], order_payments=[payment("o1", 1, "card", "12abc", "2.7")],
+                 order_reviews=[review("r1", "o1", "five"), review("r1", "o1", "five"), review("r2", "o1", None)])
+    listed = sorted(map(tuple, clean.discarded_values(raw).collect()), key=str)
+    assert listed == sorted([
+        ("order_headers", "o1", None, "order_purchase_timestamp", " "),
+        ("order_headers", "o1", None, "order_estimated_delivery_date", "2017-02-30 00:00:00"),
+        ("order_items", "o1", "1", "freight_value", ""), ("order_payments", "o1", "1", "payment_value", "12abc"),
+        ("order_reviews", "r1", "o1", "review_score", "five"), ("order_reviews", "r1", "o1", "review_score", "five")], key=str)
+
+
+def test_inferred_types_keep_every_number(spark):
+    df = spark.createDataFrame([("1", "1" * 25, "1.5", "x"), ("2", "3", None, "4")], "a string, b string, c string, d string")
+    typed = profile.infer_types(df)
+    assert [f.dataType.simpleString() for f in typed.schema] == ["bigint", "string", "double", "string"]
+    assert sorted(typed.collect()) == [(1, "1" * 25, 1.5, "x"), (2, "3", None, "4")]
+
+
+def test_unmatched_rows_count_copies(spark):
+    kind = "k string, x double, issue_id string"
+    left = {"t": spark.createDataFrame([("a", 1.0, "DQ-1")] * 3 + [("b", 0.1 + 0.2, "DQ-2"), (None, None, None)], kind),
+            "u": spark.createDataFrame([("same", 2.0, "DQ-3")], kind)}
+    right = {"t": spark.createDataFrame([("a", 1.0, "DQ-SQL-1"), ("b", 0.3, "DQ-SQL-2"), (None, None, None), ("c", 5.0, None)], kind),
+             "u": spark.createDataFrame([("same", 2.5, "DQ-SQL-3")], kind)}
+    rows = [reconcile.unmatched_rows(n, left[n], right[n]) for n in left]
+    found = rows[0].union(rows[1])
+    report = sorted(map(tuple, reconcile.compare_rows(left, right, found).collect()))
+    assert report == [("t", 5, 4, 2, 1, "Review"), ("u", 1, 1, 1, 1, "Review")]
+    assert ("t", "right", 1, '{"k":"c","x":5.0,"issue_id":null}') in map(tuple, found.collect())
+    same = reconcile.compare_rows(left, left, reconcile.unmatched_rows("t", left["t"], left["t"]))
+    assert {r.status for r in same.collect()} == {"Pass"}
