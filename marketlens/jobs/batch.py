@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.jobs.context import Layers
-from marketlens.operators import approx, geo, kpi, model, profile, quality, risk_model
+from marketlens.operators import approx, clean, customers, feedback, geo, kpi, model, profile, quality, risk_model
 from marketlens.session import new_run_id, output_root
+from marketlens.sources.store import RunPublisher
 
 
 def _cleaned(name: str):
@@ -315,3 +316,39 @@ def review_response_times(spark: SparkSession, source_dir: str) -> DataFrame:
 def repeat_purchase_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
     return kpi.repeat_purchase_cohorts(Layers(spark, source_dir).orders(
         "customer_unique_id", "order_purchase_timestamp"))
+
+
+def discarded_value_log(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw values that cleaning replaces by null or zero."""
+    return clean.discarded_values(_raw(spark, source_dir))
+
+
+def customer_address_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish dated postal prefixes and, beside them, the orders that date none; return the former."""
+    c = Layers(spark, source_dir).cleaned
+    dated = customers.dated_addresses(c["clean_orders"], c["clean_customers"])
+    pub = RunPublisher(spark, output_root(spark, "address_history"), new_run_id())
+    pub.write("undated_orders", customers.undated_orders(dated))
+    history = pub.write("address_history", customers.address_history(dated))
+    pub.commit()
+    return history
+
+
+def customer_city_demand(spark: SparkSession, source_dir: str) -> DataFrame:
+    layers = Layers(spark, source_dir)
+    return customers.city_demand(layers.orders("customer_state", "customer_city", "total_revenue"),
+                                 layers.cleaned["clean_customers"], layers.cleaned["clean_geolocation"])
+
+
+def late_delivery_causes(spark: SparkSession, source_dir: str) -> DataFrame:
+    c = Layers(spark, source_dir).cleaned
+    return feedback.late_delivery_causes(c["clean_orders"], c["clean_order_items"])
+
+
+def seller_response_to_late_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
+    return feedback.response_to_late_deliveries(seller_monthly_scorecard(spark, source_dir),
+                                                monthly_kpi_summary(spark, source_dir))
+
+
+def review_word_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    return feedback.review_word_scores(Layers(spark, source_dir).cleaned["clean_reviews"])

@@ -7,19 +7,24 @@ a keyed change log. Reading a table takes, for every key, the rows of the
 latest batch that touched it (merge on read), so a key whose rows vanish is
 retracted by its touch alone. Every write is once per batch id, so replaying
 a batch after a stop changes nothing.
+
+Raw rows lie in folders by a hash of their order or product id. A batch reads
+only the folders of the ids it names, so a small late batch costs little
+however much has been received before.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from marketlens.operators import clean, kpi, model, quality
-from marketlens.sources.store import read_markers, write_marker, write_once
+from marketlens.sources.store import read_markers, read_partitioned, write_marker, write_once
 from marketlens.sources.tables import RAW_SCHEMAS, read_raw_table
 
 EPOCH = "_batch"
@@ -29,10 +34,6 @@ def batch_key(batch_id: int) -> str:
     return f"{int(batch_id):012d}"
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
-    return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
-
-
 class KeyedLog:
     """Rows of a table keyed by ``keys``, replaced per key by later batches."""
 
@@ -71,38 +72,59 @@ ROW_KEYS = {
     "order_payments": ["order_id", "payment_sequential"], "products": ["product_id"],
 }
 
+#: Folders that the rows of a batch are dealt to. Fixed for the life of a store.
+BUCKETS = 64
+BUCKET = "_bucket"
+
+
+def _bucket(id_col: str) -> Column:
+    return F.pmod(F.xxhash64(id_col), F.lit(BUCKETS)).cast("int")
+
+
+class Keys(NamedTuple):
+    """Record ids, and the buckets that hold all their rows."""
+
+    ids: DataFrame
+    column: str
+    buckets: list[int]
+
+    @staticmethod
+    def of(rows: DataFrame, column: str) -> Keys:
+        ids = rows.select(column).distinct()
+        return Keys(ids, column, sorted(r[0] for r in ids.select(_bucket(column)).distinct().collect()))
+
 
 class RawAccumulator:
-    """Raw rows received so far, one write-once folder per table and batch."""
+    """Raw rows received so far, one write-once folder per table and batch, divided by bucket."""
 
     def __init__(self, spark: SparkSession, root: str, static_dir: str | None = None):
         self.spark, self.root, self.static_dir = spark, root.rstrip("/"), static_dir
 
     def add(self, batch_id: int, tables: Mapping[str, DataFrame]) -> None:
         for name, df in tables.items():
-            key = batch_key(batch_id)
-            write_once(df.select(*RAW_SCHEMAS[name].fieldNames()).withColumn(EPOCH, F.lit(key)),
-                       self.root, f"raw-{name}", key)
-
-    def versions(self, name: str) -> DataFrame:
-        """Every row received, with the batch that brought it."""
-        paths = [p for p, _ in read_markers(self.spark, self.root, f"raw-{name}").values()]
-        if not paths:
-            return self.spark.createDataFrame([], RAW_SCHEMAS[name]).withColumn(EPOCH, F.lit(""))
-        schema = StructType([*RAW_SCHEMAS[name].fields, StructField(EPOCH, StringType())])
-        return self.spark.read.schema(schema).parquet(*paths)
-
-    def table(self, name: str, streamed: bool = True, ids: DataFrame | None = None,
-              id_col: str = "order_id") -> DataFrame:
-        """The current rows, of the records in ``ids`` alone if they are given."""
-        rows = self.versions(name) if streamed else read_raw_table(self.spark, self.static_dir, name)
-        if ids is not None:
-            rows = _semi(rows, ids, id_col)
-        if streamed and name in ROW_KEYS:
+            key, id_col = batch_key(batch_id), "product_id" if name == "products" else "order_id"
+            rows = df.select(*RAW_SCHEMAS[name].fieldNames(), F.lit(key).alias(EPOCH), _bucket(id_col).alias(BUCKET))
+            # Rebalancing gives small buckets one file each and splits those of a large batch.
+            write_once(rows.hint("rebalance", F.col(BUCKET)), self.root, f"raw-{name}", key, partition_by=[BUCKET])
+
+    def versions(self, name: str, keys: Keys) -> DataFrame:
+        """Every row received for these records, with the batch that brought it."""
+        schema = StructType([*RAW_SCHEMAS[name].fields, StructField(EPOCH, StringType()), StructField(BUCKET, IntegerType())])
+        rows = read_partitioned(self.spark, self.root, f"raw-{name}", schema).filter(F.col(BUCKET).isin(keys.buckets)).drop(BUCKET)
+        return _semi(rows, keys.ids, keys.column)
+
+    def table(self, name: str, keys: Keys) -> DataFrame:
+        """The current rows of these records."""
+        rows = self.versions(name, keys)
+        if name in ROW_KEYS:
             newest = F.max(EPOCH).over(Window.partitionBy(*ROW_KEYS[name]))
             rows = rows.withColumn("_newest", newest).filter(F.col(EPOCH) == F.col("_newest")).drop("_newest")
         return rows.drop(EPOCH)
 
+    def static(self, name: str) -> DataFrame:
+        """A table that does not arrive in batches."""
+        return read_raw_table(self.spark, self.static_dir, name)
+
     def applied(self, batch_id: int) -> bool:
         return batch_key(batch_id) in read_markers(self.spark, self.root, "applied")
 
@@ -110,11 +132,11 @@ class RawAccumulator:
         write_marker(self.spark, self.root, "applied", batch_key(batch_id), "", "batch")
 
 
-def _touched_orders(batch: Mapping[str, DataFrame]) -> DataFrame:
-    """Order ids named by any row of the batch."""
+def _touched_orders(batch: Mapping[str, DataFrame]) -> Keys:
+    """Orders named by any row of the batch."""
     ids = [df.select("order_id") for name, df in batch.items()
            if name in ("order_headers", "order_items", "order_payments", "order_reviews")]
-    return reduce(lambda a, b: a.unionByName(b), ids).distinct()
+    return Keys.of(reduce(lambda a, b: a.unionByName(b), ids), "order_id")
 
 
 def _semi(df: DataFrame, ids: DataFrame, key: str = "order_id") -> DataFrame:
@@ -122,76 +144,78 @@ def _semi(df: DataFrame, ids: DataFrame, key: str = "order_id") -> DataFrame:
     return df.join(right, df[key] == right["_sid"], "left_semi")
 
 
-def _orders_subset_facts(acc: RawAccumulator, order_ids: DataFrame,
-                         streamed: frozenset[str]) -> tuple[DataFrame, DataFrame]:
-    """fact_orders and fact_order_items restricted to ``order_ids``."""
-    def raw(name, ids=None):
-        return acc.table(name, name in streamed, ids)
-    orders = clean.clean_orders(raw("order_headers", order_ids))
-    items = clean.clean_order_items(raw("order_items", order_ids))
-    pays = clean.clean_payments(raw("order_payments", order_ids))
-    revs = clean.clean_reviews(raw("order_reviews", order_ids))
-    customers = clean.clean_customers(raw("customers"))
-    products = clean.clean_products(raw("products"), raw("category_translation"))
-    sellers = clean.clean_sellers(raw("sellers"))
-    fitems = model.fact_order_items(items, orders, customers, products, sellers)
-    forders = model.fact_orders(orders, customers, fitems, pays, revs)
+def _order_facts(acc: RawAccumulator, keys: Keys, streamed: frozenset[str]) -> tuple[DataFrame, DataFrame]:
+    """fact_orders and fact_order_items restricted to these orders."""
+    def raw(name):
+        if name in streamed:
+            return acc.table(name, keys)
+        rows = acc.static(name)
+        return _semi(rows, keys.ids) if "order_id" in rows.columns else rows
+    orders = clean.clean_orders(raw("order_headers"))
+    items = clean.clean_order_items(raw("order_items"))
+    customers = clean.clean_customers(acc.static("customers"))
+    products = clean.clean_products(acc.static("products"), acc.static("category_translation"))
+    fitems = model.fact_order_items(items, orders, customers, products, clean.clean_sellers(acc.static("sellers")))
+    forders = model.fact_orders(orders, customers, fitems, clean.clean_payments(raw("order_payments")),
+                                clean.clean_reviews(raw("order_reviews")))
     return forders, fitems
 
 
 class MonthlyKpiStore:
-    """The monthly KPI table kept current by replacing touched months."""
+    """The monthly KPI table kept current by replacing touched months.
+
+    What an order adds to its month is kept in a folder per month. A batch recomputes the orders it names
+    and then reads the months they are in or have left, and no other.
+    """
 
     STREAMED = frozenset({"order_headers", "order_items", "order_payments", "order_reviews"})
 
     def __init__(self, spark: SparkSession, root: str, static_dir: str):
-        self.spark = spark
-        self.acc = RawAccumulator(spark, f"{root}/raw", static_dir)
+        self.spark, self.root = spark, root.rstrip("/")
+        self.acc = RawAccumulator(spark, f"{self.root}/raw", static_dir)
         self.log = KeyedLog(spark, root, "monthly_kpi_summary", ["purchase_month"])
-        # Lines whose order has not arrived, kept per order id: only ids named
-        # by a batch are re-checked, so the cost follows the batch size.
-        self.orphans = KeyedLog(spark, root, "orphan_lines", ["order_id"])
 
     def apply(self, batch_id: int, batch: Mapping[str, DataFrame]) -> None:
         if self.acc.applied(batch_id):
             return
         self.acc.add(batch_id, batch)
-        touched_ids = _touched_orders(batch)
-        self._update_orphans(batch_id, touched_ids)
-        all_orders = clean.clean_orders(self.acc.table("order_headers"))
-        # An order that moved to another month touches the month it left as well.
-        months = clean.clean_orders(_semi(self.acc.versions("order_headers"), touched_ids)).select(
-            "purchase_month").unionByName(
-            self.spark.createDataFrame([(None,)], "purchase_month string")).distinct()
-        # Months are few (one per calendar month), so the touched set is small.
-        in_months = all_orders.join(
-            months.withColumnRenamed("purchase_month", "_m"),
-            all_orders["purchase_month"].eqNullSafe(F.col("_m")), "left_semi")
-        forders, fitems = _orders_subset_facts(self.acc, in_months.select("order_id"),
-                                               self.STREAMED)
-        orphan_lines = self._orphan_facts()
-        fitems = fitems.unionByName(orphan_lines)
-        self.log.append(batch_id, months, kpi.monthly_kpi_summary(forders, fitems))
+        touched = _touched_orders(batch)
+        shares = self._shares(touched).withColumn(EPOCH, F.lit(batch_key(batch_id)))
+        write_once(shares.hint("rebalance", F.col("purchase_month")), self.root, "order_shares", batch_key(batch_id),
+                   partition_by=["purchase_month"])
+        stored = read_partitioned(self.spark, self.root, "order_shares", shares.schema)
+        months = stored.filter(F.col(EPOCH) == batch_key(batch_id)).select("purchase_month").distinct()
+        # One value per calendar month at most.
+        self.log.append(batch_id, months, self._summary(stored, [r[0] for r in months.collect()]))
         self.acc.mark_applied(batch_id)
 
-    def _update_orphans(self, batch_id: int, touched_ids: DataFrame) -> None:
-        lines = self.acc.table("order_items", ids=touched_ids)
-        orders = self.acc.table("order_headers", ids=touched_ids).select(
-            F.col("order_id").alias("_o"))
-        still_orphan = lines.join(orders, lines["order_id"] == orders["_o"], "left_anti")
-        self.orphans.append(batch_id, touched_ids, still_orphan)
-
-    def _orphan_facts(self) -> DataFrame:
-        """Line facts of the current orphan lines (they fall in the null month)."""
-        raw = self.acc
-        lines = self.orphans.current().select(*RAW_SCHEMAS["order_items"].fieldNames())
-        no_orders = clean.clean_orders(raw.table("order_headers").limit(0))
-        return model.fact_order_items(
-            clean.clean_order_items(lines), no_orders,
-            clean.clean_customers(raw.table("customers", False)),
-            clean.clean_products(raw.table("products", False),
-                                 raw.table("category_translation", False)),
-            clean.clean_sellers(raw.table("sellers", False)))
+    def _shares(self, touched: Keys) -> DataFrame:
+        """What each touched order adds to its month, and an empty share for the months it has left.
+
+        Lines whose order has not arrived count in the null month until it does.
+        """
+        forders, fitems = _order_facts(self.acc, touched, self.STREAMED)
+        sellers = fitems.groupBy(F.col("order_id").alias("_order"), F.col("purchase_month").alias("_month")).agg(
+            F.collect_set("seller_id").alias("sellers"))
+        fact = forders.select("order_id", "purchase_month", F.struct(*kpi.MONTHLY_ORDER_INPUTS).alias("fact"))
+        headers, lines = (self.acc.versions(name, touched) for name in ("order_headers", "order_items"))
+        arrival = headers.groupBy(F.col("order_id").alias("_header")).agg(F.min(EPOCH).alias("_arrived"))
+        early = lines.join(arrival, F.col("order_id") == F.col("_header"), "left").filter(
+            F.col("_arrived").isNull() | (F.col(EPOCH) < F.col("_arrived"))).select("order_id", F.lit(None).cast("string"))
+        places = clean.clean_orders(headers).select("order_id", "purchase_month").union(early).distinct()
+        same = places["order_id"].eqNullSafe(fact["order_id"]) & places["purchase_month"].eqNullSafe(fact["purchase_month"])
+        held = places["order_id"].eqNullSafe(F.col("_order")) & places["purchase_month"].eqNullSafe(F.col("_month"))
+        return places.join(fact, same, "left").join(sellers, held, "left").select(
+            places["order_id"], "fact", "sellers", places["purchase_month"])
+
+    def _summary(self, shares: DataFrame, months: list[str | None]) -> DataFrame:
+        month = F.col("purchase_month")
+        wanted = month.isin([m for m in months if m is not None])
+        shares = shares.filter(wanted | month.isNull() if None in months else wanted)
+        newest = F.max(EPOCH).over(Window.partitionBy("purchase_month", "order_id"))
+        shares = shares.withColumn("_newest", newest).filter(F.col(EPOCH) == F.col("_newest"))
+        return kpi.monthly_kpi_summary(shares.filter("fact is not null").select("fact.*"),
+                                       shares.select("purchase_month", F.explode("sellers").alias("seller_id")))
 
     def current(self) -> DataFrame:
         return self.log.current().select(*kpi.MONTHLY_KPI_COLUMNS).orderBy(
@@ -213,8 +237,8 @@ class FactOrdersStore:
             return
         self.acc.add(batch_id, batch)
         touched = _touched_orders(batch)
-        forders, _ = _orders_subset_facts(self.acc, touched, self.STREAMED)
-        self.log.append(batch_id, touched, forders)
+        forders, _ = _order_facts(self.acc, touched, self.STREAMED)
+        self.log.append(batch_id, touched.ids, forders)
         self.acc.mark_applied(batch_id)
 
     def current(self) -> DataFrame:
@@ -245,20 +269,19 @@ class IssueLogStore:
         touched = []
         order_batch = {k: v for k, v in batch.items() if k != "products"}
         if order_batch:
-            ids = _touched_orders(order_batch)
-            forders, _ = _orders_subset_facts(acc, ids, self.STREAMED)
+            orders = _touched_orders(order_batch)
+            forders, _ = _order_facts(acc, orders, self.STREAMED)
             frames.append(quality.order_rules(forders))
-            touched.append(ids.select(F.lit("orders").alias("source_table"),
+            touched.append(orders.ids.select(F.lit("orders").alias("source_table"),
                                       F.col("order_id").alias("record_id")))
         if "products" in batch:
-            pids = batch["products"].select("product_id").distinct()
-            prods = clean.clean_products(acc.table("products", ids=pids, id_col="product_id"),
-                                         acc.table("category_translation", False))
+            products = Keys.of(batch["products"], "product_id")
+            prods = clean.clean_products(acc.table("products", products), acc.static("category_translation"))
             frames.append(quality.dq_missing_category(prods))
-            touched.append(pids.select(F.lit("products").alias("source_table"),
+            touched.append(products.ids.select(F.lit("products").alias("source_table"),
                                        F.col("product_id").alias("record_id")))
         if batch_id == 0 or not read_markers(self.spark, acc.root, "geolocation-done"):
-            geo = clean.clean_geolocation(acc.table("geolocation", False))
+            geo = clean.clean_geolocation(acc.static("geolocation"))
             frames.append(quality.dq_duplicate_geolocation(geo))
             touched.append(self.spark.createDataFrame(
                 [("geolocation", "table_summary")], "source_table string, record_id string"))
@@ -287,9 +310,9 @@ class PaymentReconciliationStore:
         if self.acc.applied(batch_id):
             return
         self.acc.add(batch_id, batch)
-        ids = _touched_orders(batch)
-        forders, _ = _orders_subset_facts(self.acc, ids, self.STREAMED)
-        self.log.append(batch_id, ids, model.order_payment_variance(forders))
+        touched = _touched_orders(batch)
+        forders, _ = _order_facts(self.acc, touched, self.STREAMED)
+        self.log.append(batch_id, touched.ids, model.order_payment_variance(forders))
         self.acc.mark_applied(batch_id)
 
     def current(self) -> DataFrame:

@@ -16,6 +16,7 @@ from datetime import datetime, timezone
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 MARKER_SCHEMA = "key string, path string, format string, written_at string"
 
@@ -78,7 +79,10 @@ def write_once(df: DataFrame, root: str, group: str, key: str, fmt: str = "parqu
         done = committed if committed is not None else read_markers(spark, root, group)
         if key in done:
             return done[key][0]
-    path = f"{root.rstrip('/')}/{group}/{_safe(key)}/attempt-{uuid.uuid4().hex[:12]}"
+    attempt = uuid.uuid4().hex[:12]
+    # Folders named like partition columns let one scan read several keys and skip partitions of each.
+    folder = f"_key={_safe(key)}/_attempt={attempt}" if partition_by else f"{_safe(key)}/attempt-{attempt}"
+    path = f"{root.rstrip('/')}/{group}/{folder}"
     writer = df.write.mode("errorifexists").format(fmt)
     for k, v in (options or {}).items():
         writer = writer.option(k, v)
@@ -111,6 +115,15 @@ def read_committed(spark: SparkSession, root: str, group: str, key: str,
     return _read_path(spark, path, fmt, schema, options)
 
 
+def read_partitioned(spark: SparkSession, root: str, group: str, schema: StructType) -> DataFrame:
+    """All committed tables of ``group``, written with the same ``partition_by``, as one table."""
+    paths = [path for path, _ in read_markers(spark, root, group).values()]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    reader = spark.read.schema(schema).option("basePath", f"{root.rstrip('/')}/{group}")
+    return reader.parquet(*paths).select(*schema.fieldNames())
+
+
 class RunPublisher:
     """Publishes the tables of one run and makes them current together.
 

@@ -1,10 +1,13 @@
 """Incremental stores retract results that later rows clear, and replays change nothing."""
 
+import glob
 import os
 
 from pyspark.sql import functions as F
 
-from marketlens.plans.incremental import FactOrdersStore, IssueLogStore, KeyedLog, PaymentReconciliationStore
+from marketlens.plans.incremental import (FactOrdersStore, IssueLogStore, KeyedLog, Keys, MonthlyKpiStore,
+                                          PaymentReconciliationStore, RawAccumulator)
+from marketlens.sources.store import read_markers
 from tests.cases import PRODUCT, TRANSLATION, frames, line, order, payment
 
 
@@ -69,3 +72,36 @@ def test_reader_between_two_writes_sees_the_batch_before(spark, scratch, monkeyp
     monkeypatch.setattr(incremental, "write_once", watched)
     log.append(1, spark.createDataFrame([(1,)], "k int"), spark.createDataFrame([(1, "b")], "k int, v string"))
     assert seen == [["a"], ["b"]]
+
+
+def test_small_batch_reads_only_its_buckets(spark, scratch):
+    acc = RawAccumulator(spark, scratch)
+    acc.add(0, {"order_items": frames(spark, order_items=[line(f"o{i}", 1, "1", "1") for i in range(300)])["order_items"]})
+    late = frames(spark, order_items=[line("o7", 2, "5", "0")])
+    keys = Keys.of(late["order_items"], "order_id")
+    acc.add(1, {"order_items": late["order_items"]})
+    path, _ = read_markers(spark, scratch, "raw-order_items")["000000000000"]
+    others = [f for f in glob.glob(f"{path}/*/*.parquet") if f"_bucket={keys.buckets[0]}/" not in f]
+    for file in others:  # unreadable on purpose: a read of any other bucket fails
+        with open(file, "wb") as out:
+            out.write(b"not a table")
+    assert len(keys.buckets) == 1 and len(others) > 40
+    assert sorted(r.price for r in acc.table("order_items", keys).collect()) == ["1", "5"]
+
+
+def test_month_follows_moved_orders_and_early_lines(spark, scratch):
+    store = MonthlyKpiStore(spark, os.path.join(scratch, "months"), _static(spark, scratch))
+    names = ("order_headers", "order_items", "order_payments", "order_reviews")
+
+    def apply(batch, **rows):
+        tables = frames(spark, **rows)
+        store.apply(batch, {name: tables[name] for name in names})
+        return {r.purchase_month: (r.total_orders, float(r.total_revenue), r.unique_sellers) for r in store.current().collect()}
+
+    assert apply(0, order_headers=[order("a"), order("b", purchase="?")], order_items=[line("a", 1, "1", "1"), line("c", 1, "5", "0", seller="s2")]) == {
+        None: (1, 0.0, 1), "2017-01": (1, 2.0, 1)}
+    assert apply(1, order_headers=[order("c", purchase="2017-02-01 00:00:00")]) == {
+        None: (1, 0.0, 0), "2017-01": (1, 2.0, 1), "2017-02": (1, 5.0, 1)}
+    assert apply(2, order_headers=[order("a", purchase="2017-02-03 00:00:00")]) == {None: (1, 0.0, 0), "2017-02": (2, 7.0, 2)}
+    assert apply(3, order_headers=[order("a")], order_items=[line("a", 1, "3", "1")]) == {
+        None: (1, 0.0, 0), "2017-01": (1, 4.0, 1), "2017-02": (1, 5.0, 1)}
