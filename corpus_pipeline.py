@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketlens.llm import byte_bpe, exact_dedup, mixing, near_dedup, quality
 from marketlens.session import ensure_checkpoint_dir, new_run_id, output_root
@@ -26,7 +27,8 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, source_dir: str) ->
     """Drop documents that the quality classifier, trained on the labelled ones, rejects."""
     ensure_checkpoint_dir(spark)
     model = quality.train(quality.document_statistics(docs), spark.read.parquet(f"{source_dir}/labels.parquet"))
-    return quality.with_score(docs, model, score_col="quality_score").filter("quality_score >= 0.5").select(docs.columns)
+    score = max(docs.columns, key=len) + "_score"  # no column of this name can exist
+    return quality.with_score(docs, model, score_col=score).filter(F.col(score) >= 0.5).select(docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

@@ -28,6 +28,8 @@ from marketlens.llm.words import text_batches
 VOCABULARY = "byte_bpe_50k.json"
 #: Contractions, then letters, digits or other signs with one space before them, then white space.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Tokens that are decoded at once, whole texts aside.
+DECODED_TOKENS = 1 << 19
 REMEMBERED = 150_000
 _END = -1
 _GONE = -2
@@ -172,9 +174,13 @@ def _decode(batches: Iterator[pa.RecordBatch], ids_col: str, text_col: str, cont
     for batch in batches:
         tokens = batch.column(ids_col)
         at, values = tokens.offsets.to_numpy(), tokens.values.to_numpy()
-        texts = [b"".join(map(token_bytes.__getitem__, values[a:b].tolist())).decode("utf-8", "replace")
-                 for a, b in zip(at, at[1:])]
-        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, text_col])
+        cuts = np.flatnonzero(np.diff(at // DECODED_TOKENS, prepend=-1))  # rows at which a new part begins
+        for begin, end in zip(cuts, np.append(cuts[1:], len(at))):
+            end = min(end, batch.num_rows)
+            texts = [b"".join(map(token_bytes.__getitem__, values[a:b].tolist())).decode("utf-8", "replace")
+                     for a, b in zip(at[begin:end], at[begin + 1:end + 1])]
+            part = batch.slice(begin, end - begin)
+            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], [*batch.schema.names, text_col])
 
 
 def _share(spark: SparkSession, vocabulary_path: str) -> Broadcast:
@@ -197,11 +203,11 @@ def encode_texts(docs: DataFrame, vocabulary_path: str, id_col: str = "doc_id",
 
 
 def decode_texts(tokens: DataFrame, vocabulary_path: str, ids_col: str = "token_ids", text_col: str = "text") -> DataFrame:
-    """Add the text that the token ids stand for; other columns stay. Null ids give an empty text.
+    """Add the text that the token ids stand for; other columns stay, but for one of that name. Null ids give an empty text.
 
     Bytes that are not valid UTF-8 (a sequence cut between tokens) become replacement characters.
     """
-    content = _share(tokens.sparkSession, vocabulary_path)
+    tokens, content = tokens.drop(text_col), _share(tokens.sparkSession, vocabulary_path)
     schema = StructType(tokens.schema.fields + [StructField(text_col, StringType())])
     return tokens.withColumn(ids_col, F.coalesce(ids_col, F.array().cast("array<int>"))).mapInArrow(
         lambda batches: _decode(batches, ids_col, text_col, content), schema)

@@ -1,245 +1,179 @@
-"""Language-model scores of documents by stupid backoff over word pairs.
+"""Language-model scores of documents by stupid backoff.
 
-A word scores c(previous, word) / c(previous), where c(previous) counts the words that follow it; where the pair occurs fewer than `LEAST_PAIR` times in the
-whole corpus, it scores `BACKOFF` * c(word) / N instead. All counts cover all documents.
+A word scores c(context, word) / c(context) with the longest context, up to `order - 1` words, for which
+the whole n-gram occurs `LEAST_USES` times in the corpus. Every word that the context is shortened by
+multiplies the score by `BACKOFF`; without context a word scores c(word) / N. All counts cover all documents.
 
-The tables of counts are partitioned by hash and joined to the documents' word pairs. As a corpus has as
-many pairs as words, they travel packed: a row holds all pairs that a stretch of documents sends to one
-bucket. A pair goes to the bucket of its first word, where both counts can be taken; those that back off
-go on to the bucket of the second word. Very common first words are spread over all buckets and very
-common words need no second trip: their counts are sent to every task, at most `1 / KNOWN_SHARE` words.
+Documents are gathered into sections. Each section sends every different n-gram once, with its own count,
+to the count table that the n-gram's hash leads to. The tables add up the counts and answer each section,
+which scores its documents from the answers. So a very common n-gram costs a table one row per section.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm.arrow_groups import group_starts, whole_groups
-from marketlens.llm.words import WordHasher, mix, text_batches
-from marketlens.session import ensure_checkpoint_dir
+from marketlens.llm import counting_filter as cf
+from marketlens.llm.words import WordHasher, ngram_hashes, text_batches
+from marketlens.session import new_run_id, output_root
 
+ORDER = 3
 BACKOFF = 0.4
-LEAST_PAIR = 2
-HOT_SHARE = 1e-3
-KNOWN_SHARE = 1e-5
-WORDS_PER_BUCKET = 3_000_000
-PART_CHARS = 6 << 20
-#: Words are told apart by 40 bits of their hash.
-_KEPT_BYTES, _SHIFT = 5, np.uint64(24)
-_START = np.uint64(1)
-_COLUMNS = {"bucket": pa.int32(), "docs": pa.binary(), "doc": pa.binary(), "first": pa.binary(), "times": pa.binary(), "word": pa.binary(),
-            "counts": pa.binary(), "score": pa.binary(), "words": pa.binary()}
-_SCHEMA = "bucket int, " + ", ".join(f"{name} binary" for name in list(_COLUMNS)[1:])
+LEAST_USES = 2
+#: Words of a section, and n-grams that a count table receives on average at most.
+SECTION_WORDS = 1 << 20
+TABLE_ROWS = 1 << 21
+_PART_CHARS = 1 << 20
+
+
+def _pieces(text: str) -> Iterator[str]:
+    """Cut a long text at spaces, so that hashing needs little memory."""
+    start = 0
+    while len(text) - start > _PART_CHARS:
+        end = text.find(" ", start + _PART_CHARS)
+        if end < 0:
+            break
+        yield text[start:end]
+        start = end
+    yield text[start:]
+
+
+def _sections(batches: Iterable[pa.RecordBatch], section_words: int) -> Iterator[pa.RecordBatch]:
+    """Word hashes of whole documents: the different ones, and for each word its place among them."""
+    hasher, number = WordHasher(), TaskContext.get().partitionId() << 32
+    docs: list[int] = []
+    sizes: list[int] = []
+    words: list[np.ndarray] = []
+
+    def section() -> pa.RecordBatch:
+        different, place = np.unique(np.concatenate(words), return_inverse=True)
+        row = [number, np.array(docs).tobytes(), np.array(sizes).tobytes(), different.tobytes(), place.astype(np.int32).tobytes(), len(place)]
+        return pa.RecordBatch.from_arrays([pa.array([value]) for value in row], ["section", "docs", "sizes", "hashes", "places", "words"])
 
-
-def _pack(hashes: np.ndarray) -> bytes:
-    return hashes.view(np.uint8).reshape(-1, 8)[:, :_KEPT_BYTES].tobytes()
-
-
-def _unpack(data: bytes) -> np.ndarray:
-    wide = np.zeros((len(data) // _KEPT_BYTES, 8), dtype=np.uint8)
-    wide[:, :_KEPT_BYTES] = np.frombuffer(data, dtype=np.uint8).reshape(-1, _KEPT_BYTES)
-    return wide.view(np.uint64).ravel()
-
-
-def _rows(rows: list[dict]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array([r.get(name) for r in rows], kind) for name, kind in _COLUMNS.items()], list(_COLUMNS))
-
-
-def _places(doc: np.ndarray, ids: np.ndarray) -> dict:
-    """The documents that a row speaks of, and for each pair which of them it is from."""
-    used, place = np.unique(doc, return_inverse=True)
-    return {"docs": ids[used].tobytes(), "doc": place.astype(np.uint16 if len(used) < 65536 else np.uint32).tobytes()}
-
-
-def _read_places(docs: bytes, doc: bytes, pairs: int) -> tuple[np.ndarray, np.ndarray]:
-    return np.frombuffer(docs, dtype=np.int64), np.frombuffer(doc, dtype=np.uint16 if len(doc) == 2 * pairs else np.uint32).astype(np.int64)
-
-
-def _split(bucket: np.ndarray, *minor: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Each bucket and its rows, ordered by `minor`."""
-    order = np.lexsort((*minor, bucket))
-    ranked = bucket[order]
-    for rows in np.split(order, np.flatnonzero(ranked[1:] != ranked[:-1]) + 1) if len(order) else []:
-        yield int(bucket[rows[0]]), rows
-
-
-def _find(table: tuple[np.ndarray, np.ndarray], words: np.ndarray) -> np.ndarray:
-    """Counts of words in a sorted table; 0 where a word is missing."""
-    if not len(table[0]):
-        return np.zeros(len(words), dtype=np.int64)
-    at = np.minimum(np.searchsorted(table[0], words), len(table[0]) - 1)
-    return np.where(table[0][at] == words, table[1][at], 0)
-
-
-def count_words(docs: DataFrame) -> DataFrame:
-    """`word` (hash), `n` (times it occurs) and `followed` (times a word follows) over all texts.
-
-    `docs` has doc and body. The start of a text counts as a word of its own.
-    """
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher = WordHasher()
-        for batch in batches:
-            texts = batch.column("body").to_pylist()
-            for part in text_batches(texts, PART_CHARS):
-                words, at = hasher(texts[part])
-                words, last = words >> _SHIFT, at[1:][np.diff(at) > 0] - 1
-                word, place = np.unique(np.concatenate([words, np.full(len(last), _START)]), return_inverse=True)
-                n = np.bincount(place, minlength=len(word))
-                followed = n - np.bincount(place[last], minlength=len(word))
-                yield pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), pa.array(n), pa.array(followed)], ["word", "n", "followed"])
-    return docs.mapInArrow(run, "word long, n long, followed long").groupBy("word").agg(
-        F.sum("n").alias("n"), F.sum("followed").alias("followed"))
-
-
-def _pairs(batches: Iterator[pa.RecordBatch], buckets: int, known: Broadcast, hot_count: float) -> Iterator[pa.RecordBatch]:
-    hasher, (common, counts) = WordHasher(), known.value[:2]
-    hot = common[counts >= hot_count]
     for batch in batches:
-        texts, ids = batch.column("body").to_pylist(), batch.column("doc").to_numpy()
-        for part in text_batches(texts, PART_CHARS):
-            words, at = hasher(texts[part])
-            words = words >> _SHIFT
-            doc = np.repeat(np.arange(len(at) - 1), np.diff(at))
-            first = np.concatenate(([_START], words[:-1])) if len(words) else words
-            first[at[:-1][np.diff(at) > 0]] = _START
-            bucket = (np.where(np.isin(first, hot), words, first) % np.uint64(buckets)).astype(np.int32)
-            rows = []
-            for number, own in _split(bucket, first):
-                begins = np.flatnonzero(np.append(True, first[own][1:] != first[own][:-1]))
-                rows.append({"bucket": number, "first": _pack(first[own][begins]), "word": _pack(words[own]),
-                             "times": np.diff(np.append(begins, len(own))).astype(np.uint32).tobytes(), **_places(doc[own], ids[part])})
-            if rows:
-                yield _rows(rows)
-
-
-def _sums(docs: np.ndarray, doc: np.ndarray, score: np.ndarray) -> dict:
-    ids, place = np.unique(docs, return_inverse=True)
-    return {"docs": ids.tobytes(), "score": np.bincount(place[doc], score, len(ids)).tobytes(),
-            "words": np.bincount(place[doc], minlength=len(ids)).astype(np.int64).tobytes()}
-
-
-def _gather(rows: list[dict]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    docs, doc, words, base = [], [], [], 0
-    for row in rows:
-        word = _unpack(row["word"])
-        ids, place = _read_places(row["docs"], row["doc"], len(word))
-        docs.append(ids)
-        doc.append(place + base)
-        words.append(word)
-        base += len(ids)
-    return np.concatenate(docs), np.concatenate(doc), np.concatenate(words)
-
-
-def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[dict]]]:
-    for table in whole_groups(batches, ["bucket"], 1):
-        starts = np.append(group_starts(table, ["bucket"]), table.num_rows)
-        for begin, end in zip(starts, starts[1:]):
-            rows = table.slice(begin, end - begin).to_pylist()
-            yield rows[0]["bucket"], rows
-
-
-def _score_pairs(batches: Iterator[pa.RecordBatch], buckets: int, total: int, known: Broadcast, hot_count: float) -> Iterator[pa.RecordBatch]:
-    """Score the pairs of each bucket; pairs that back off to a word whose count is not known are sent on."""
-    common, counts, followed = known.value
-    hot = (common[counts >= hot_count], followed[counts >= hot_count])
-    for number, rows in _groups(batches):
-        docs, doc, words = _gather(rows)
-        first = np.concatenate([np.repeat(_unpack(r["first"]), np.frombuffer(r["times"], dtype=np.uint32)) for r in rows])
-        _, place, n = np.unique(mix(first * np.uint64(0x9E3779B97F4A7C15) + words), return_inverse=True, return_counts=True)
-        together = n[place]
-        _, place, n = np.unique(first, return_inverse=True, return_counts=True)
-        before = np.where(np.isin(first, hot[0]), _find(hot, first), n[place])
-        alone = _find((common, counts), words)
-        kept = together >= LEAST_PAIR
-        score = np.where(kept, np.log(together / before), np.log(BACKOFF * np.maximum(alone, 1) / total))
-        done = kept | (alone > 0)
-        out = [{"bucket": number, **_sums(docs, doc[done], score[done])}]
-        doc, words = doc[~done], words[~done]
-        for other, own in _split((words % np.uint64(buckets)).astype(np.int32)):
-            out.append({"bucket": other, "word": _pack(words[own]), **_places(doc[own], docs)})
-        yield _rows(out)
-
-
-def _score_words(batches: Iterator[pa.RecordBatch], buckets: int, total: int) -> Iterator[pa.RecordBatch]:
-    """Score what backs off by the word counts of the bucket; sums that are already known
-    pass. The sums go on packed, by document."""
-    for _, rows in _groups(batches):
-        sums = [(np.frombuffer(r["docs"], dtype=np.int64), np.frombuffer(r["score"]), np.frombuffer(r["words"], dtype=np.int64)) for r in rows if r["score"] is not None]
-        tables = [(_unpack(r["word"]), np.frombuffer(r["counts"], dtype=np.int64)) for r in rows if r["counts"] is not None]
-        asked = [r for r in rows if r["score"] is None and r["counts"] is None]
-        if asked:
-            word, n = (np.concatenate(x) for x in zip(*tables))
-            order = np.argsort(word)
-            docs, doc, words = _gather(asked)
-            found = _sums(docs, doc, np.log(BACKOFF * _find((word[order], n[order]), words) / total))
-            sums.append((np.frombuffer(found["docs"], dtype=np.int64), np.frombuffer(found["score"]), np.frombuffer(found["words"], dtype=np.int64)))
-        if sums:
-            yield _rows([{"bucket": number, "docs": docs[own].tobytes(), "score": score[own].tobytes(), "words": words[own].tobytes()}
-                         for docs, score, words in [_added(sums)] for number, own in _split((docs % buckets).astype(np.int32))])
-
-
-def _added(sums: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Ids, scores and numbers of words, each document once."""
-    docs, score, words = (np.concatenate(x) for x in zip(*sums))
-    ids, place = np.unique(docs, return_inverse=True)
-    return ids, np.bincount(place, score, len(ids)), np.bincount(place, words, len(ids)).astype(np.int64)
-
-
-def _per_document(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add up what the buckets found for each document."""
-    for _, rows in _groups(batches):
-        sums = [(np.frombuffer(r["docs"], dtype=np.int64), np.frombuffer(r["score"]), np.frombuffer(r["words"], dtype=np.int64)) for r in rows]
-        yield pa.RecordBatch.from_arrays([pa.array(x) for x in _added(sums)], ["doc", "score", "words"])
-
-
-def _pack_counts(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+        texts = [(doc, piece) for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)) for piece in _pieces(text.as_py() or "")]
+        for part in text_batches([piece for _, piece in texts], _PART_CHARS):
+            hashes, at = hasher([piece for _, piece in texts[part]])
+            for (doc, _), begin, end in zip(texts[part], at, at[1:]):
+                if not docs or docs[-1] != doc:
+                    if sum(sizes) >= section_words:
+                        yield section()
+                        number, docs, sizes, words = number + 1, [], [], []
+                    docs.append(doc)
+                    sizes.append(0)
+                sizes[-1] += int(end - begin)
+                words.append(hashes[begin:end])
+    if docs:
+        yield section()
+
+
+def _ngrams(row: dict, order: int) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
+    """Sizes of a section's documents, and for each length the hashes of its n-grams and where they end."""
+    sizes = np.frombuffer(row["sizes"], np.int64)
+    words = np.frombuffer(row["hashes"], np.uint64)[np.frombuffer(row["places"], np.int32)]
+    depth = np.arange(len(words)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    found = [(words, np.arange(len(words)))]
+    for length in range(2, order + 1):
+        ends = np.flatnonzero(depth >= length - 1)
+        found.append((ngram_hashes(words, length)[ends - length + 1], ends))
+    return sizes, found
+
+
+def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
     for batch in batches:
-        words, n = batch.column("word").to_numpy().view(np.uint64), batch.column("n").to_numpy()
-        rows = [{"bucket": number, "word": _pack(words[own]), "counts": n[own].astype(np.int64).tobytes()}
-                for number, own in _split((words % np.uint64(buckets)).astype(np.int32))]
-        if rows:
-            yield _rows(rows)
-
-
-def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+        for i in range(batch.num_rows):
+            yield batch.slice(i, 1).to_pylist()[0]
+
+
+def _questions(batches: Iterable[pa.RecordBatch], order: int, table_bits: int) -> Iterator[pa.RecordBatch]:
+    for row in _rows(batches):
+        counts = cf.count([np.concatenate([hashes for hashes, _ in _ngrams(row, order)[1]])])
+        parts = cf.split(counts, table_bits)
+        if parts:
+            yield pa.RecordBatch.from_arrays([
+                pa.array([table for table, _ in parts], pa.int32()), pa.array([row["section"]] * len(parts)),
+                pa.array([len(part.times) for _, part in parts], pa.int32()),
+                pa.array([cf.encode(part, table_bits) for _, part in parts])], ["shard", "section", "size", "filter"])
+
+
+def _answers(table: pa.Table, table_bits: int) -> pa.Table:
+    """Add up one count table and tell each section the totals of its n-grams, in their order."""
+    def read(i: int) -> cf.Counts:
+        size, data, shard = (table[name][i].as_py() for name in ("size", "filter", "shard"))
+        return cf.decode(data, size, shard, table_bits, 1)
+
+    total, held = read(0), []
+    for i in range(1, table.num_rows):
+        held.append(read(i))
+        if i == table.num_rows - 1 or sum(len(f.times) for f in held) > len(total.times):
+            total, held = cf.merge([total, *held]), []
+    totals = total.times.astype(np.min_scalar_type(int(total.times.max())))
+    found = (totals[np.searchsorted(total.keys[0], read(i).keys[0])].tobytes() for i in range(table.num_rows))
+    return pa.table([table["section"], table["shard"], table["size"], pa.array(found, pa.binary())], ["section", "shard", "size", "totals"])
+
+
+def _scores(batches: Iterable[pa.RecordBatch], order: int, total: int) -> Iterator[pa.RecordBatch]:
+    for row in _rows(batches):
+        sizes, ngrams = _ngrams(row, order)
+        keys = np.unique(np.concatenate([hashes for hashes, _ in ngrams]))
+        uses = np.concatenate([np.frombuffer(a["totals"], f"u{len(a['totals']) // a['size']}").astype(np.int64) for a in row["answers"]] or [keys])
+        score = np.zeros(len(ngrams[0][0]))
+        before = None
+        for length, (hashes, ends) in enumerate(ngrams, 1):
+            times = np.zeros(len(score))
+            times[ends] = uses[np.searchsorted(keys, hashes)]
+            if length == 1:
+                score = np.log(times / total)
+            else:
+                # The context is the shorter n-gram that ends at the word before.
+                good = times >= LEAST_USES
+                context = np.where(good, np.roll(before, 1), 1)
+                shorter = score.copy()
+                shorter[ends] += np.log(BACKOFF)
+                score = np.where(good, np.log(np.maximum(times, 1) / context), shorter)
+            before = times
+        owner = np.repeat(np.arange(len(sizes)), sizes)
+        yield pa.RecordBatch.from_arrays([pa.array(np.frombuffer(row["docs"], np.int64)), pa.array(np.bincount(owner, score, len(sizes))),
+                                          pa.array(sizes)], ["doc", "score", "words"])
+
+
+def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", order: int = ORDER,
+                    section_words: int = SECTION_WORDS) -> DataFrame:
     """Score whole texts against the counts of the whole table.
 
     Returns one row per row of `docs`: the id (an integer), `n_words`, `log_score` (sum of the natural
     logarithms of the word scores) and `mean_log_score`.
 
-    A text that is null or has no words has 0 words, a sum of 0 and a null mean. Rows that repeat an id are
-    scored as one document made of all of them. Rows with a null id are neither counted nor scored and have
-    null scores. Other columns are not read. An empty table gives an empty result.
+    A text that is null or has no words has 0 words, a sum of 0 and a null mean. Rows that repeat an id have
+    the words and scores of all of them together. Rows with a null id are neither counted nor scored and
+    have null scores. Long texts are hashed piece by piece and scored whole. Other columns are not read. An
+    empty table gives an empty result.
     """
-    spark = docs.sparkSession
-    ensure_checkpoint_dir(spark)
+    root = f"{output_root(docs.sparkSession, 'lm_scores')}/{new_run_id()}"
     texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("body")).filter("doc is not null")
-    counts = count_words(texts).checkpoint()
-    total = counts.filter(F.col("word") != int(_START)).agg(F.sum("n")).first()[0] or 1
-    common = counts.filter(F.col("n") >= max(2, KNOWN_SHARE * total)).orderBy("word").toArrow()
-    known = spark.sparkContext.broadcast((common["word"].to_numpy().view(np.uint64), common["n"].to_numpy(), common["followed"].to_numpy()))
-    buckets, hot_count = max(int(spark.conf.get("spark.sql.shuffle.partitions")), total // WORDS_PER_BUCKET + 1), HOT_SHARE * total
-
-    scored = (texts.mapInArrow(lambda b: _pairs(b, buckets, known, hot_count), _SCHEMA)
-              .repartition(buckets, "bucket").sortWithinPartitions("bucket")
-              .mapInArrow(lambda b: _score_pairs(b, buckets, total, known, hot_count), _SCHEMA))
-    sums = (scored.union(counts.mapInArrow(lambda b: _pack_counts(b, buckets), _SCHEMA))
-            .repartition(buckets, "bucket").sortWithinPartitions("bucket")
-            .mapInArrow(lambda b: _score_words(b, buckets, total), _SCHEMA)
-            .repartition(buckets, "bucket").sortWithinPartitions("bucket")
-            .mapInArrow(_per_document, "doc long, score double, words long"))
+    texts.mapInArrow(lambda batches: _sections(batches, section_words),
+                     "section long, docs binary, sizes binary, hashes binary, places binary, words long").write.option(
+        "compression", "zstd").parquet(f"{root}/sections")
+    sections = docs.sparkSession.read.parquet(f"{root}/sections")
+    total = sections.agg(F.sum("words")).first()[0] or 1
+    table_bits = max((total * order // TABLE_ROWS).bit_length(), 1)
+    answers = (sections.mapInArrow(lambda batches: _questions(batches, order, table_bits), "shard int, section long, size int, filter binary")
+               .groupBy("shard").applyInArrow(lambda table: _answers(table, table_bits), "section long, shard int, size int, totals binary")
+               .groupBy("section").agg(F.array_sort(F.collect_list(F.struct("shard", "size", "totals"))).alias("answers")))
+    sums = sections.join(answers, "section").mapInArrow(
+        lambda batches: _scores(batches, order, total), "doc long, score double, words long").groupBy("doc").agg(
+        F.sum("score").alias("score"), F.sum("words").alias("words"))
     ids = docs.select(F.col(id_col).alias("id"))
-    known_id = F.col("id").isNotNull()
+    known = F.col("id").isNotNull()
     return ids.join(sums, F.col("id") == F.col("doc"), "left").select(
-        F.col("id").alias(id_col), F.when(known_id, F.coalesce("words", F.lit(0))).alias("n_words"),
-        F.when(known_id, F.coalesce("score", F.lit(0.0))).alias("log_score"), F.try_divide("score", "words").alias("mean_log_score"))
+        F.col("id").alias(id_col), F.when(known, F.coalesce("words", F.lit(0))).alias("n_words"),
+        F.when(known, F.coalesce("score", F.lit(0.0))).alias("log_score"), F.try_divide("score", "words").alias("mean_log_score"))
 
 
 def document_scores(spark: SparkSession, source_dir: str) -> DataFrame:

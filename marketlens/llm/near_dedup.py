@@ -117,7 +117,7 @@ def _close_members(batches: Iterator[pa.RecordBatch], chunks: int, width: int, e
     """
     limit, choices = chunks * (errors + 1) - 1, _choices(width, errors)
     keys = ["slot", "key", "left_block", "right_block"]
-    for table in whole_groups(batches, keys):
+    for table in whole_groups(batches, keys, 4 * BLOCK_ROWS):  # so that few pairs are listed at once
         starts = group_starts(table, keys)
         signature = np.frombuffer(b"".join(table["signature"].to_pylist()), dtype=np.uint32).reshape(table.num_rows, -1)
         slots = table["slot"].to_numpy()

@@ -9,30 +9,33 @@ import pytest
 from marketlens.llm.lm_score import score_documents
 
 
-def expected(rows):
-    split = {i: (t or "").lower().split() for i, t in rows}
-    words = Counter(w for t in split.values() for w in t)
-    first = Counter(w for t in split.values() for w in ["<s>", *t][:len(t)])
-    pairs = Counter(p for t in split.values() for p in zip(["<s>", *t], t))
-    total = sum(words.values())
-    def score(a, b):
-        return pairs[a, b] / first[a] if pairs[a, b] >= 2 else 0.4 * words[b] / total
-    return {i: (len(t), sum(math.log(score(a, b)) for a, b in zip(["<s>", *t], t))) for i, t in split.items()}
-
-
-@pytest.mark.parametrize("hot,known", [(1e-3, 1e-5), (0.05, 0.02), (2, 2)])
-def test_equals_plain_version(spark, monkeypatch, hot, known):
-    monkeypatch.setattr("marketlens.llm.lm_score.HOT_SHARE", hot)
-    monkeypatch.setattr("marketlens.llm.lm_score.KNOWN_SHARE", known)
+def expected(rows, order):
+    split = [(i, (t or "").lower().split()) for i, t in rows]
+    uses = Counter(tuple(t[at:at + n]) for _, t in split for n in range(1, order + 1) for at in range(len(t) - n + 1))
+    total = sum(len(t) for _, t in split)
+
+    def score(ngram):
+        if len(ngram) == 1:
+            return uses[ngram] / total
+        return uses[ngram] / uses[ngram[:-1]] if uses[ngram] >= 2 else 0.4 * score(ngram[1:])
+
+    return {i: (len(t), sum(math.log(score(tuple(t[max(at - order + 1, 0):at + 1]))) for at in range(len(t)))) for i, t in split}
+
+
+@pytest.mark.parametrize("order,section_words", [(2, 1 << 20), (3, 300), (4, 1)])
+def test_equals_plain_version(spark, order, section_words):
     rng = random.Random(8)
     vocabulary = [f"w{i}" for i in range(200)]
     rows = [(i, " ".join(rng.choices(vocabulary, [1 / (k + 1) for k in range(200)], k=rng.randint(0, 60)))) for i in range(80)]
-    got = {r.doc_id: (r.n_words, r.log_score) for r in score_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
-    assert got == {i: (n, pytest.approx(s)) for i, (n, s) in expected(rows).items()}
+    rows += [(100, "W0 w1 w2 " * 150_000), (101, None), (102, "once")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    got = {r.doc_id: (r.n_words, r.log_score) for r in score_documents(docs, order=order, section_words=section_words).collect()}
+    assert got == {i: (n, pytest.approx(s)) for i, (n, s) in expected(rows, order).items()}
 
 
 def test_odd_rows(spark):
-    docs = spark.createDataFrame([(1, None), (2, " \n"), (None, "a b"), (3, "a b " * 30_000), (4, "a"), (4, "a")], "doc_id long, text string")
+    docs = spark.createDataFrame([(1, None, 0), (2, " \n", 0), (None, "a b", 0), (3, "a b " * 30_000, 0), (4, "a", 0), (4, "a", 0)],
+                                 "doc_id long, text string, words int")
     got = sorted(((r.doc_id or 0, r.n_words) for r in score_documents(docs).collect()), key=str)
     assert got == [(0, None), (1, 0), (2, 0), (3, 60_000), (4, 2), (4, 2)]
     assert score_documents(docs.limit(0)).count() == 0
