@@ -23,7 +23,8 @@ from marketlens.llm import counting_filter as cf
 from marketlens.llm.words import WordHasher, ngram_hashes, text_batches
 from marketlens.session import new_run_id, output_root
 
-ORDER = 3
+#: Words of an n-gram. Three words need about twice the exchange and working time of two.
+ORDER = 2
 BACKOFF = 0.4
 LEAST_USES = 2
 #: Words of a section, and n-grams that a count table receives on average at most.
