@@ -53,8 +53,11 @@ def _sections(batches: Iterable[pa.RecordBatch], section_words: int) -> Iterator
     words: list[np.ndarray] = []
 
     def section() -> pa.RecordBatch:
-        different, place = np.unique(np.concatenate(words), return_inverse=True)
-        row = [number, np.array(docs).tobytes(), np.array(sizes).tobytes(), different.tobytes(), place.astype(np.int32).tobytes(), len(place)]
+        different, place, times = np.unique(np.concatenate(words), return_inverse=True, return_counts=True)
+        # Common words come first: small numbers compress well.
+        order, rank = np.argsort(-times), np.empty(len(times), dtype=np.int32)
+        rank[order] = np.arange(len(times))
+        row = [number, np.array(docs).tobytes(), np.array(sizes).tobytes(), different[order].tobytes(), rank[place].tobytes(), len(place)]
         return pa.RecordBatch.from_arrays([pa.array([value]) for value in row], ["section", "docs", "sizes", "hashes", "places", "words"])
 
     for batch in batches:
