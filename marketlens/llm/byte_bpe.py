@@ -28,7 +28,8 @@ from marketlens.llm.words import text_batches
 VOCABULARY = "byte_bpe_50k.json"
 #: Contractions, then letters, digits or other signs with one space before them, then white space.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Tokens that are decoded at once, whole texts aside.
+#: Characters that are encoded and tokens that are decoded at once, whole texts aside.
+ENCODED_BYTES = 2 << 20
 DECODED_TOKENS = 1 << 19
 REMEMBERED = 150_000
 _END = -1
@@ -42,6 +43,18 @@ def _byte_signs() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+def token_table(data: dict) -> list[bytes]:
+    """The bytes that each token id stands for."""
+    signs, ids = _byte_signs(), data["model"]["vocab"]
+    special = {t["content"]: t["id"] for t in data["added_tokens"]}
+    table = [b""] * (max([*ids.values(), *special.values()]) + 1)
+    for token, i in ids.items():
+        table[i] = bytes(signs[c] for c in token)
+    for token, i in special.items():
+        table[i] = token.encode()
+    return table
+
+
 class Vocabulary:
     """Ids, merge rules and special tokens of a vocabulary file in JSON."""
 
@@ -50,11 +63,7 @@ class Vocabulary:
         signs = _byte_signs()
         ids = data["model"]["vocab"]
         self.special = {t["content"]: t["id"] for t in data["added_tokens"]}
-        self.token_bytes = [b""] * (max([*ids.values(), *self.special.values()]) + 1)
-        for token, i in ids.items():
-            self.token_bytes[i] = bytes(signs[c] for c in token)
-        for token, i in self.special.items():
-            self.token_bytes[i] = token.encode()
+        self.token_bytes = token_table(data)
         self.byte_ids = np.array([ids[c] for c, _ in sorted(signs.items(), key=lambda x: x[1])], dtype=np.int32)
         rules = [m.split(" ") if isinstance(m, str) else m for m in data["model"]["merges"]]
         self.rules = [(ids[a], ids[b], ids[a + b]) for a, b in rules]
@@ -158,11 +167,16 @@ def _encoder(content: str) -> Encoder:
     return Encoder(Vocabulary(content))
 
 
+@lru_cache(maxsize=2)
+def _token_bytes(content: str) -> list[bytes]:
+    return token_table(json.loads(content))
+
+
 def _encode(batches: Iterator[pa.RecordBatch], content: Broadcast) -> Iterator[pa.RecordBatch]:
     encoder = _encoder(content.value)
     for batch in batches:
         texts = batch.column(1).to_pylist()
-        for part in text_batches(texts):
+        for part in text_batches(texts, ENCODED_BYTES):
             ids = encoder(texts[part])
             ends = np.cumsum([0] + [len(i) // 4 for i in ids], dtype=np.int32)
             tokens = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(ids), dtype=np.int32)))
@@ -170,7 +184,7 @@ def _encode(batches: Iterator[pa.RecordBatch], content: Broadcast) -> Iterator[p
 
 
 def _decode(batches: Iterator[pa.RecordBatch], ids_col: str, text_col: str, content: Broadcast) -> Iterator[pa.RecordBatch]:
-    token_bytes = _encoder(content.value).vocabulary.token_bytes
+    token_bytes = _token_bytes(content.value)
     for batch in batches:
         tokens = batch.column(ids_col)
         at, values = tokens.offsets.to_numpy(), tokens.values.to_numpy()

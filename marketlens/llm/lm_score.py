@@ -45,6 +45,15 @@ def _pieces(text: str) -> Iterator[str]:
     yield text[start:]
 
 
+def _planes(numbers: np.ndarray) -> bytes:
+    """32-bit numbers with all their lowest bytes first, then all the next ones: high bytes are mostly 0."""
+    return numbers.view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _numbers(planes: bytes) -> np.ndarray:
+    return np.frombuffer(planes, np.uint8).reshape(4, -1).T.copy().view(np.int32).ravel()
+
+
 def _sections(batches: Iterable[pa.RecordBatch], section_words: int) -> Iterator[pa.RecordBatch]:
     """Word hashes of whole documents: the different ones, and for each word its place among them."""
     hasher, number = WordHasher(), TaskContext.get().partitionId() << 32
@@ -57,7 +66,7 @@ def _sections(batches: Iterable[pa.RecordBatch], section_words: int) -> Iterator
         # Common words come first: small numbers compress well.
         order, rank = np.argsort(-times), np.empty(len(times), dtype=np.int32)
         rank[order] = np.arange(len(times))
-        row = [number, np.array(docs).tobytes(), np.array(sizes).tobytes(), different[order].tobytes(), rank[place].tobytes(), len(place)]
+        row = [number, np.array(docs).tobytes(), np.array(sizes).tobytes(), different[order].tobytes(), _planes(rank[place]), len(place)]
         return pa.RecordBatch.from_arrays([pa.array([value]) for value in row], ["section", "docs", "sizes", "hashes", "places", "words"])
 
     for batch in batches:
@@ -80,7 +89,7 @@ def _sections(batches: Iterable[pa.RecordBatch], section_words: int) -> Iterator
 def _ngrams(row: dict, order: int) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
     """Sizes of a section's documents, and for each length the hashes of its n-grams and where they end."""
     sizes = np.frombuffer(row["sizes"], np.int64)
-    words = np.frombuffer(row["hashes"], np.uint64)[np.frombuffer(row["places"], np.int32)]
+    words = np.frombuffer(row["hashes"], np.uint64)[_numbers(row["places"])]
     depth = np.arange(len(words)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
     found = [(words, np.arange(len(words)))]
     for length in range(2, order + 1):
