@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from marketlens.operators import kpi, reconcile
 from marketlens.plans.layers import CURATED, CURATED_TABLES, curated_layer_build, layers_root
 from marketlens.session import new_run_id
-from marketlens.sources.csv import read_csv_table
+from marketlens.sources.csv import read_csv_table, write_csv
 from marketlens.sources.store import RunPublisher, read_published, write_once
 
 EXPORTS = "csv_exports"
@@ -51,6 +51,46 @@ def curated_csv_export_job(spark: SparkSession, source_dir: str,
     return curated_csv_export(spark, tables, root, run)
 
 
+DASHBOARD_TABLES = ("monthly_kpi_summary", "fact_orders", "fact_order_items", "fact_delivery_performance",
+                    "data_quality_issues", "dim_customer", "dim_product", "dim_seller")
+#: Columns by which dashboard tables are linked, and the table that must hold their values.
+LINKS = {"customer_id": "dim_customer", "order_id": "fact_orders", "product_id": "dim_product", "seller_id": "dim_seller"}
+
+
+def unlinked_rows(table: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
+    """How many rows have a link that is null or leads nowhere (``unlinked_rows``), and all rows (``row_count``)."""
+    links = [c for c in LINKS if c in table.columns]
+    rows = table.select(*links)
+    for column in links:
+        known = tables[LINKS[column]].select(F.col(column).alias(f"_{column}")).distinct()
+        rows = rows.join(known, rows[column] == known[f"_{column}"], "left").drop(column)
+    broken = reduce(lambda a, b: a | b, (F.col(f"_{c}").isNull() for c in links), F.lit(False))
+    return rows.agg(F.count(F.lit(1)).alias("row_count"), F.count_if(broken).alias("unlinked_rows"))
+
+
+def dashboard_package(spark: SparkSession, tables: dict[str, DataFrame], export_root: str) -> DataFrame:
+    """Write the tables a dashboard reads as ``<export_root>/<table>.csv`` and check what was written.
+
+    Returns rows and rows with a broken link per table, counted in the files. Each package takes a root of
+    its own: a path that exists is refused, as nothing that lies there may be deleted.
+    """
+    paths = {name: f"{export_root.rstrip('/')}/{name}.csv" for name in tables}
+    for name, table in tables.items():
+        write_csv(table, paths[name])
+    written = {name: read_csv_table(spark, paths[name], table.schema) for name, table in tables.items()}
+    return reduce(DataFrame.unionByName, (
+        unlinked_rows(table, written).select(F.lit(name).alias("table_name"), "row_count", "unlinked_rows")
+        for name, table in written.items()))
+
+
+def dashboard_extract_package(spark: SparkSession, source_dir: str, out_root: str | None = None) -> DataFrame:
+    """Build the curated tables and hand the dashboard's eight over as CSV."""
+    root, run = layers_root(spark, out_root), new_run_id()
+    curated_layer_build(spark, source_dir, root, run)
+    tables = {n: read_published(spark, f"{root}/{CURATED}", n, run=run) for n in DASHBOARD_TABLES}
+    return dashboard_package(spark, tables, f"{root}/dashboard/{run}")
+
+
 def reporting_extracts(curated: dict[str, DataFrame], metric_comparison: DataFrame,
                        monthly_comparison: DataFrame) -> dict[str, DataFrame]:
     """The four small data sets behind the report charts."""

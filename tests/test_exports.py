@@ -7,8 +7,11 @@ import pytest
 from marketlens.jobs.context import Layers
 from marketlens.operators import model
 from marketlens.plans import layers as builds
-from marketlens.plans.exports import curated_csv_export, read_exported, reporting_extracts_export
+from marketlens.operators.expected_sql import expected_sql
+from marketlens.plans.exports import (curated_csv_export, dashboard_extract_package, dashboard_package, read_exported,
+                                      reporting_extracts_export)
 from marketlens.sources.store import read_markers, read_published
+from tests.support import assert_same_rows, duck_connection
 
 
 def test_export_round_trip_and_replace(spark, data_root, scratch):
@@ -53,3 +56,33 @@ def test_stopped_build_resumes_under_its_id(spark, data_root, scratch, monkeypat
     after = read_markers(spark, root, "run-first")
     assert totals.count() > 0 and set(builds.CURATED_TABLES) <= set(after)
     assert before and all(after[name] == place for name, place in before.items())
+
+
+def test_dashboard_package_counts_broken_links(spark, data_root, scratch):
+    source = os.path.join(data_root, "odd")
+    got = dashboard_extract_package(spark, source, scratch).collect()
+    assert_same_rows(map(tuple, got), duck_connection(source).sql(expected_sql("dashboard_extract_package")).fetchall())
+
+
+def test_row_with_two_broken_links_counts_once(spark, scratch):
+    tables = {"dim_seller": spark.createDataFrame([("s1", 'a "b",\nc')], "seller_id string, seller_city string"),
+              "dim_product": spark.createDataFrame([("p1",), ("p1",)], "product_id string"),
+              "lines": spark.createDataFrame([("s1", "p1"), ("s2", "p2"), (None, "p1")], "seller_id string, product_id string")}
+    got = dashboard_package(spark, tables, scratch)
+    assert sorted(map(tuple, got.collect())) == [("dim_product", 2, 0), ("dim_seller", 1, 0), ("lines", 3, 2)]
+    with pytest.raises(Exception, match="already exists"):
+        dashboard_package(spark, tables, scratch)
+
+
+def test_export_keeps_to_its_own_run(spark, data_root, scratch, monkeypatch):
+    from marketlens.plans import exports
+    build = exports.curated_layer_build
+
+    def build_and_be_overtaken(spark, source, root, run):
+        build(spark, source, root, run)
+        build(spark, os.path.join(data_root, "sf0.001"), root, f"{run}-later")
+
+    monkeypatch.setattr(exports, "curated_layer_build", build_and_be_overtaken)
+    source = os.path.join(data_root, "odd")
+    got = exports.curated_csv_export_job(spark, source, scratch).collect()
+    assert_same_rows(map(tuple, got), duck_connection(source).sql(expected_sql("curated_table_sizes")).fetchall())
