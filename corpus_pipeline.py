@@ -19,6 +19,15 @@ from marketlens.session import ensure_checkpoint_dir, new_run_id, output_root
 MIX_BUDGET = 0.9
 
 
+#: Rows that Spark hands to Python at once. Long texts would fill the default of 64 MB on both sides of every task.
+BATCH_BYTES = "4m"
+
+
+def _hand_over_less(spark: SparkSession) -> None:
+    """Keep the memory of Python stages small. The setting holds for the session, as stages are run later."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+
+
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     return docs.join(dropped.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
 
@@ -26,6 +35,7 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 def keep_good_quality(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drop documents that the quality classifier, trained on the labelled ones, rejects."""
     ensure_checkpoint_dir(spark)
+    _hand_over_less(spark)
     model = quality.train(quality.document_statistics(docs), spark.read.parquet(f"{source_dir}/labels.parquet"))
     score = max(docs.columns, key=len) + "_score"  # no column of this name can exist
     return quality.with_score(docs, model, score_col=score).filter(F.col(score) >= 0.5).select(docs.columns)
@@ -38,6 +48,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, source_dir: str) ->
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Keep one document of each group that shares 80 % of its five-word shingles."""
+    _hand_over_less(spark)
     return _without(docs, near_dedup.near_duplicates(docs).filter("not kept"))
 
 
@@ -48,6 +59,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFr
 
 def encode(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Token ids of each document, and the text they decode to."""
+    _hand_over_less(spark)
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], byte_bpe.VOCABULARY)
     return byte_bpe.decode_texts(byte_bpe.encode_texts(docs, vocabulary), vocabulary)
 
