@@ -61,7 +61,7 @@ def encode(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Token ids of each document, and the text they decode to."""
     _hand_over_less(spark)
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], byte_bpe.VOCABULARY)
-    return byte_bpe.decode_texts(byte_bpe.encode_texts(docs, vocabulary), vocabulary)
+    return byte_bpe.encode_and_decode(docs, vocabulary)
 
 
 STAGES = [

@@ -172,7 +172,7 @@ def _token_bytes(content: str) -> list[bytes]:
     return token_table(json.loads(content))
 
 
-def _encode(batches: Iterator[pa.RecordBatch], content: Broadcast) -> Iterator[pa.RecordBatch]:
+def _encode(batches: Iterator[pa.RecordBatch], ids_col: str, content: Broadcast) -> Iterator[pa.RecordBatch]:
     encoder = _encoder(content.value)
     for batch in batches:
         texts = batch.column(1).to_pylist()
@@ -180,7 +180,7 @@ def _encode(batches: Iterator[pa.RecordBatch], content: Broadcast) -> Iterator[p
             ids = encoder(texts[part])
             ends = np.cumsum([0] + [len(i) // 4 for i in ids], dtype=np.int32)
             tokens = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(ids), dtype=np.int32)))
-            yield pa.RecordBatch.from_arrays([batch.column(0)[part.start:part.stop], tokens], batch.schema.names)
+            yield pa.RecordBatch.from_arrays([batch.column(0)[part.start:part.stop], tokens], [batch.schema.names[0], ids_col])
 
 
 def _decode(batches: Iterator[pa.RecordBatch], ids_col: str, text_col: str, content: Broadcast) -> Iterator[pa.RecordBatch]:
@@ -213,7 +213,7 @@ def encode_texts(docs: DataFrame, vocabulary_path: str, id_col: str = "doc_id",
     content = _share(docs.sparkSession, vocabulary_path)
     kind = docs.schema[id_col].dataType.simpleString()
     return docs.select(F.col(id_col), F.col(text_col)).mapInArrow(
-        lambda batches: _encode(batches, content), f"`{id_col}` {kind}, `{ids_col}` array<int>")
+        lambda batches: _encode(batches, ids_col, content), f"`{id_col}` {kind}, `{ids_col}` array<int>")
 
 
 def decode_texts(tokens: DataFrame, vocabulary_path: str, ids_col: str = "token_ids", text_col: str = "text") -> DataFrame:
@@ -227,6 +227,19 @@ def decode_texts(tokens: DataFrame, vocabulary_path: str, ids_col: str = "token_
         lambda batches: _decode(batches, ids_col, text_col, content), schema)
 
 
+def encode_and_decode(docs: DataFrame, vocabulary_path: str, id_col: str = "doc_id", text_col: str = "text",
+                      ids_col: str = "token_ids") -> DataFrame:
+    """The id, the token ids and the text that these decode to, as `encode_texts` and `decode_texts` give them.
+
+    Both steps share one Python process per task, which takes half the memory of two.
+    """
+    content = _share(docs.sparkSession, vocabulary_path)
+    kind = docs.schema[id_col].dataType.simpleString()
+    return docs.select(F.col(id_col), F.col(text_col)).mapInArrow(
+        lambda batches: _decode(_encode(batches, ids_col, content), ids_col, text_col, content),
+        f"`{id_col}` {kind}, `{ids_col}` array<int>, `{text_col}` string")
+
+
 def encoding_digests(docs: DataFrame, vocabulary_path: str) -> DataFrame:
     """Number of tokens, digest of the ids and digest of the decoded text of every document."""
     tokens = encode_texts(docs, vocabulary_path).select(

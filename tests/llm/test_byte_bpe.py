@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from marketlens.llm.byte_bpe import VOCABULARY, Encoder, Vocabulary, decode_texts, encode_texts
+from marketlens.llm.byte_bpe import VOCABULARY, Encoder, Vocabulary, decode_texts, encode_and_decode, encode_texts
 
 TEXTS = ["", " ", "a", " a", "a ", "It's  the\n\n first   day\t of 2024's\r\nrest ", "ÄÖ über ciónñ 😀😀 日本語",
          "aaaaaaaaaaaaaaaaaaaaaaa" * 50, "x<|endoftext|> y <|endoftext|><|endoftext|>", "\n \n x", "a \n  \n\tb  c",
@@ -58,3 +58,10 @@ def test_empty_table_and_null_ids(spark, path):
     assert decode_texts(encode_texts(empty, path), path).count() == 0
     tokens = spark.createDataFrame([(1, None)], "doc_id long, token_ids array<int>")
     assert decode_texts(tokens, path).first().text == ""
+
+
+def test_one_pass_equals_two(spark, path):
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate([*TEXTS, None])], "doc_id long, text string")
+    two = decode_texts(encode_texts(docs, path), path)
+    one = encode_and_decode(docs, path)
+    assert one.columns == two.columns and sorted(one.collect()) == sorted(two.collect())
