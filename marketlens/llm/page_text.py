@@ -1,10 +1,17 @@
 """Main text of web pages.
 
-A page is cut into blocks of text. What stands in an article element is the main text. Outside of one,
-menus, notices, adverts and the like are known by their elements, roles and class names, and what no name
-gives away is found by repetition: the token streams of a host's pages are compared suffix by suffix, and
-a run of `RUN` tokens or more that also stands on a different page of the host is boilerplate. Blocks that
-such runs cover are removed; everything else stays.
+A page is cut into blocks of text, and each block gets a zone from the markup around it: inside an article
+element, in open text, or beside the text (menus, notices, adverts and the like, known by their elements,
+roles and class names). What no name gives away is found by repetition: the token streams of a host's pages
+are compared suffix by suffix for runs of `RUN` tokens that also stand on other pages.
+
+- In open text, a run is boilerplate if pages that are otherwise unlike share it there. Versions of one
+  article share most of their runs, so they don't take text from each other.
+- In an article, a run is boilerplate if unlike pages share it in their articles and it stands outside
+  articles at least as often. Passages that only articles share belong to them.
+
+Blocks that such runs cover go. Of the article and the open text, the one with more left is the main text;
+an article wins unless it has less than 1/`TEASER` of the open words.
 
 A suffix array would put equal beginnings next to each other; here they are brought together by grouping
 on the first `RUN` tokens, which finds the same repetitions and spreads a large host over all tasks.
@@ -13,31 +20,55 @@ on the first `RUN` tokens, which finds the same repetitions and spreads a large
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 from html.parser import HTMLParser
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm.words import WordHasher, ngram_hashes
 from marketlens.session import new_run_id, output_root
 
 RUN = 8
-ARTICLE, OPEN, AROUND = 0, 1, 2
+TEASER = 4
+#: Pages are unlike if their 64-bit sketches differ in more bits than this: about half of their runs or fewer are common.
+LIKE_BITS = 16
+#: Each boilerplate run meets the pages of its host in this many groups, so that no run of a large host is one group.
+SPREAD = 16
+#: Zones. FRAME is a part of the page layout; an article inside it (FRAMED) counts if the page has no other.
+ARTICLE, OPEN, AROUND, FRAME, FRAMED = range(5)
 #: Elements without an end tag, without readable text, around the article, and inside a line of text.
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 UNREAD = set("script style noscript template head title iframe object svg canvas math".split())
-CHROME = set("nav footer header aside form button select textarea dialog menu".split())
+CHROME = set("nav footer header aside button select textarea dialog menu".split())
 INLINE = set("a abbr b bdi bdo cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var".split())
-#: Words in class names, ids and roles of elements around the article.
-AROUND_NAMES = set("""ad ads advert adverts advertisement sponsored sponsor promo banner cookie cookies consent gdpr notice alert popup modal
-comment comments disqus replies sidebar menu nav navbar navigation breadcrumb breadcrumbs header masthead footer contentinfo complementary
-search share sharing social related recommended newsletter subscribe signup login pagination pager widget toolbar""".split())
-#: The few of them that also make an article element something else.
-ARTICLE_NAMES = set("ad advert comment comments related sponsored".split())
-_NAME = re.compile(r"[a-z]+")
+#: Words in class names, ids and roles: of text beside the article, even if it is an article element itself.
+BESIDE_NAMES = set("ad ads advert adverts advertisement sponsored sponsor promo comment comments disqus replies related recommended".split())
+#: Of parts of the layout.
+FRAME_NAMES = set("""banner cookie cookies consent gdpr notice alert popup modal sidebar menu nav navbar navigation breadcrumb breadcrumbs
+header masthead footer contentinfo complementary search share sharing social newsletter subscribe signup login pagination pager widget
+toolbar""".split())
+#: Words that make a name speak of a page's state (`with-sidebar`), and of an article's own header (`entry-header`).
+STATE_NAMES = set("with without has no".split())
+OWN_NAMES = set("article post entry story".split())
+_NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+
+
+@lru_cache(maxsize=10_000)
+def _named_zone(name: str) -> int:
+    """Zone that one class name, id or role stands for; OPEN if it says nothing."""
+    words = {word.lower() for word in _NAME.findall(name)}
+    if words & STATE_NAMES:
+        return OPEN
+    if words & BESIDE_NAMES:
+        return AROUND
+    if words & OWN_NAMES:
+        words.discard("header")
+    return FRAME if words & FRAME_NAMES else OPEN
 
 
 class _Blocks(HTMLParser):
@@ -47,6 +78,7 @@ class _Blocks(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.blocks: list[tuple[int, str]] = []
         self.open: list[tuple[str, int | None]] = [("", OPEN)]
+        self.places: dict[str, list[int]] = defaultdict(list)
         self.text: list[str] = []
 
     def _end_block(self) -> None:
@@ -59,12 +91,18 @@ class _Blocks(HTMLParser):
         zone = self.open[-1][1]
         if zone is None or tag in UNREAD:
             return None
-        if zone == AROUND or tag in CHROME and not (tag == "header" and zone == ARTICLE):
+        inside = zone in (ARTICLE, FRAMED)
+        if zone == AROUND or tag in CHROME and not (tag == "header" and inside):
             return AROUND
-        names = _NAME.findall(" ".join(value for key, value in attrs if key in ("class", "id", "role") and value).lower())
-        if tag not in ("html", "body") and not (ARTICLE_NAMES if tag in ("article", "main") else AROUND_NAMES).isdisjoint(names):
+        names = " ".join(value for key, value in attrs if key in ("class", "id", "role") and value).split()
+        named = {_named_zone(name) for name in names} if tag not in ("html", "body") else set()
+        if AROUND in named:
             return AROUND
-        return ARTICLE if tag in ("article", "main") else zone
+        if tag in ("article", "main"):
+            return FRAMED if zone in (FRAME, FRAMED) else ARTICLE
+        if tag == "form" or FRAME in named:
+            return AROUND if inside else FRAME
+        return zone
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br" or tag in INLINE and self._zone(tag, attrs) == self.open[-1][1]:
@@ -72,19 +110,21 @@ class _Blocks(HTMLParser):
             return
         self._end_block()
         if tag not in VOID:
+            self.places[tag].append(len(self.open))
             self.open.append((tag, self._zone(tag, attrs)))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag: str) -> None:
-        for at in range(len(self.open) - 1, 0, -1):
-            if self.open[at][0] == tag:
-                self._end_block()
-                del self.open[at:]
-                return
-            if self.open[at][0] in ("article", "main", "table") and tag in ("p", "li", "div"):
-                return
+        if not self.places[tag]:
+            return
+        at = self.places[tag][-1]
+        if tag in ("p", "li", "div") and any(self.places[outer] and self.places[outer][-1] > at for outer in ("article", "main", "table")):
+            return
+        self._end_block()
+        while len(self.open) > at:
+            self.places[self.open.pop()[0]].pop()
 
     def handle_data(self, data: str) -> None:
         if self.open[-1][1] is not None:
@@ -92,80 +132,117 @@ class _Blocks(HTMLParser):
 
 
 def page_blocks(html: str | None) -> list[tuple[int, str]]:
-    """(zone, text) of every block in page order."""
+    """(zone, text) of every block in page order; the zone is ARTICLE, OPEN or AROUND."""
     parser = _Blocks()
     parser.feed(html or "")
     parser.close()
     parser._end_block()
-    return parser.blocks
+    framed = AROUND if any(zone == ARTICLE for zone, _ in parser.blocks) else ARTICLE
+    return [({FRAME: AROUND, FRAMED: framed}.get(zone, zone), text) for zone, text in parser.blocks]
 
 
 def runs(texts: list[str], hasher: WordHasher) -> np.ndarray:
     """Hash of the RUN tokens that begin at each position; a shorter stream is one run."""
     words, _ = hasher([" ".join(texts)])
-    return ngram_hashes(words, min(RUN, max(1, len(words))))
+    return ngram_hashes(words, min(RUN, max(1, len(words)))).view(np.int64)
+
+
+def sketch(found: np.ndarray) -> int:
+    """64 bits, each the majority of that bit over all runs: the more runs two pages share, the fewer bits differ."""
+    ones = np.zeros(64, dtype=np.int64)
+    for start in range(0, len(found), 1 << 14):
+        ones += np.unpackbits(found[start : start + (1 << 14)].view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.int64)
+    return int(np.packbits(2 * ones > len(found)).view(np.int64)[0])
 
 
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     hasher = WordHasher()
+    names = {ARTICLE: "article", OPEN: "open", AROUND: "around"}
     for batch in batches:
-        columns = {"article": [], "blocks": [], "stream": [], "runs": []}
+        columns = {name: [] for name in ("article", "open", "sketch", "article_runs", "open_runs", "around_runs")}
         for html in batch.column("html").to_pylist():
             blocks = page_blocks(html)
-            article = [text for zone, text in blocks if zone == ARTICLE]
-            found = np.unique(runs([text for zone, text in blocks if zone != ARTICLE], hasher))
-            columns["article"].append("\n".join(article) if article else None)
-            columns["blocks"].append([] if article else [text for zone, text in blocks if zone == OPEN])
-            columns["runs"].append(found.view(np.int64))
-            columns["stream"].append(int(found.sum(dtype=np.uint64).view(np.int64)))
-        kinds = {"article": pa.string(), "blocks": pa.list_(pa.string()), "stream": pa.int64(), "runs": pa.list_(pa.int64())}
+            found = []
+            for zone, name in names.items():
+                texts = [text for at, text in blocks if at == zone]
+                found.append(np.unique(runs(texts, hasher)))
+                columns[f"{name}_runs"].append(found[-1])
+                if zone != AROUND:
+                    columns[name].append(texts)
+            columns["sketch"].append(sketch(np.unique(np.concatenate(found))))
+        kinds = {name: pa.int64() if name == "sketch" else pa.list_(pa.int64() if name.endswith("_runs") else pa.string()) for name in columns}
         kept = [name for name in batch.schema.names if name != "html"]
         yield pa.RecordBatch.from_arrays([batch.column(name) for name in kept] + [pa.array(columns[k], kinds[k]) for k in kinds], [*kept, *kinds])
 
 
-def _unique_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Join the blocks that hold a token which no repeated run covers."""
+def unique_blocks(blocks: list[str], boilerplate: list[int] | None, hasher: WordHasher) -> tuple[list[str], int]:
+    """The blocks that hold a token which no boilerplate run covers, and the number of such tokens."""
+    _, at = hasher(blocks)
+    if not boilerplate:
+        return blocks, int(at[-1])
+    begin = np.flatnonzero(np.isin(runs(blocks, hasher), boilerplate))
+    change = np.zeros(at[-1] + RUN + 1, dtype=np.int64)
+    np.add.at(change, begin, 1)
+    np.add.at(change, begin + RUN, -1)
+    free = np.cumsum(change)[: at[-1]] == 0
+    return [text for text, a, b in zip(blocks, at, at[1:]) if free[a:b].any()], int(free.sum())
+
+
+def _choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     hasher = WordHasher()
     for batch in batches:
         texts = []
-        for blocks, repeated in zip(batch.column("blocks").to_pylist(), batch.column("repeated").to_pylist()):
-            _, at = hasher(blocks)
-            begin = np.flatnonzero(np.isin(runs(blocks, hasher).view(np.int64), repeated or []))
-            change = np.zeros(at[-1] + RUN + 1, dtype=np.int64)
-            np.add.at(change, begin, 1)
-            np.add.at(change, begin + RUN, -1)
-            covered = np.cumsum(change) > 0
-            texts.append("\n".join(text for text, a, b in zip(blocks, at, at[1:]) if not covered[a:b].all()))
-        yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(texts, pa.string())], ["row", "text"])
+        for article, plain, article_cut, plain_cut in zip(*(batch.column(name).to_pylist() for name in ("article", "open", "article_cut", "open_cut"))):
+            inner, inner_words = unique_blocks(article, article_cut, hasher)
+            outer, outer_words = unique_blocks(plain, plain_cut, hasher)
+            texts.append("\n".join(inner if inner and inner_words * TEASER >= outer_words else outer))
+        yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("url"), pa.array(texts, pa.string())], ["id", "url", "text"])
+
+
+def _unlike(place: str) -> Column:
+    """Whether the pages with a run in this place differ in more than LIKE_BITS bits of their sketches."""
+    there = F.when(F.col("place") == place, F.col("sketch"))
+    return F.coalesce(F.bit_count(F.bit_and(there).bitwiseXOR(F.bit_or(there))) > LIKE_BITS, F.lit(False))
+
+
+def boilerplate_runs(found: DataFrame) -> DataFrame:
+    """host, place (`article` or `open`) and run of all boilerplate, from the host, sketch, place and run of every page."""
+    counted = found.groupBy("host", "run").agg(
+        _unlike("article").alias("in_articles"), _unlike("open").alias("in_open"),
+        F.count_if(F.col("place") == "article").alias("inside"), F.count_if(F.col("place") != "article").alias("outside"))
+    places = F.array(F.when(F.col("in_articles") & (F.col("outside") >= F.col("inside")), "article"), F.when(F.col("in_open"), "open"))
+    return counted.filter("in_open or in_articles").select("host", "run", F.explode(F.array_compact(places)).alias("place"))
 
 
 def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """The id, the url, `text` (main text, blocks joined by line ends) and `n_chars` of every row.
 
-    A null or empty page has an empty text. Pages without a url form one host of their own. Pages with
-    equal streams count as one page when runs are compared, so a page that repeats keeps its text. Rows
-    with null or repeated ids are answered one by one. Other columns are not read. An empty table gives
-    an empty result.
+    A null or empty page has an empty text. Pages without a url form one host of their own. Equal pages
+    keep their text, however often they repeat. Very long and deeply nested pages are read whole, in time
+    that grows with their length. Rows with null or repeated ids are answered one by one. Other columns are
+    not read. An empty table gives an empty result.
     """
     spark = pages.sparkSession
     kinds = {name: pages.schema[name].dataType.simpleString() for name in (id_col, url_col)}
     host = F.lower(F.regexp_extract(F.coalesce(F.col(url_col), F.lit("")), r"^(?:[a-zA-Z][\w+.-]*:)?//(?:[^/@?#]*@)?([^/:?#]+)", 1))
     folder = f"{output_root(spark, 'page_text')}/{new_run_id()}"
     (pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.xxhash64(host).alias("host"), F.col(html_col).alias("html"))
-     .mapInArrow(_parse, f"id {kinds[id_col]}, url {kinds[url_col]}, host long, article string, blocks array<string>, stream long, runs array<long>")
+     .mapInArrow(_parse, f"id {kinds[id_col]}, url {kinds[url_col]}, host long, article array<string>, open array<string>, sketch long, "
+                         "article_runs array<long>, open_runs array<long>, around_runs array<long>")
      .write.parquet(folder))
     parsed = spark.read.parquet(folder)
-    unclear = parsed.filter("article is null and size(blocks) > 0").withColumn("row", F.struct("id", "url", "host", "stream"))
-
-    streams = parsed.select("host", "stream", F.explode("runs").alias("run"))
-    repeated = streams.groupBy("host", "run").agg(F.min("stream").alias("a"), F.max("stream").alias("b")).filter("a != b")
-    covered = (unclear.select("host", "stream", F.explode("runs").alias("run")).distinct().join(repeated, ["host", "run"])
-               .groupBy("host", "stream").agg(F.collect_list("run").alias("repeated")))
-    chosen = unclear.join(covered, ["host", "stream"], "left").select("row", "blocks", "repeated")
-    texts = chosen.mapInArrow(_unique_blocks, f"row struct<id:{kinds[id_col]},url:{kinds[url_col]},host:bigint,stream:bigint>, text string")
-    plain = parsed.filter("article is not null or size(blocks) = 0").select("id", "url", F.coalesce("article", F.lit("")).alias("text"))
-    return plain.union(texts.select("row.id", "row.url", "text")).select(
-        F.col("id").alias(id_col), F.col("url").alias(url_col), "text", F.char_length("text").cast("long").alias("n_chars"))
+
+    def found(*places: str) -> DataFrame:
+        by_place = F.explode(F.array(*(F.struct(F.lit(place).alias("place"), F.col(f"{place}_runs").alias("runs")) for place in places)))
+        return parsed.select("host", "sketch", by_place.alias("at")).select("host", "sketch", "at.place", F.explode("at.runs").alias("run"))
+
+    group = F.pmod("sketch", F.lit(SPREAD)).alias("group")
+    spread = boilerplate_runs(found("article", "open", "around")).withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    cut = (found("article", "open").select("*", group).join(spread, ["host", "place", "run", "group"]).groupBy("host", "sketch")
+           .agg(*(F.collect_set(F.when(F.col("place") == place, F.col("run"))).alias(f"{place}_cut") for place in ("article", "open"))))
+    texts = (parsed.select("id", "url", "host", "sketch", "article", "open").join(cut, ["host", "sketch"], "left")
+             .select("id", "url", "article", "open", "article_cut", "open_cut").mapInArrow(_choose, f"id {kinds[id_col]}, url {kinds[url_col]}, text string"))
+    return texts.select(F.col("id").alias(id_col), F.col("url").alias(url_col), "text", F.char_length("text").cast("long").alias("n_chars"))
 
 
 def page_articles(spark: SparkSession, source_dir: str) -> DataFrame:
