@@ -3,15 +3,13 @@
 A page is cut into blocks of text, and each block gets a zone from the markup around it: inside an article
 element, in open text, or beside the text (menus, notices, adverts and the like, known by their elements,
 roles and class names). What no name gives away is found by repetition: the token streams of a host's pages
-are compared suffix by suffix for runs of `RUN` tokens that also stand on other pages.
+are compared suffix by suffix, and a run of `RUN` tokens is boilerplate if pages that are otherwise unlike
+share it in their open text. Versions of one article share most of their runs, so they don't take text from
+each other. Open blocks that such runs cover go. Text in an article element stays even if it repeats:
+adverts quote headlines, and articles quote each other.
 
-- In open text, a run is boilerplate if pages that are otherwise unlike share it there. Versions of one
-  article share most of their runs, so they don't take text from each other.
-- In an article, a run is boilerplate if unlike pages share it in their articles and it stands outside
-  articles at least as often. Passages that only articles share belong to them.
-
-Blocks that such runs cover go. Of the article and the open text, the one with more left is the main text;
-an article wins unless it has less than 1/`TEASER` of the open words.
+Of the article and what is left of the open text, the longer one is the main text; an article wins unless
+it has less than 1/`TEASER` of the open words.
 
 A suffix array would put equal beginnings next to each other; here they are brought together by grouping
 on the first `RUN` tokens, which finds the same repetitions and spreads a large host over all tasks.
@@ -27,7 +25,7 @@ from html.parser import HTMLParser
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm.words import WordHasher, ngram_hashes
@@ -157,20 +155,15 @@ def sketch(found: np.ndarray) -> int:
 
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     hasher = WordHasher()
-    names = {ARTICLE: "article", OPEN: "open", AROUND: "around"}
+    kinds = {"article": pa.list_(pa.string()), "open": pa.list_(pa.string()), "sketch": pa.int64(), "runs": pa.list_(pa.int64())}
     for batch in batches:
-        columns = {name: [] for name in ("article", "open", "sketch", "article_runs", "open_runs", "around_runs")}
+        columns = {name: [] for name in kinds}
         for html in batch.column("html").to_pylist():
             blocks = page_blocks(html)
-            found = []
-            for zone, name in names.items():
-                texts = [text for at, text in blocks if at == zone]
-                found.append(np.unique(runs(texts, hasher)))
-                columns[f"{name}_runs"].append(found[-1])
-                if zone != AROUND:
-                    columns[name].append(texts)
-            columns["sketch"].append(sketch(np.unique(np.concatenate(found))))
-        kinds = {name: pa.int64() if name == "sketch" else pa.list_(pa.int64() if name.endswith("_runs") else pa.string()) for name in columns}
+            for zone, name in ((ARTICLE, "article"), (OPEN, "open")):
+                columns[name].append([text for at, text in blocks if at == zone])
+            columns["sketch"].append(sketch(np.unique(runs([text for _, text in blocks], hasher))))
+            columns["runs"].append(np.unique(runs(columns["open"][-1], hasher)))
         kept = [name for name in batch.schema.names if name != "html"]
         yield pa.RecordBatch.from_arrays([batch.column(name) for name in kept] + [pa.array(columns[k], kinds[k]) for k in kinds], [*kept, *kinds])
 
@@ -178,9 +171,7 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def unique_blocks(blocks: list[str], boilerplate: list[int] | None, hasher: WordHasher) -> tuple[list[str], int]:
     """The blocks that hold a token which no boilerplate run covers, and the number of such tokens."""
     _, at = hasher(blocks)
-    if not boilerplate:
-        return blocks, int(at[-1])
-    begin = np.flatnonzero(np.isin(runs(blocks, hasher), boilerplate))
+    begin = np.flatnonzero(np.isin(runs(blocks, hasher), boilerplate or []))
     change = np.zeros(at[-1] + RUN + 1, dtype=np.int64)
     np.add.at(change, begin, 1)
     np.add.at(change, begin + RUN, -1)
@@ -192,26 +183,16 @@ def _choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     hasher = WordHasher()
     for batch in batches:
         texts = []
-        for article, plain, article_cut, plain_cut in zip(*(batch.column(name).to_pylist() for name in ("article", "open", "article_cut", "open_cut"))):
-            inner, inner_words = unique_blocks(article, article_cut, hasher)
-            outer, outer_words = unique_blocks(plain, plain_cut, hasher)
-            texts.append("\n".join(inner if inner and inner_words * TEASER >= outer_words else outer))
+        for article, plain, boilerplate in zip(*(batch.column(name).to_pylist() for name in ("article", "open", "boilerplate"))):
+            left, words = unique_blocks(plain, boilerplate, hasher) if plain else ([], 0)
+            texts.append("\n".join(article if article and sum(len(text.split()) for text in article) * TEASER >= words else left))
         yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("url"), pa.array(texts, pa.string())], ["id", "url", "text"])
 
 
-def _unlike(place: str) -> Column:
-    """Whether the pages with a run in this place differ in more than LIKE_BITS bits of their sketches."""
-    there = F.when(F.col("place") == place, F.col("sketch"))
-    return F.coalesce(F.bit_count(F.bit_and(there).bitwiseXOR(F.bit_or(there))) > LIKE_BITS, F.lit(False))
-
-
 def boilerplate_runs(found: DataFrame) -> DataFrame:
-    """host, place (`article` or `open`) and run of all boilerplate, from the host, sketch, place and run of every page."""
-    counted = found.groupBy("host", "run").agg(
-        _unlike("article").alias("in_articles"), _unlike("open").alias("in_open"),
-        F.count_if(F.col("place") == "article").alias("inside"), F.count_if(F.col("place") != "article").alias("outside"))
-    places = F.array(F.when(F.col("in_articles") & (F.col("outside") >= F.col("inside")), "article"), F.when(F.col("in_open"), "open"))
-    return counted.filter("in_open or in_articles").select("host", "run", F.explode(F.array_compact(places)).alias("place"))
+    """host and run of all boilerplate, from the host, sketch and run of every page."""
+    differing = F.bit_count(F.bit_and("sketch").bitwiseXOR(F.bit_or("sketch")))
+    return found.groupBy("host", "run").agg(differing.alias("differing")).filter(F.col("differing") > LIKE_BITS).select("host", "run")
 
 
 def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
@@ -227,21 +208,18 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
     host = F.lower(F.regexp_extract(F.coalesce(F.col(url_col), F.lit("")), r"^(?:[a-zA-Z][\w+.-]*:)?//(?:[^/@?#]*@)?([^/:?#]+)", 1))
     folder = f"{output_root(spark, 'page_text')}/{new_run_id()}"
     (pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.xxhash64(host).alias("host"), F.col(html_col).alias("html"))
-     .mapInArrow(_parse, f"id {kinds[id_col]}, url {kinds[url_col]}, host long, article array<string>, open array<string>, sketch long, "
-                         "article_runs array<long>, open_runs array<long>, around_runs array<long>")
+     .mapInArrow(_parse, f"id {kinds[id_col]}, url {kinds[url_col]}, host long, article array<string>, open array<string>, sketch long, runs array<long>")
      .write.parquet(folder))
     parsed = spark.read.parquet(folder)
 
-    def found(*places: str) -> DataFrame:
-        by_place = F.explode(F.array(*(F.struct(F.lit(place).alias("place"), F.col(f"{place}_runs").alias("runs")) for place in places)))
-        return parsed.select("host", "sketch", by_place.alias("at")).select("host", "sketch", "at.place", F.explode("at.runs").alias("run"))
-
-    group = F.pmod("sketch", F.lit(SPREAD)).alias("group")
-    spread = boilerplate_runs(found("article", "open", "around")).withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
-    cut = (found("article", "open").select("*", group).join(spread, ["host", "place", "run", "group"]).groupBy("host", "sketch")
-           .agg(*(F.collect_set(F.when(F.col("place") == place, F.col("run"))).alias(f"{place}_cut") for place in ("article", "open"))))
-    texts = (parsed.select("id", "url", "host", "sketch", "article", "open").join(cut, ["host", "sketch"], "left")
-             .select("id", "url", "article", "open", "article_cut", "open_cut").mapInArrow(_choose, f"id {kinds[id_col]}, url {kinds[url_col]}, text string"))
+    found = parsed.select("host", "sketch", F.explode("runs").alias("run"))
+    spread = boilerplate_runs(found).select("*", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("group"))
+    boilerplate = (found.withColumn("group", F.pmod("sketch", F.lit(SPREAD))).join(spread, ["host", "run", "group"])
+                   .groupBy("host", "sketch").agg(F.collect_set("run").alias("boilerplate")))
+    unclear = parsed.filter(F.size("open") > 0).join(boilerplate, ["host", "sketch"], "left")
+    clear = parsed.filter(F.size("open") == 0).withColumn("boilerplate", F.lit(None).cast("array<long>"))
+    texts = (unclear.unionByName(clear).select("id", "url", "article", "open", "boilerplate")
+             .mapInArrow(_choose, f"id {kinds[id_col]}, url {kinds[url_col]}, text string"))
     return texts.select(F.col("id").alias(id_col), F.col("url").alias(url_col), "text", F.char_length("text").cast("long").alias("n_chars"))
 
 

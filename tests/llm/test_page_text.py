@@ -73,17 +73,17 @@ def test_versions_of_one_article_keep_what_they_share(spark):
     assert texts_of(spark, versions) == [v[3:-4].replace("</p><p>", "\n") for v in versions]
 
 
-def test_repetition_within_articles(spark):
-    notice, passage = words("notice", 12), words("passage", 60)
-    pages = [f"<article><p>{words(f'own{i}x', 90)}</p><p>{notice}</p><p>{passage}</p></article>" for i in range(3)]
-    pages += [f"<p>{words(f'open{i}x', 90)}</p><p>{notice}</p>" for i in range(4)]
-    assert texts_of(spark, pages) == [f"{words(f'own{i}x', 90)}\n{passage}" for i in range(3)] + [words(f"open{i}x", 90) for i in range(4)]
+def test_articles_keep_what_others_quote(spark):
+    headline, notice = words("headline", 12), words("notice", 12)
+    pages = [f"<article><h1>{headline}</h1><p>{words(f'own{i}x', 90)}</p></article><p>{notice}</p>" for i in range(3)]
+    pages += [f"<p>{words(f'open{i}x', 90)}</p><p>{notice}</p><div class=ad>{headline}</div>" for i in range(4)]
+    assert texts_of(spark, pages) == [f"{headline}\n{words(f'own{i}x', 90)}" for i in range(3)] + [words(f"open{i}x", 90) for i in range(4)]
 
 
 def test_repeated_runs_against_all_pairs_of_pages(spark):
     hasher = WordHasher()
     texts = [f"{words(f'p{i}x', 50 + i)} {words(f'part{i % 3}x', 15)} {words(f'q{i}x', 50)}" for i in range(9)] + [words("alone", 20)]
     pages = [set(runs([text], hasher).tolist()) for text in texts]
-    rows = [(1, sketch(runs([text], hasher)), "open", run) for text, page in zip(texts, pages) for run in page]
-    got = {r.run for r in boilerplate_runs(spark.createDataFrame(rows, "host long, sketch long, place string, run long")).collect()}
+    rows = [(1, sketch(runs([text], hasher)), run) for text, page in zip(texts, pages) for run in page]
+    got = {r.run for r in boilerplate_runs(spark.createDataFrame(rows, "host long, sketch long, run long")).collect()}
     assert got == {run for i, a in enumerate(pages) for b in pages[:i] for run in a & b} and len(got) == 3 * (15 - RUN + 1)
