@@ -10,7 +10,8 @@ a batch after a stop changes nothing.
 
 Raw rows lie in folders by a hash of their order or product id. A batch reads
 only the folders of the ids it names, so a small late batch costs little
-however much has been received before.
+however much has been received before. A batch is read once, when its rows
+are stored; all later steps start from the stored rows.
 """
 
 from __future__ import annotations
@@ -90,7 +91,11 @@ class Keys(NamedTuple):
 
     @staticmethod
     def of(rows: DataFrame, column: str) -> Keys:
-        ids = rows.select(column).distinct()
+        return Keys.stored(rows.select(column).distinct(), column)
+
+    @staticmethod
+    def stored(ids: DataFrame, column: str) -> Keys:
+        """Keys of a table that holds each id once."""
         return Keys(ids, column, sorted(r[0] for r in ids.select(_bucket(column)).distinct().collect()))
 
 
@@ -99,6 +104,13 @@ class RawAccumulator:
 
     def __init__(self, spark: SparkSession, root: str, static_dir: str | None = None):
         self.spark, self.root, self.static_dir = spark, root.rstrip("/"), static_dir
+        # Stored parts per table, listed again after each batch.
+        self._listed: dict[str, dict[str, tuple[str, str]]] = {}
+
+    def _stored(self, name: str) -> dict[str, tuple[str, str]]:
+        if name not in self._listed:
+            self._listed[name] = read_markers(self.spark, self.root, f"raw-{name}")
+        return self._listed[name]
 
     def add(self, batch_id: int, tables: Mapping[str, DataFrame]) -> None:
         for name, df in tables.items():
@@ -106,11 +118,20 @@ class RawAccumulator:
             rows = df.select(*RAW_SCHEMAS[name].fieldNames(), F.lit(key).alias(EPOCH), _bucket(id_col).alias(BUCKET))
             # Rebalancing gives small buckets one file each and splits those of a large batch.
             write_once(rows.hint("rebalance", F.col(BUCKET)), self.root, f"raw-{name}", key, partition_by=[BUCKET])
+        self._listed.clear()
+
+    def touched(self, batch_id: int, names: Sequence[str], column: str) -> Keys:
+        """The records that stored rows of this batch name, kept so that no later step gathers them again."""
+        key = batch_key(batch_id)
+        ids = reduce(DataFrame.union, (self.spark.read.schema(RAW_SCHEMAS[n]).parquet(self._stored(n)[key][0]).select(column)
+                                       for n in names))
+        path = write_once(ids.distinct(), self.root, f"touched-{column}", key)
+        return Keys.stored(self.spark.read.parquet(path), column)
 
     def versions(self, name: str, keys: Keys) -> DataFrame:
         """Every row received for these records, with the batch that brought it."""
         schema = StructType([*RAW_SCHEMAS[name].fields, StructField(EPOCH, StringType()), StructField(BUCKET, IntegerType())])
-        rows = read_partitioned(self.spark, self.root, f"raw-{name}", schema).filter(F.col(BUCKET).isin(keys.buckets)).drop(BUCKET)
+        rows = read_partitioned(self.spark, self.root, f"raw-{name}", schema, self._stored(name)).filter(F.col(BUCKET).isin(keys.buckets)).drop(BUCKET)
         return _semi(rows, keys.ids, keys.column)
 
     def table(self, name: str, keys: Keys) -> DataFrame:
@@ -132,20 +153,22 @@ class RawAccumulator:
         write_marker(self.spark, self.root, "applied", batch_key(batch_id), "", "batch")
 
 
-def _touched_orders(batch: Mapping[str, DataFrame]) -> Keys:
+def _touched_orders(acc: RawAccumulator, batch_id: int, batch: Mapping[str, DataFrame]) -> Keys:
     """Orders named by any row of the batch."""
-    ids = [df.select("order_id") for name, df in batch.items()
-           if name in ("order_headers", "order_items", "order_payments", "order_reviews")]
-    return Keys.of(reduce(lambda a, b: a.unionByName(b), ids), "order_id")
+    return acc.touched(batch_id, [name for name in batch if name != "products"], "order_id")
 
 
 def _semi(df: DataFrame, ids: DataFrame, key: str = "order_id") -> DataFrame:
-    right = ids.select(F.col(key).alias("_sid")).distinct()
+    right = ids.select(F.col(key).alias("_sid"))
     return df.join(right, df[key] == right["_sid"], "left_semi")
 
 
-def _order_facts(acc: RawAccumulator, keys: Keys, streamed: frozenset[str]) -> tuple[DataFrame, DataFrame]:
-    """fact_orders and fact_order_items restricted to these orders."""
+def _order_facts(acc: RawAccumulator, keys: Keys, streamed: frozenset[str], columns: Sequence[str],
+                 line_columns: Sequence[str] = ("order_id",)) -> tuple[DataFrame, DataFrame]:
+    """These columns of fact_orders and fact_order_items, restricted to these orders.
+
+    Only the parents that hold a column are joined.
+    """
     def raw(name):
         if name in streamed:
             return acc.table(name, keys)
@@ -155,9 +178,12 @@ def _order_facts(acc: RawAccumulator, keys: Keys, streamed: frozenset[str]) -> t
     items = clean.clean_order_items(raw("order_items"))
     customers = clean.clean_customers(acc.static("customers"))
     products = clean.clean_products(acc.static("products"), acc.static("category_translation"))
-    fitems = model.fact_order_items(items, orders, customers, products, clean.clean_sellers(acc.static("sellers")))
-    forders = model.fact_orders(orders, customers, fitems, clean.clean_payments(raw("order_payments")),
-                                clean.clean_reviews(raw("order_reviews")))
+    inputs = [i for i in model.ROLLUP_INPUTS if i != "missing_product_category_flag"
+              or "missing_product_category_count" in columns]
+    totalled, fitems = (model.fact_order_items(items, orders, customers, products, clean.clean_sellers(acc.static("sellers")), c)
+                        for c in (inputs, line_columns))
+    forders = model.fact_orders(orders, customers, totalled, clean.clean_payments(raw("order_payments")),
+                                clean.clean_reviews(raw("order_reviews")), columns)
     return forders, fitems
 
 
@@ -179,7 +205,7 @@ class MonthlyKpiStore:
         if self.acc.applied(batch_id):
             return
         self.acc.add(batch_id, batch)
-        touched = _touched_orders(batch)
+        touched = _touched_orders(self.acc, batch_id, batch)
         shares = self._shares(touched).withColumn(EPOCH, F.lit(batch_key(batch_id)))
         write_once(shares.hint("rebalance", F.col("purchase_month")), self.root, "order_shares", batch_key(batch_id),
                    partition_by=["purchase_month"])
@@ -194,7 +220,8 @@ class MonthlyKpiStore:
 
         Lines whose order has not arrived count in the null month until it does.
         """
-        forders, fitems = _order_facts(self.acc, touched, self.STREAMED)
+        forders, fitems = _order_facts(self.acc, touched, self.STREAMED, kpi.MONTHLY_ORDER_INPUTS,
+                                       ("order_id", "purchase_month", "seller_id"))
         sellers = fitems.groupBy(F.col("order_id").alias("_order"), F.col("purchase_month").alias("_month")).agg(
             F.collect_set("seller_id").alias("sellers"))
         fact = forders.select("order_id", "purchase_month", F.struct(*kpi.MONTHLY_ORDER_INPUTS).alias("fact"))
@@ -236,8 +263,8 @@ class FactOrdersStore:
         if self.acc.applied(batch_id):
             return
         self.acc.add(batch_id, batch)
-        touched = _touched_orders(batch)
-        forders, _ = _order_facts(self.acc, touched, self.STREAMED)
+        touched = _touched_orders(self.acc, batch_id, batch)
+        forders, _ = _order_facts(self.acc, touched, self.STREAMED, model.FACT_ORDERS_COLUMNS)
         self.log.append(batch_id, touched.ids, forders)
         self.acc.mark_applied(batch_id)
 
@@ -269,13 +296,13 @@ class IssueLogStore:
         touched = []
         order_batch = {k: v for k, v in batch.items() if k != "products"}
         if order_batch:
-            orders = _touched_orders(order_batch)
-            forders, _ = _order_facts(acc, orders, self.STREAMED)
+            orders = _touched_orders(acc, batch_id, order_batch)
+            forders, _ = _order_facts(acc, orders, self.STREAMED, quality.ORDER_RULE_INPUTS)
             frames.append(quality.order_rules(forders))
             touched.append(orders.ids.select(F.lit("orders").alias("source_table"),
                                       F.col("order_id").alias("record_id")))
         if "products" in batch:
-            products = Keys.of(batch["products"], "product_id")
+            products = acc.touched(batch_id, ["products"], "product_id")
             prods = clean.clean_products(acc.table("products", products), acc.static("category_translation"))
             frames.append(quality.dq_missing_category(prods))
             touched.append(products.ids.select(F.lit("products").alias("source_table"),
@@ -300,6 +327,8 @@ class PaymentReconciliationStore:
     """Orders whose payments miss price plus freight, kept current per order."""
 
     STREAMED = frozenset({"order_headers", "order_items", "order_payments"})
+    COLUMNS = ("order_id", "total_revenue", "payment_total", "payment_order_variance", "payment_variance_abs",
+               "has_payment_variance_flag")
 
     def __init__(self, spark: SparkSession, root: str, static_dir: str):
         self.spark = spark
@@ -310,8 +339,8 @@ class PaymentReconciliationStore:
         if self.acc.applied(batch_id):
             return
         self.acc.add(batch_id, batch)
-        touched = _touched_orders(batch)
-        forders, _ = _order_facts(self.acc, touched, self.STREAMED)
+        touched = _touched_orders(self.acc, batch_id, batch)
+        forders, _ = _order_facts(self.acc, touched, self.STREAMED, self.COLUMNS)
         self.log.append(batch_id, touched.ids, model.order_payment_variance(forders))
         self.acc.mark_applied(batch_id)
 

@@ -89,6 +89,23 @@ def test_small_batch_reads_only_its_buckets(spark, scratch):
     assert sorted(r.price for r in acc.table("order_items", keys).collect()) == ["1", "5"]
 
 
+def test_batch_is_read_once(spark, scratch):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(rows):
+        for batch in rows:
+            read.add(batch.num_rows)
+            yield batch
+
+    names = ("order_headers", "order_items", "order_payments", "order_reviews")
+    rows = frames(spark, order_headers=[order("o1")], order_items=[line("o1", 1, "10.00", "2.00")],
+                  order_payments=[payment("o1", 1, "boleto", "12.00")])
+    store = MonthlyKpiStore(spark, os.path.join(scratch, "once"), _static(spark, scratch))
+    store.apply(0, {name: rows[name].mapInArrow(counted, rows[name].schema) for name in names})
+    assert [float(r.total_revenue) for r in store.current().collect()] == [12.0]
+    assert read.value == 3
+
+
 def test_month_follows_moved_orders_and_early_lines(spark, scratch):
     store = MonthlyKpiStore(spark, os.path.join(scratch, "months"), _static(spark, scratch))
     names = ("order_headers", "order_items", "order_payments", "order_reviews")
