@@ -8,9 +8,11 @@ later call with the same checkpoint continues where it stopped.
 Daily order counts use Spark's own streaming aggregation: no watermark is
 set, because no row may be dropped for arriving late, and the state holds
 one row per purchase date. The multi-table jobs send all their streams
-through one query (rows wrapped as JSON in a common envelope) and maintain
+through one query (a row is wrapped in the column of its table) and maintain
 their results in ``foreachBatch`` with the incremental stores, which
-recompute only the orders, months or records a micro-batch touches.
+recompute only the orders, months or records a micro-batch touches. A
+micro-batch takes all files that have landed, so that the number of these
+updates follows the calls and not the number of files.
 """
 
 from __future__ import annotations
@@ -30,26 +32,21 @@ DAILY_SCHEMA = ("purchase_date date, order_count bigint, delivered_orders bigint
                 "late_orders bigint")
 
 
-def table_stream(spark: SparkSession, landing_root: str, name: str,
-                 files_per_trigger: int = 1) -> DataFrame:
+def table_stream(spark: SparkSession, landing_root: str, name: str) -> DataFrame:
     """Rows of ``name`` as they land in ``<landing_root>/<name>/``."""
     return (spark.readStream.schema(RAW_SCHEMAS[name])
-            .option("maxFilesPerTrigger", files_per_trigger)
             .option("recursiveFileLookup", "true")
             .parquet(f"{landing_root.rstrip('/')}/{name}"))
 
 
 def envelope_stream(spark: SparkSession, landing_root: str, names: Sequence[str]) -> DataFrame:
-    """One stream of (table, payload) rows from several table streams."""
-    parts = [table_stream(spark, landing_root, n).select(
-        F.lit(n).alias("table"), F.to_json(F.struct(*RAW_SCHEMAS[n].fieldNames())).alias("payload"))
-        for n in names]
-    return reduce(lambda a, b: a.unionByName(b), parts)
+    """One stream from several table streams, with a column per table that holds its rows."""
+    parts = [table_stream(spark, landing_root, n).select(F.struct(*RAW_SCHEMAS[n].fieldNames()).alias(n)) for n in names]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
 
 def open_envelope(batch: DataFrame, names: Sequence[str]) -> dict[str, DataFrame]:
-    return {n: batch.filter(F.col("table") == n).select(
-        F.from_json("payload", RAW_SCHEMAS[n]).alias("r")).select("r.*") for n in names}
+    return {n: batch.filter(F.col(n).isNotNull()).select(f"{n}.*") for n in names}
 
 
 def _run(query_writer, checkpoint: str) -> None:
