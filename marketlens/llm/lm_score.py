@@ -46,12 +46,14 @@ def _pieces(text: str) -> Iterator[str]:
 
 
 def _planes(numbers: np.ndarray) -> bytes:
-    """32-bit numbers with all their lowest bytes first, then all the next ones: high bytes are mostly 0."""
-    return numbers.view(np.uint8).reshape(-1, 4).T.tobytes()
+    """Numbers, compressed with all their lowest bytes first, then all the next ones: high bytes are mostly 0."""
+    return pa.compress(numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes(), codec="zstd", asbytes=True)
 
 
-def _numbers(planes: bytes) -> np.ndarray:
-    return np.frombuffer(planes, np.uint8).reshape(4, -1).T.copy().view(np.int32).ravel()
+def _numbers(planes: bytes, count: int, kind: type) -> np.ndarray:
+    width = np.dtype(kind).itemsize
+    data = pa.decompress(planes, decompressed_size=count * width, codec="zstd")
+    return np.frombuffer(data, np.uint8).reshape(width, -1).T.copy().view(kind).ravel()
 
 
 def _sections(batches: Iterable[pa.RecordBatch], section_words: int) -> Iterator[pa.RecordBatch]:
@@ -89,7 +91,7 @@ def _sections(batches: Iterable[pa.RecordBatch], section_words: int) -> Iterator
 def _ngrams(row: dict, order: int) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
     """Sizes of a section's documents, and for each length the hashes of its n-grams and where they end."""
     sizes = np.frombuffer(row["sizes"], np.int64)
-    words = np.frombuffer(row["hashes"], np.uint64)[_numbers(row["places"])]
+    words = np.frombuffer(row["hashes"], np.uint64)[_numbers(row["places"], int(sizes.sum()), np.int32)]
     depth = np.arange(len(words)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
     found = [(words, np.arange(len(words)))]
     for length in range(2, order + 1):
@@ -126,8 +128,7 @@ def _answers(table: pa.Table, table_bits: int) -> pa.Table:
         held.append(read(i))
         if i == table.num_rows - 1 or sum(len(f.times) for f in held) > len(total.times):
             total, held = cf.merge([total, *held]), []
-    totals = total.times.astype(np.min_scalar_type(int(total.times.max())))
-    found = (totals[np.searchsorted(total.keys[0], read(i).keys[0])].tobytes() for i in range(table.num_rows))
+    found = (_planes(total.times[np.searchsorted(total.keys[0], read(i).keys[0])]) for i in range(table.num_rows))
     return pa.table([table["section"], table["shard"], table["size"], pa.array(found, pa.binary())], ["section", "shard", "size", "totals"])
 
 
@@ -135,7 +136,7 @@ def _scores(batches: Iterable[pa.RecordBatch], order: int, total: int) -> Iterat
     for row in _rows(batches):
         sizes, ngrams = _ngrams(row, order)
         keys = np.unique(np.concatenate([hashes for hashes, _ in ngrams]))
-        uses = np.concatenate([np.frombuffer(a["totals"], f"u{len(a['totals']) // a['size']}").astype(np.int64) for a in row["answers"]] or [keys])
+        uses = np.concatenate([_numbers(a["totals"], a["size"], np.int64) for a in row["answers"]] or [keys])
         score = np.zeros(len(ngrams[0][0]))
         before = None
         for length, (hashes, ends) in enumerate(ngrams, 1):

@@ -4,9 +4,10 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
-from marketlens.llm.lm_score import score_documents
+from marketlens.llm.lm_score import _numbers, _planes, score_documents
 
 
 def expected(rows, order):
@@ -33,6 +34,13 @@ def test_equals_plain_version(spark, order, section_words):
     assert got == {i: (n, pytest.approx(s)) for i, (n, s) in expected(rows, order).items()}
 
 
+def test_small_numbers_take_little_space():
+    numbers = np.random.default_rng(4).zipf(1.5, 50_000).clip(max=1 << 30).astype(np.int64)
+    packed = _planes(numbers)
+    assert len(packed) < 2 * len(numbers)
+    assert (_numbers(packed, len(numbers), np.int64) == numbers).all()
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame([(1, None, 0), (2, " \n", 0), (None, "a b", 0), (3, "a b " * 30_000, 0), (4, "a", 0), (4, "a", 0)],
                                  "doc_id long, text string, words int")
