@@ -206,3 +206,13 @@ def test_unmatched_rows_count_copies(spark):
     assert ("t", "right", 1, '{"k":"c","x":5.0,"issue_id":null}') in map(tuple, found.collect())
     same = reconcile.compare_rows(left, left, reconcile.unmatched_rows("t", left["t"], left["t"]))
     assert {r.status for r in same.collect()} == {"Pass"}
+
+
+def test_agreeing_rows_are_not_moved(spark):
+    left = spark.createDataFrame([("a", None, 1.0), (None, "a", 2.0), ("b", "c", 0.1 + 0.2)], "x string, y string, z double")
+    right = spark.createDataFrame([("a", None, 1.0), ("a", None, 2.0), ("b", "c", 0.3)], "x string, y string, z double")
+    differing = reconcile.differing_rows("t", left, right)
+    assert differing.count() == 2 and differing.columns == ["table_name", "_a", "_b"]
+    found = reconcile.unmatched_rows("t", left, right, differing).collect()
+    assert sorted((r.side, r.copies) for r in found) == [("left", 1), ("right", 1)]
+    assert reconcile.unmatched_rows("t", left, right, differing.limit(0)).count() == 0
