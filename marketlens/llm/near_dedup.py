@@ -8,7 +8,10 @@ of 4 values, 1 error) all pairs up to 11 differing values of 24 are found; docum
 their shingles differ in 3.6 values on average and in 12 or more once in 20,000 pairs, and even those
 mostly meet. Pairs that meet are then compared on their full shingle sets.
 
-Keys shared by many documents are dealt out as pairs of blocks, so that no task holds a whole hot group.
+A key shared by many documents forms blocks, so that no task holds a whole hot group. Documents first meet
+within their block, to which the group's smallest id is added; that links most of a large group of near
+copies at a cost that grows with its size. What is still apart then meets in pairs of blocks. Documents known
+to belong together need no further comparison, as a link between them would change no component.
 """
 
 from __future__ import annotations
@@ -18,7 +21,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm.arrow_groups import group_starts, pairs_within, whole_groups
@@ -95,36 +98,56 @@ def _index_keys(batches: Iterator[pa.RecordBatch], chunks: int, width: int, erro
                 ["id", "slot", "key"])
 
 
-def deal_blocks(members: DataFrame, sizes: DataFrame, keys: list[str], block_rows: int) -> DataFrame:
-    """Deal groups that have more than `block_rows` rows out as pairs of blocks (`left_block`, `right_block`).
+def _block(blocks: Column) -> Column:
+    return F.pmod(F.xxhash64("id"), blocks).cast("int")
 
-    A row of block b takes part in every pair of blocks that names b, so any two rows of a group meet.
-    The column `own` tells a row's block.
+
+def meet_in_blocks(members: DataFrame) -> DataFrame:
+    """Deal each group out in blocks of about `BLOCK_ROWS` rows; its smallest id takes part in all of them."""
+    blocks = F.ceil(F.col("group_rows") / BLOCK_ROWS).cast("int")
+    own = F.when(F.col("id") == F.col("first_id"), F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(_block(blocks)))
+    return members.withColumn("own", F.explode(own)).select(
+        "id", "slot", "key", "own", F.col("own").alias("left_block"), F.col("own").alias("right_block"))
+
+
+def meet_across_parts(members: DataFrame, parts: DataFrame) -> DataFrame:
+    """Deal groups whose rows are in several components (`parts`) out as pairs of blocks.
+
+    The rows outside a group's largest component meet each other and all rows of that component, whose rows
+    do not meet among themselves. The column `own` tells a row's block.
     """
-    blocks = F.ceil(F.col("group_rows") / block_rows).cast("int")
-    own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    return (members.join(sizes.withColumn("blocks", blocks), keys)
-            .withColumn("own", own)
-            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-            .withColumn("left_block", F.least("own", "other")).withColumn("right_block", F.greatest("own", "other"))
-            .drop("other", "blocks", "group_rows"))
+    group = ["slot", "key"]
+    rows = members.select("id", *group).join(parts, F.col("id") == F.col("node"), "left").select(
+        "id", *group, F.coalesce("component", "id").alias("part"))
+    sizes = rows.groupBy(*group, "part").agg(F.count(F.lit(1)).alias("size")).groupBy(*group).agg(
+        F.max(F.struct("size", "part")).alias("main"), F.sum("size").alias("group_rows")).filter("group_rows > main.size")
+    rest, main = (F.ceil(n / BLOCK_ROWS).cast("int") for n in (F.col("group_rows") - F.col("main.size"), F.col("main.size")))
+    apart = F.col("part") != F.col("main.part")
+    return (rows.join(sizes, group)
+            .withColumn("own", F.when(apart, _block(rest)).otherwise(rest + _block(main)))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.when(apart, rest + main).otherwise(rest) - 1)))
+            .select("id", *group, "own", F.least("own", "other").alias("left_block"), F.greatest("own", "other").alias("right_block")))
 
 
 def _close_members(batches: Iterator[pa.RecordBatch], chunks: int, width: int, errors: int) -> Iterator[pa.RecordBatch]:
     """Members with a partner in their group within the signature-distance threshold.
 
-    A pair may meet under several keys; only the first one counts.
+    A pair may meet under several keys; only the first one counts. In a pair of blocks, only rows of
+    different blocks are compared.
     """
     limit, choices = chunks * (errors + 1) - 1, _choices(width, errors)
     keys = ["slot", "key", "left_block", "right_block"]
     for table in whole_groups(batches, keys, 4 * BLOCK_ROWS):  # so that few pairs are listed at once
         starts = group_starts(table, keys)
         signature = np.frombuffer(b"".join(table["signature"].to_pylist()), dtype=np.uint32).reshape(table.num_rows, -1)
-        slots = table["slot"].to_numpy()
+        slots, own = table["slot"].to_numpy(), table["own"].to_numpy()
+        alone = table["left_block"].to_numpy() == table["right_block"].to_numpy()
         first, second = pairs_within(starts, table.num_rows)
         close = np.zeros(table.num_rows, dtype=bool)
         for at in range(0, len(first), 200_000):
             a, b = first[at:at + 200_000], second[at:at + 200_000]
+            new = alone[a] | (own[a] != own[b])
+            a, b = a[new], b[new]
             same = (signature[a] == signature[b]).reshape(len(a), chunks, width)
             first_slot = np.full(len(a), -1)
             for slot, (chunk, kept) in enumerate((c, k) for c in range(chunks) for k in choices):
@@ -203,15 +226,26 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     keys = firsts.select("id", "signature").mapInArrow(
         lambda batches: _index_keys(batches, chunks, width, errors), f"id {kind}, slot int, key long")
-    shared = keys.groupBy("slot", "key").agg(F.count(F.lit(1)).alias("group_rows")).filter("group_rows > 1")
-    met = deal_blocks(keys, shared, ["slot", "key"], BLOCK_ROWS).join(firsts.select("id", "signature"), "id")
-    close = (met.repartition(*group).sortWithinPartitions(*group).select("id", *group, "signature").mapInArrow(
-        lambda batches: _close_members(batches, chunks, width, errors),
-        f"id {kind}, slot int, key long, left_block int, right_block int").checkpoint())
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("body")).join(
-        close.select("id").distinct(), "id", "left_semi")
-    found = (close.join(texts, "id").repartition(*group).sortWithinPartitions(*group).select("id", *group, "body")
-             .mapInArrow(lambda batches: _confirmed(batches, length, percent), f"a {kind}, b {kind}"))
+    shared = keys.groupBy("slot", "key").agg(F.count(F.lit(1)).alias("group_rows"), F.min("id").alias("first_id")).filter("group_rows > 1")
+    # Few documents share a key. They are saved, as large groups are dealt out twice.
+    members = keys.join(shared, ["slot", "key"]).checkpoint()
+
+    def links(met: DataFrame) -> DataFrame:
+        """Confirmed links between documents that meet."""
+        close = (met.join(firsts.select("id", "signature"), "id").repartition(*group).sortWithinPartitions(*group)
+                 .select("id", *group, "own", "signature").mapInArrow(
+            lambda batches: _close_members(batches, chunks, width, errors),
+            f"id {kind}, slot int, key long, left_block int, right_block int").checkpoint())
+        texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("body")).join(
+            close.select("id").distinct(), "id", "left_semi")
+        return (close.join(texts, "id").repartition(*group).sortWithinPartitions(*group).select("id", *group, "body")
+                .mapInArrow(lambda batches: _confirmed(batches, length, percent), f"a {kind}, b {kind}"))
+
+    found = links(meet_in_blocks(members))
+    large = members.filter(F.col("group_rows") > BLOCK_ROWS)
+    if not large.isEmpty():
+        parts = connected_components(found).checkpoint()
+        found = parts.union(links(meet_across_parts(large, parts)))
     parts = connected_components(equal.union(found))
 
     one = sketches.groupBy("id").agg(F.max("n_shingles").alias("n_shingles"))

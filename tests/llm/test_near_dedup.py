@@ -5,7 +5,9 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from marketlens.llm import near_dedup
 from marketlens.llm.near_dedup import join_similar, near_duplicates
 
 
@@ -63,6 +65,27 @@ def test_hot_group_in_blocks(spark, monkeypatch):
     assert got == expected(rows, 3, 85)
 
 
+def test_large_group_costs_no_pairs_of_blocks(spark, monkeypatch):
+    monkeypatch.setattr("marketlens.llm.near_dedup.BLOCK_ROWS", 5)
+    members = spark.range(400).selectExpr("id", "0 as slot", "7L as key", "400L as group_rows", "0L as first_id")
+    assert near_dedup.meet_in_blocks(members).count() == 400 + 79
+    parts = spark.range(400).selectExpr("id as node", "if(id < 398, 0L, id) as component")
+    met = near_dedup.meet_across_parts(members, parts)
+    assert met.count() <= 398 + 2 * 81
+    cells = met.groupBy("left_block", "right_block").agg(F.collect_set("id").alias("ids")).collect()
+    assert all(any({a, b} <= set(c.ids) for c in cells) for a in (398, 399) for b in range(400))
+
+
+def test_hot_group_of_several_components(spark, monkeypatch):
+    monkeypatch.setattr("marketlens.llm.near_dedup.BLOCK_ROWS", 4)
+    base = [f"w{i}" for i in range(120)]
+    rows = [(i, " ".join(base[:3 * i] + [f"x{i}"] * 3 + base[3 * i + 3:])) for i in range(30)]
+    rows += [(100 + i, " ".join(base[:60] + [f"y{k}" for k in range(25)] + base[85:] + [f"z{i}"])) for i in range(12)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates(docs, length=3, percent=85).collect()}
+    assert got == expected(rows, 3, 85)
+
+
 def test_nulls_repeats_and_empty_table(spark):
     docs = spark.createDataFrame([(1, "a b c"), (1, "a b c"), (None, "a b c"), (2, "A B C"), (3, None)], "doc_id long, text string")
     got = {r.doc_id: (r.component_id, r.kept) for r in near_duplicates(docs).collect()}
