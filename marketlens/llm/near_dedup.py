@@ -229,6 +229,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     shared = keys.groupBy("slot", "key").agg(F.count(F.lit(1)).alias("group_rows"), F.min("id").alias("first_id")).filter("group_rows > 1")
     # Few documents share a key. They are saved, as large groups are dealt out twice.
     members = keys.join(shared, ["slot", "key"]).checkpoint()
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("body")).join(
+        members.select("id").distinct(), "id", "left_semi").checkpoint()
 
     def links(met: DataFrame) -> DataFrame:
         """Confirmed links between documents that meet."""
@@ -236,8 +238,6 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                  .select("id", *group, "own", "signature").mapInArrow(
             lambda batches: _close_members(batches, chunks, width, errors),
             f"id {kind}, slot int, key long, left_block int, right_block int").checkpoint())
-        texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("body")).join(
-            close.select("id").distinct(), "id", "left_semi")
         return (close.join(texts, "id").repartition(*group).sortWithinPartitions(*group).select("id", *group, "body")
                 .mapInArrow(lambda batches: _confirmed(batches, length, percent), f"a {kind}, b {kind}"))
 
