@@ -5,9 +5,9 @@ in arrival order), keeps its progress in a checkpoint folder, and is run
 with ``availableNow`` so that one call consumes what has landed and stops; a
 later call with the same checkpoint continues where it stopped.
 
-Daily order counts use Spark's own streaming aggregation: no watermark is
-set, because no row may be dropped for arriving late, and the state holds
-one row per purchase date. The multi-table jobs send all their streams
+Daily order counts add up: every micro-batch is counted by purchase date and
+its counts are kept under its id, so late rows count in their own date and a
+replayed micro-batch changes nothing. The multi-table jobs send all their streams
 through one query (a row is wrapped in the column of its table) and maintain
 their results in ``foreachBatch`` with the incremental stores, which
 recompute only the orders, months or records a micro-batch touches. A
@@ -24,8 +24,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.operators.clean import clean_orders
-from marketlens.plans.incremental import (FactOrdersStore, IssueLogStore, KeyedLog,
-                                          MonthlyKpiStore, PaymentReconciliationStore)
+from marketlens.plans.incremental import (FactOrdersStore, IssueLogStore, MonthlyKpiStore,
+                                          PaymentReconciliationStore, batch_key)
+from marketlens.sources.store import read_markers, write_once
 from marketlens.sources.tables import RAW_SCHEMAS
 
 DAILY_SCHEMA = ("purchase_date date, order_count bigint, delivered_orders bigint, "
@@ -58,19 +59,19 @@ def _run(query_writer, checkpoint: str) -> None:
 def daily_order_counts(spark: SparkSession, landing_root: str, state_root: str) -> DataFrame:
     """Orders, delivered and late orders per purchase date, kept current."""
     root = state_root.rstrip("/")
-    log = KeyedLog(spark, root, "daily_orders", ["purchase_date"])
-    counts = clean_orders(table_stream(spark, landing_root, "order_headers")).groupBy(
-        "purchase_date").agg(
-        F.count(F.lit(1)).alias("order_count"),
-        F.count_if("is_delivered").alias("delivered_orders"),
-        F.count_if("is_late_delivery").alias("late_orders"))
+    orders = clean_orders(table_stream(spark, landing_root, "order_headers")).select(
+        "purchase_date", "is_delivered", "is_late_delivery")
 
     def sink(batch: DataFrame, epoch: int) -> None:
-        log.append(epoch, batch, batch)
+        write_once(batch.groupBy("purchase_date").agg(
+            F.count(F.lit(1)).alias("order_count"),
+            F.count_if("is_delivered").alias("delivered_orders"),
+            F.count_if("is_late_delivery").alias("late_orders")), root, "daily_counts", batch_key(epoch))
 
-    _run(counts.writeStream.outputMode("update").foreachBatch(sink), f"{root}/checkpoint")
-    return log.current(DAILY_SCHEMA).select("purchase_date", "order_count",
-                                            "delivered_orders", "late_orders")
+    _run(orders.writeStream.foreachBatch(sink), f"{root}/daily-checkpoint")
+    paths = [path for path, _ in read_markers(spark, root, "daily_counts").values()]
+    counts = spark.read.schema(DAILY_SCHEMA).parquet(*paths) if paths else spark.createDataFrame([], DAILY_SCHEMA)
+    return counts.groupBy("purchase_date").agg(*[F.sum(c).alias(c) for c in counts.columns[1:]])
 
 
 def _store_stream(spark: SparkSession, store, names: Sequence[str], landing_root: str,
@@ -78,7 +79,10 @@ def _store_stream(spark: SparkSession, store, names: Sequence[str], landing_root
     stream = envelope_stream(spark, landing_root, names)
 
     def sink(batch: DataFrame, epoch: int) -> None:
+        # Each table is taken out of the same rows, which would otherwise be read again for each.
+        batch.persist()
         store.apply(epoch, open_envelope(batch, names))
+        batch.unpersist()
 
     _run(stream.writeStream.foreachBatch(sink), f"{state_root.rstrip('/')}/checkpoint")
     return store.current()

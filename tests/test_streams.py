@@ -1,8 +1,9 @@
 """Streams take all that has landed in one micro-batch, so that a call costs one update of the results."""
 
+import glob
 import os
 
-from marketlens.streaming.jobs import envelope_stream, open_envelope
+from marketlens.streaming.jobs import daily_order_counts, envelope_stream, open_envelope
 from tests.cases import frames, line, order
 
 
@@ -22,3 +23,14 @@ def test_files_that_landed_make_one_micro_batch(spark, scratch):
     (stream.writeStream.foreachBatch(sink).option("checkpointLocation", os.path.join(scratch, "progress"))
      .trigger(availableNow=True).start().awaitTermination())
     assert seen == [[["o0", "o1", "o2"]] * 2]
+
+
+def test_daily_counts_add_up_without_keyed_state(spark, scratch):
+    def counts(part, *orders):
+        frames(spark, order_headers=orders)["order_headers"].write.parquet(f"{scratch}/landing/order_headers/part-{part}")
+        return {str(r.purchase_date): r[1:] for r in daily_order_counts(spark, f"{scratch}/landing", f"{scratch}/state").collect()}
+
+    assert counts(0, order("a"), order("b", purchase="2017-02-01 00:00:00")) == {"2017-01-01": (1, 1, 0), "2017-02-01": (1, 1, 0)}
+    assert counts(1, order("c"), order("d", purchase="?")) == {"2017-01-01": (2, 2, 0), "2017-02-01": (1, 1, 0), "None": (1, 1, 0)}
+    # Keyed state is stored once per shuffle partition and micro-batch, however few dates there are.
+    assert not glob.glob(f"{scratch}/state/**/state/*", recursive=True)
