@@ -128,11 +128,14 @@ class RawAccumulator:
         path = write_once(ids.distinct(), self.root, f"touched-{column}", key)
         return Keys.stored(self.spark.read.parquet(path), column)
 
+    def received(self, name: str, keys: Keys) -> DataFrame:
+        """Every row received in the buckets of these records, with the batch that brought it."""
+        schema = StructType([*RAW_SCHEMAS[name].fields, StructField(EPOCH, StringType()), StructField(BUCKET, IntegerType())])
+        return read_partitioned(self.spark, self.root, f"raw-{name}", schema, self._stored(name)).filter(F.col(BUCKET).isin(keys.buckets)).drop(BUCKET)
+
     def versions(self, name: str, keys: Keys) -> DataFrame:
         """Every row received for these records, with the batch that brought it."""
-        schema = StructType([*RAW_SCHEMAS[name].fields, StructField(EPOCH, StringType()), StructField(BUCKET, IntegerType())])
-        rows = read_partitioned(self.spark, self.root, f"raw-{name}", schema, self._stored(name)).filter(F.col(BUCKET).isin(keys.buckets)).drop(BUCKET)
-        return _semi(rows, keys.ids, keys.column)
+        return _semi(self.received(name, keys), keys.ids, keys.column)
 
     def table(self, name: str, keys: Keys) -> DataFrame:
         """The current rows of these records."""
@@ -174,6 +177,9 @@ def _order_facts(acc: RawAccumulator, keys: Keys, streamed: frozenset[str], colu
             return acc.table(name, keys)
         rows = acc.static(name)
         return _semi(rows, keys.ids) if "order_id" in rows.columns else rows
+    # Reviews only add up, so their texts need not be moved: each order's are counted where they are read, and
+    # those of other orders then meet no order.
+    reviews = acc.received("order_reviews", keys) if "order_reviews" in streamed else acc.static("order_reviews")
     orders = clean.clean_orders(raw("order_headers"))
     items = clean.clean_order_items(raw("order_items"))
     customers = clean.clean_customers(acc.static("customers"))
@@ -183,7 +189,7 @@ def _order_facts(acc: RawAccumulator, keys: Keys, streamed: frozenset[str], colu
     totalled, fitems = (model.fact_order_items(items, orders, customers, products, clean.clean_sellers(acc.static("sellers")), c)
                         for c in (inputs, line_columns))
     forders = model.fact_orders(orders, customers, totalled, clean.clean_payments(raw("order_payments")),
-                                clean.clean_reviews(raw("order_reviews")), columns)
+                                clean.clean_reviews(reviews), columns)
     return forders, fitems
 
 
@@ -250,9 +256,13 @@ class MonthlyKpiStore:
 
 
 class FactOrdersStore:
-    """The order fact upserted by order id as orders and children arrive."""
+    """The order fact upserted by order id as orders and children arrive.
+
+    Customers do not arrive in batches. They are joined when the fact is read, once for all batches.
+    """
 
     STREAMED = frozenset({"order_headers", "order_items", "order_payments", "order_reviews"})
+    STORED = tuple(c for c in model.FACT_ORDERS_COLUMNS if c not in model.FROM_CUSTOMERS)
 
     def __init__(self, spark: SparkSession, root: str, static_dir: str):
         self.spark = spark
@@ -264,12 +274,14 @@ class FactOrdersStore:
             return
         self.acc.add(batch_id, batch)
         touched = _touched_orders(self.acc, batch_id, batch)
-        forders, _ = _order_facts(self.acc, touched, self.STREAMED, model.FACT_ORDERS_COLUMNS)
+        forders, _ = _order_facts(self.acc, touched, self.STREAMED, self.STORED)
         self.log.append(batch_id, touched.ids, forders)
         self.acc.mark_applied(batch_id)
 
     def current(self) -> DataFrame:
-        return self.log.current().select(*model.FACT_ORDERS_COLUMNS)
+        customers = clean.clean_customers(self.acc.static("customers"))
+        return model.with_customer(self.log.current().select(*self.STORED), customers, model.FACT_ORDERS_COLUMNS).select(
+            *model.FACT_ORDERS_COLUMNS)
 
 
 class IssueLogStore:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from marketlens.plans.incremental import (FactOrdersStore, IssueLogStore, KeyedLog, Keys, MonthlyKpiStore,
                                           PaymentReconciliationStore, RawAccumulator)
 from marketlens.sources.store import read_markers
-from tests.cases import PRODUCT, TRANSLATION, frames, line, order, payment
+from tests.cases import CUSTOMER, PRODUCT, TRANSLATION, frames, line, order, payment, review
 
 
 def _static(spark, scratch):
@@ -58,6 +58,21 @@ def test_changed_order_replaces_its_row(spark, scratch):
     assert [(r.order_status, float(r.total_revenue), float(r.payment_total)) for r in got] == [("delivered", 12.0, 12.0)]
 
 
+def test_customers_are_joined_once_for_all_batches(spark, scratch):
+    store = FactOrdersStore(spark, os.path.join(scratch, "orders"), os.path.join(scratch, "static"))
+    tables = frames(spark, customers=[CUSTOMER], order_headers=[order("o1"), order("o2")],
+                    order_reviews=[review("r1", "o1", "4", "made up"), review("r2", "o2", "1")])
+    for name, df in tables.items():
+        df.write.parquet(os.path.join(scratch, "static", f"{name}.parquet"))
+    streamed = {name: tables[name] for name in store.STREAMED}
+    store.apply(0, streamed)
+    store.apply(1, {name: rows.filter("order_id = 'o1'") for name, rows in streamed.items()})
+    assert "customer_city" not in store.log.current().columns
+    got = {r.order_id: (r.customer_city, r.customer_state, r.review_count, r.avg_review_score, r.has_review_comment)
+           for r in store.current().collect()}
+    assert got == {"o1": ("são paulo", "SP", 2, 4.0, True), "o2": ("são paulo", "SP", 1, 1.0, False)}
+
+
 def test_reader_between_two_writes_sees_the_batch_before(spark, scratch, monkeypatch):
     log = KeyedLog(spark, scratch, "t", ["k"])
     log.append(0, spark.createDataFrame([(1,)], "k int"), spark.createDataFrame([(1, "a")], "k int, v string"))
