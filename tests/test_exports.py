@@ -74,6 +74,15 @@ def test_row_with_two_broken_links_counts_once(spark, scratch):
         dashboard_package(spark, tables, scratch)
 
 
+def test_own_ids_are_checked_without_a_join(spark):
+    from marketlens.plans.exports import unlinked_rows
+    tables = {"fact_orders": spark.createDataFrame([("o1", "c1"), ("o1", "c2"), (None, "c1"), ("o2", None)], "order_id string, customer_id string"),
+              "dim_customer": spark.createDataFrame([("c1",), ("c1",), (None,)], "customer_id string")}
+    orders, customers = (unlinked_rows(tables[n], tables) for n in ("fact_orders", "dim_customer"))
+    assert [tuple(df.first()) for df in (orders, customers)] == [(4, 3), (3, 1)]
+    assert [df._jdf.queryExecution().optimizedPlan().toString().count("Join ") for df in (orders, customers)] == [1, 0]
+
+
 def test_export_keeps_to_its_own_run(spark, data_root, scratch, monkeypatch):
     from marketlens.plans import exports
     build = exports.curated_layer_build
