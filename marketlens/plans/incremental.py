@@ -11,7 +11,9 @@ a batch after a stop changes nothing.
 Raw rows lie in folders by a hash of their order or product id. A batch reads
 only the folders of the ids it names, so a small late batch costs little
 however much has been received before. A batch is read once, when its rows
-are stored; all later steps start from the stored rows.
+are stored; all later steps start from the stored rows. Of earlier batches,
+only the rows of records that the batch names again are taken, so a batch of
+new records moves its own rows and no others.
 """
 
 from __future__ import annotations
@@ -45,7 +47,7 @@ class KeyedLog:
         key = batch_key(batch_id)
         # Rows first: a reader between the two writes still sees the rows of the batch before.
         write_once(rows.withColumn(EPOCH, F.lit(key)), self.root, f"{self.name}-rows", key)
-        write_once(touched.select(*self.keys).distinct().withColumn(EPOCH, F.lit(key)),
+        write_once(touched.select(*self.keys).withColumn(EPOCH, F.lit(key)),
                    self.root, f"{self.name}-touched", key)
 
     def _union(self, group: str) -> DataFrame | None:
@@ -83,27 +85,37 @@ def _bucket(id_col: str) -> Column:
 
 
 class Keys(NamedTuple):
-    """Record ids, and the buckets that hold all their rows."""
+    """Record ids, and the buckets that hold all their rows.
+
+    Ids named by a stored ``batch`` own all its rows. Then ``known`` are those that other batches name too, and
+    the buckets are theirs.
+    """
 
     ids: DataFrame
     column: str
     buckets: list[int]
+    known: DataFrame
+    batch: str | None = None
 
     @staticmethod
     def of(rows: DataFrame, column: str) -> Keys:
-        return Keys.stored(rows.select(column).distinct(), column)
+        ids = rows.select(column).distinct()
+        return Keys(ids, column, _buckets(ids, column), ids)
 
-    @staticmethod
-    def stored(ids: DataFrame, column: str) -> Keys:
-        """Keys of a table that holds each id once."""
-        return Keys(ids, column, sorted(r[0] for r in ids.select(_bucket(column)).distinct().collect()))
+
+def _buckets(ids: DataFrame, column: str) -> list[int]:
+    return sorted(r[0] for r in ids.select(_bucket(column)).distinct().collect())
 
 
 class RawAccumulator:
-    """Raw rows received so far, one write-once folder per table and batch, divided by bucket."""
+    """Raw rows received so far, one write-once folder per table and batch, divided by bucket.
+
+    ``kept`` names the columns that are stored of a table, if not all; the others read as null.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, static_dir: str | None = None):
-        self.spark, self.root, self.static_dir = spark, root.rstrip("/"), static_dir
+    def __init__(self, spark: SparkSession, root: str, static_dir: str | None = None,
+                 kept: Mapping[str, Sequence[str]] | None = None):
+        self.spark, self.root, self.static_dir, self.kept = spark, root.rstrip("/"), static_dir, kept or {}
         # Stored parts per table, listed again after each batch.
         self._listed: dict[str, dict[str, tuple[str, str]]] = {}
 
@@ -115,27 +127,53 @@ class RawAccumulator:
     def add(self, batch_id: int, tables: Mapping[str, DataFrame]) -> None:
         for name, df in tables.items():
             key, id_col = batch_key(batch_id), "product_id" if name == "products" else "order_id"
-            rows = df.select(*RAW_SCHEMAS[name].fieldNames(), F.lit(key).alias(EPOCH), _bucket(id_col).alias(BUCKET))
+            rows = df.select(*self.kept.get(name, RAW_SCHEMAS[name].fieldNames()), F.lit(key).alias(EPOCH), _bucket(id_col).alias(BUCKET))
             # Rebalancing gives small buckets one file each and splits those of a large batch.
             write_once(rows.hint("rebalance", F.col(BUCKET)), self.root, f"raw-{name}", key, partition_by=[BUCKET])
         self._listed.clear()
 
     def touched(self, batch_id: int, names: Sequence[str], column: str) -> Keys:
         """The records that stored rows of this batch name, kept so that no later step gathers them again."""
-        key = batch_key(batch_id)
-        ids = reduce(DataFrame.union, (self.spark.read.schema(RAW_SCHEMAS[n]).parquet(self._stored(n)[key][0]).select(column)
-                                       for n in names))
-        path = write_once(ids.distinct(), self.root, f"touched-{column}", key)
-        return Keys.stored(self.spark.read.parquet(path), column)
-
-    def received(self, name: str, keys: Keys) -> DataFrame:
-        """Every row received in the buckets of these records, with the batch that brought it."""
+        key, group = batch_key(batch_id), f"records-{column}"
+        done = read_markers(self.spark, self.root, group)
+        if key not in done:
+            # A batch that stopped before its records were kept has only its rows to name them.
+            others = [path for k, (path, _) in done.items()] + [
+                path for n in names for k, (path, _) in self._stored(n).items() if k != key and k not in done]
+            named = [self._ids([self._stored(n)[key][0] for n in names], column).select(column, F.lit(False).alias("_other"))]
+            if others:
+                named.append(self._ids(others, column).select(column, F.lit(True).alias("_other")))
+            ids = reduce(DataFrame.union, named).groupBy(column).agg(
+                F.bool_or("_other").alias("_known"), F.bool_and("_other").alias("_elsewhere")).filter("not _elsewhere")
+            write_once(ids.select(column, "_known"), self.root, group, key, partition_by=["_known"], committed=done)
+        path = done[key][0]
+        ids = self._ids([path], column)
+        known = self.spark.read.schema(f"{column} string, _known boolean").parquet(path).filter("_known").select(column)
+        buckets = _buckets(known, column)
+        # Read from its own folder, a short list of ids is seen to be short and is joined without moving the rows.
+        return Keys(ids, column, buckets, self._ids([f"{path}/_known=true"], column) if buckets else known, key)
+
+    def _ids(self, paths: Sequence[str], column: str) -> DataFrame:
+        return reduce(DataFrame.union, (self.spark.read.schema(f"{column} string").parquet(p).select(column) for p in paths))
+
+    def _rows(self, name: str, parts: Mapping[str, tuple[str, str]]) -> DataFrame:
         schema = StructType([*RAW_SCHEMAS[name].fields, StructField(EPOCH, StringType()), StructField(BUCKET, IntegerType())])
-        return read_partitioned(self.spark, self.root, f"raw-{name}", schema, self._stored(name)).filter(F.col(BUCKET).isin(keys.buckets)).drop(BUCKET)
+        return read_partitioned(self.spark, self.root, f"raw-{name}", schema, parts)
+
+    def received(self, name: str, keys: Keys, only: bool = False) -> DataFrame:
+        """Every row received in the buckets of these records, or ``only`` theirs, with the batch that brought it."""
+        stored = self._stored(name)
+        own = {k: part for k, part in stored.items() if k == keys.batch}
+        rows = self._rows(name, {k: part for k, part in stored.items() if k not in own}).filter(F.col(BUCKET).isin(keys.buckets))
+        if only:
+            rows = _semi(rows, keys.known, keys.column)
+        if own:
+            rows = self._rows(name, own).union(rows) if keys.buckets else self._rows(name, own)
+        return rows.drop(BUCKET)
 
     def versions(self, name: str, keys: Keys) -> DataFrame:
         """Every row received for these records, with the batch that brought it."""
-        return _semi(self.received(name, keys), keys.ids, keys.column)
+        return self.received(name, keys, only=True)
 
     def table(self, name: str, keys: Keys) -> DataFrame:
         """The current rows of these records."""
@@ -284,6 +322,11 @@ class FactOrdersStore:
             *model.FACT_ORDERS_COLUMNS)
 
 
+#: Columns that tell what an order costs and what was paid for it.
+PAID_AND_DUE = {"order_items": ("order_id", "order_item_id", "price", "freight_value"),
+                "order_payments": ("order_id", "payment_sequential", "payment_value")}
+
+
 class IssueLogStore:
     """Unnumbered rule violations kept current per record.
 
@@ -292,11 +335,14 @@ class IssueLogStore:
     issue rows recomputed; an empty recomputation retracts earlier rows.
     """
 
-    STREAMED = frozenset({"order_headers", "order_items", "order_payments", "products"})
+    #: What the rules read of the streamed tables.
+    KEPT = {"order_headers": ("order_id", "order_status", "order_purchase_timestamp", "order_delivered_customer_date"),
+            **PAID_AND_DUE, "products": ("product_id", "product_category_name")}
+    STREAMED = frozenset(KEPT)
 
     def __init__(self, spark: SparkSession, root: str, static_dir: str):
         self.spark = spark
-        self.acc = RawAccumulator(spark, f"{root}/raw", static_dir)
+        self.acc = RawAccumulator(spark, f"{root}/raw", static_dir, self.KEPT)
         self.log = KeyedLog(spark, root, "rule_violations", ["source_table", "record_id"])
 
     def apply(self, batch_id: int, batch: Mapping[str, DataFrame]) -> None:

@@ -17,7 +17,7 @@ updates follows the calls and not the number of files.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,9 +40,14 @@ def table_stream(spark: SparkSession, landing_root: str, name: str) -> DataFrame
             .parquet(f"{landing_root.rstrip('/')}/{name}"))
 
 
-def envelope_stream(spark: SparkSession, landing_root: str, names: Sequence[str]) -> DataFrame:
-    """One stream from several table streams, with a column per table that holds its rows."""
-    parts = [table_stream(spark, landing_root, n).select(F.struct(*RAW_SCHEMAS[n].fieldNames()).alias(n)) for n in names]
+def envelope_stream(spark: SparkSession, landing_root: str, names: Sequence[str],
+                    kept: Mapping[str, Sequence[str]] | None = None) -> DataFrame:
+    """One stream from several table streams, with a column per table that holds its rows.
+
+    ``kept`` names the columns that are read of a table, if not all.
+    """
+    parts = [table_stream(spark, landing_root, n).select(F.struct(*(kept or {}).get(n, RAW_SCHEMAS[n].fieldNames())).alias(n))
+             for n in names]
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
 
@@ -76,7 +81,7 @@ def daily_order_counts(spark: SparkSession, landing_root: str, state_root: str)
 
 def _store_stream(spark: SparkSession, store, names: Sequence[str], landing_root: str,
                   state_root: str) -> DataFrame:
-    stream = envelope_stream(spark, landing_root, names)
+    stream = envelope_stream(spark, landing_root, names, store.acc.kept)
 
     def sink(batch: DataFrame, epoch: int) -> None:
         # Each table is taken out of the same rows, which would otherwise be read again for each.

@@ -137,3 +137,25 @@ def test_month_follows_moved_orders_and_early_lines(spark, scratch):
     assert apply(2, order_headers=[order("a", purchase="2017-02-03 00:00:00")]) == {None: (1, 0.0, 0), "2017-02": (2, 7.0, 2)}
     assert apply(3, order_headers=[order("a")], order_items=[line("a", 1, "3", "1")]) == {
         None: (1, 0.0, 0), "2017-01": (1, 4.0, 1), "2017-02": (1, 5.0, 1)}
+
+
+def test_batch_of_new_orders_reads_no_earlier_rows(spark, scratch):
+    acc = RawAccumulator(spark, scratch, kept={"order_items": ("order_id", "order_item_id", "price")})
+
+    def add(batch, *lines):
+        acc.add(batch, {"order_items": frames(spark, order_items=lines)["order_items"]})
+        return acc.touched(batch, ["order_items"], "order_id")
+
+    add(0, *(line(f"o{i}", 1, "1", "1") for i in range(300)))
+    add(1, line("o300", 1, "2", "0"))
+    again = add(2, line("o300", 2, "3", "0"), line("o301", 1, "4", "0"))
+    assert sorted(r.order_id for r in again.ids.collect()) == ["o300", "o301"]
+    assert [r.order_id for r in again.known.collect()] == ["o300"]
+    assert sorted((r.price, r.freight_value) for r in acc.table("order_items", again).collect()) == [("2", None), ("3", None), ("4", None)]
+    new = add(3, *(line(f"n{i}", 1, "5", "0") for i in range(300)))
+    for key, (path, _) in read_markers(spark, scratch, "raw-order_items").items():
+        if key != "000000000003":  # unreadable on purpose: a read of an earlier batch fails
+            for file in glob.glob(f"{path}/*/*.parquet"):
+                with open(file, "wb") as out:
+                    out.write(b"not a table")
+    assert acc.table("order_items", new).count() == 300
