@@ -384,13 +384,14 @@ class IssueLogStore:
 class PaymentReconciliationStore:
     """Orders whose payments miss price plus freight, kept current per order."""
 
-    STREAMED = frozenset({"order_headers", "order_items", "order_payments"})
+    KEPT = {"order_headers": ("order_id",), **PAID_AND_DUE}
+    STREAMED = frozenset(KEPT)
     COLUMNS = ("order_id", "total_revenue", "payment_total", "payment_order_variance", "payment_variance_abs",
                "has_payment_variance_flag")
 
     def __init__(self, spark: SparkSession, root: str, static_dir: str):
         self.spark = spark
-        self.acc = RawAccumulator(spark, f"{root}/raw", static_dir)
+        self.acc = RawAccumulator(spark, f"{root}/raw", static_dir, self.KEPT)
         self.log = KeyedLog(spark, root, "order_payment_variance", ["order_id"])
 
     def apply(self, batch_id: int, batch: Mapping[str, DataFrame]) -> None:
